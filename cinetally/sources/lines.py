@@ -45,29 +45,40 @@ def _decoded_path(uri: F.Column) -> F.Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def scan_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Read every text file under ``folder`` as numbered lines.
-
-    Returns ``file_name, line_no, line, is_first_line``. Lines end at LF, CRLF or a lone
-    CR, and the terminator is not part of the line. Files and folders whose names start
-    with ``_`` or ``.`` are skipped, as Spark's file listing does for all sources.
-    """
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(folder).select(
+def tag_files(scanned: DataFrame) -> DataFrame:
+    """Tag the rows of a text scan with their file and the split offset they were read at."""
+    return scanned.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
     )
-    chunks = raw.groupBy("_path", "_block").agg(
+
+
+def tag_order(tagged_files: DataFrame) -> DataFrame:
+    """Add ``_row``, increasing in scan order inside each task.
+
+    Must be applied directly on the scan, so the ids follow the order lines were read.
+    """
+    return tagged_files.withColumn("_row", F.monotonically_increasing_id())
+
+
+def tag_scan(scanned: DataFrame) -> DataFrame:
+    """File, split offset and scan order of every row of a text scan."""
+    return tag_order(tag_files(scanned))
+
+
+def number_lines(tagged: DataFrame, folder: str, chunk_bound: int | None = None) -> DataFrame:
+    """Turn a tagged scan into ``file_name, line_no, line, is_first_line``.
+
+    ``chunk_bound`` is an upper bound on the number of (file, split) chunks; when it is
+    known and small the chunk table is broadcast, otherwise it is joined by shuffle.
+    """
+    chunks = tagged.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")
     )
     by_offset = Window.partitionBy("_path").orderBy("_block")
     chunks = chunks.withColumn("_offset", F.sum("_rows").over(by_offset) - F.col("_rows"))
-    chunk_bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
-    if chunk_bound <= MAX_BROADCAST_CHUNKS:
+    if chunk_bound is not None and chunk_bound <= MAX_BROADCAST_CHUNKS:
         chunks = F.broadcast(chunks)
     prefix = _folder_path(folder)
     path = _decoded_path(F.col("_path"))
@@ -76,7 +87,7 @@ def scan_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
         start > 0, F.substring(path, start + F.lit(len(prefix)), F.lit(1 << 30))
     ).otherwise(path)
     return (
-        raw.join(chunks.drop("_rows"), ["_path", "_block"])
+        tagged.join(chunks.drop("_rows"), ["_path", "_block"])
         .select(
             relative.alias("file_name"),
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
@@ -86,6 +97,22 @@ def scan_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     )
 
 
+def scan_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """Read every text file under ``folder`` as numbered lines.
+
+    Returns ``file_name, line_no, line, is_first_line``. Lines end at LF, CRLF or a lone
+    CR, and the terminator is not part of the line. Files and folders whose names start
+    with ``_`` or ``.`` are skipped, as Spark's file listing does for all sources.
+    """
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    tagged = tag_scan(reader.text(folder))
+    # Each chunk is one file's share of one split: at most files + splits of them.
+    chunk_bound = len(tagged.inputFiles()) + tagged.rdd.getNumPartitions()
+    return number_lines(tagged, folder, chunk_bound)
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Load a table of lines already stored as ``file_name, line_no, line`` (e.g. Parquet)."""
     return spark.read.parquet(path).select(*LINE_COLUMNS)
@@ -109,6 +136,8 @@ def numbered_output(lines: DataFrame) -> DataFrame:
     per_file = per_file.withColumn(
         "_offset", F.sum("_rows").over(in_order) - F.col("_rows")
     ).drop("_rows")
-    return lines.join(F.broadcast(per_file), "file_name").select(
+    if len(lines.inputFiles()) <= MAX_BROADCAST_CHUNKS:
+        per_file = F.broadcast(per_file)
+    return lines.join(per_file, "file_name").select(
         (F.col("_offset") + F.col("line_no") + 1).alias("seq"), "line"
     )
