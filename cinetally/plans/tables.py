@@ -18,7 +18,13 @@ from cinetally.operators import catalogue, favourites, popularity, sketches
 from cinetally.plans import jobs, quarantine
 from cinetally.session import materialize, scratch_path
 from cinetally.sources import ingest
-from cinetally.sources.lines import numbered_output, read_line_table, scan_lines, under_folder
+from cinetally.sources.lines import (
+    numbered_output,
+    read_line_table,
+    scan_lines,
+    spread,
+    under_folder,
+)
 
 LEGACY_EXPORTS = "exports/legacy"
 TOP_K = 10
@@ -30,7 +36,7 @@ HEAVY_SHARE = 0.001
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

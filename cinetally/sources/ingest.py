@@ -58,8 +58,17 @@ def _status(*branches: tuple[Column, str], default: str) -> Column:
     return expr.otherwise(default)
 
 
-def _only_ok(status: Column, value: Column) -> Column:
-    return F.when(status == OK, value)
+def _parse_once(lines: DataFrame, prepared: dict[str, Column], parsed: dict[str, Column]) -> DataFrame:
+    """Compute ``prepared`` and then ``parsed`` columns exactly once per line.
+
+    ``parsed`` is evaluated inside a one-row generator. Catalyst pushes a later filter
+    (such as ``status = 'ok'``) below plain projections by copying their expressions
+    into the filter, which would split and pattern-match every line several times; it
+    does not push a filter on generated columns below the generator that makes them.
+    """
+    staged = lines.withColumns(prepared)
+    packed = F.struct(*[value.alias(name) for name, value in parsed.items()])
+    return staged.select(*lines.columns, F.inline(F.array(packed)))
 
 
 def ingest_ratings_lenient(lines: DataFrame) -> DataFrame:
@@ -70,8 +79,7 @@ def ingest_ratings_lenient(lines: DataFrame) -> DataFrame:
     four fields; field 3, trimmed, must be a rating literal. ``user_id``, ``movie_id``
     and ``rating`` are filled on ``ok`` rows only.
     """
-    text = java_trim(F.col("line"))
-    fields = java_split(text, ",")
+    text, fields = F.col("_text"), F.col("_fields")
     rating_text = java_trim(field(fields, 3))
     status = _status(
         (_first_line(lines) & F.lower(text).contains(RATING_HEADER_TOKEN), HEADER),
@@ -79,17 +87,24 @@ def ingest_ratings_lenient(lines: DataFrame) -> DataFrame:
         (~is_rating_literal(rating_text), BAD_RATING),
         default=OK,
     )
+    parsed = _parse_once(
+        lines,
+        {"_text": java_trim(F.col("line")), "_fields": java_split(java_trim(F.col("line")), ",")},
+        {
+            "status": status,
+            "_user": java_trim(field(fields, 1)),
+            "_movie": java_trim(field(fields, 2)),
+            "_rating": rating_text,
+        },
+    )
     produced = ("status", "user_id", "movie_id", "rating")
-    return (
-        lines.withColumn("status", status)
-        .withColumns(
-            {
-                "user_id": _only_ok(F.col("status"), java_trim(field(fields, 1))),
-                "movie_id": _only_ok(F.col("status"), java_trim(field(fields, 2))),
-                "rating": _only_ok(F.col("status"), rating_text.try_cast("double")),
-            }
-        )
-        .select(*_carry(lines, *produced), *produced)
+    is_ok = F.col("status") == OK
+    return parsed.select(
+        *_carry(lines, *produced),
+        "status",
+        F.when(is_ok, F.col("_user")).alias("user_id"),
+        F.when(is_ok, F.col("_movie")).alias("movie_id"),
+        F.when(is_ok, F.col("_rating").try_cast("double")).alias("rating"),
     )
 
 
@@ -99,16 +114,18 @@ def strict_rating_fields(lines: DataFrame) -> DataFrame:
     Returns the input columns plus ``keep`` (not line 0 and at least three fields),
     ``rating_text`` (field 3 trimmed) and ``rating_ok`` (it is a rating literal).
     """
-    fields = java_split(F.col("line"), ",")
+    fields = F.col("_fields")
     rating_text = java_trim(field(fields, 3))
-    return lines.withColumns(
+    return _parse_once(
+        lines,
+        {"_fields": java_split(F.col("line"), ",")},
         {
             "keep": ~_first_line(lines) & (F.size(fields) >= 3),
             "user_id": java_trim(field(fields, 1)),
             "movie_id": java_trim(field(fields, 2)),
             "rating_text": rating_text,
             "rating_ok": is_rating_literal(rating_text),
-        }
+        },
     )
 
 
@@ -150,23 +167,24 @@ def ingest_movies(lines: DataFrame) -> DataFrame:
     The name is everything after the first comma, trimmed: it keeps quotes, later
     commas, genres and tabs, and may be empty.
     """
-    text = java_trim(F.col("line"))
-    parts = F.split(text, ",", 2)
+    text, parts = F.col("_text"), F.col("_parts")
     status = _status(
         (_first_line(lines) & F.lower(text).contains(MOVIE_HEADER_TOKEN), HEADER),
         (F.size(parts) < 2, SHORT),
         default=OK,
     )
+    parsed = _parse_once(
+        lines,
+        {"_text": java_trim(F.col("line")), "_parts": F.split(java_trim(F.col("line")), ",", 2)},
+        {"status": status, "_id": field(parts, 1), "_name": field(parts, 2)},
+    )
     produced = ("status", "movie_id", "movie_name")
-    return (
-        lines.withColumn("status", status)
-        .withColumns(
-            {
-                "movie_id": _only_ok(F.col("status"), java_trim(field(parts, 1))),
-                "movie_name": _only_ok(F.col("status"), java_trim(field(parts, 2))),
-            }
-        )
-        .select(*_carry(lines, *produced), *produced)
+    is_ok = F.col("status") == OK
+    return parsed.select(
+        *_carry(lines, *produced),
+        "status",
+        F.when(is_ok, java_trim(F.col("_id"))).alias("movie_id"),
+        F.when(is_ok, java_trim(F.col("_name"))).alias("movie_name"),
     )
 
 
@@ -176,25 +194,39 @@ def ingest_favourites(lines: DataFrame) -> DataFrame:
     The line is split untrimmed at tabs with trailing empty fields dropped; two fields
     are needed and extra ones are ignored. Both ids are trimmed.
     """
-    fields = java_split(F.col("line"), "\t")
-    status = _status((F.size(fields) < 2, SHORT), default=OK)
+    fields = F.col("_fields")
+    parsed = _parse_once(
+        lines,
+        {"_fields": java_split(F.col("line"), "\t")},
+        {
+            "status": _status((F.size(fields) < 2, SHORT), default=OK),
+            "_user": field(fields, 1),
+            "_movie": field(fields, 2),
+        },
+    )
     produced = ("status", "user_id", "movie_id")
-    return (
-        lines.withColumn("status", status)
-        .withColumns(
-            {
-                "user_id": _only_ok(F.col("status"), java_trim(field(fields, 1))),
-                "movie_id": _only_ok(F.col("status"), java_trim(field(fields, 2))),
-            }
-        )
-        .select(*_carry(lines, *produced), *produced)
+    is_ok = F.col("status") == OK
+    return parsed.select(
+        *_carry(lines, *produced),
+        "status",
+        F.when(is_ok, java_trim(F.col("_user"))).alias("user_id"),
+        F.when(is_ok, java_trim(F.col("_movie"))).alias("movie_id"),
     )
 
 
-def _two_tab_fields(text: Column) -> tuple[Column, Column]:
-    fields = java_split(java_trim(text), "\t")
-    status = _status((F.size(fields) < 2, SHORT), (F.size(fields) > 2, LONG), default=OK)
-    return fields, status
+def _two_tab_fields(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Trimmed line split at tabs: ``status`` short, long or ok, fields 1 and 2 trimmed."""
+    fields = F.col("_fields")
+    return _parse_once(
+        lines,
+        {"_fields": java_split(java_trim(F.col("line")), "\t")},
+        {
+            "_shape": _status((F.size(fields) < 2, SHORT), (F.size(fields) > 2, LONG), default=OK),
+            "_first": java_trim(field(fields, 1)),
+            "_second": java_trim(field(fields, 2)),
+            **(extra or {}),
+        },
+    )
 
 
 def ingest_named_favourites(lines: DataFrame) -> DataFrame:
@@ -203,17 +235,14 @@ def ingest_named_favourites(lines: DataFrame) -> DataFrame:
     The line is trimmed first, so ``<TAB>name`` is a single field (short) and a trailing
     CR is not a field. Exactly two tab-separated fields are needed.
     """
-    fields, status = _two_tab_fields(F.col("line"))
+    parsed = _two_tab_fields(lines)
     produced = ("status", "user_id", "movie_name")
-    return (
-        lines.withColumn("status", status)
-        .withColumns(
-            {
-                "user_id": _only_ok(F.col("status"), java_trim(field(fields, 1))),
-                "movie_name": _only_ok(F.col("status"), java_trim(field(fields, 2))),
-            }
-        )
-        .select(*_carry(lines, *produced), *produced)
+    is_ok = F.col("_shape") == OK
+    return parsed.select(
+        *_carry(lines, *produced),
+        F.col("_shape").alias("status"),
+        F.when(is_ok, F.col("_first")).alias("user_id"),
+        F.when(is_ok, F.col("_second")).alias("movie_name"),
     )
 
 
@@ -223,19 +252,17 @@ def ingest_like_counts(lines: DataFrame) -> DataFrame:
     As named favourites, and the count must be a signed 32-bit decimal integer (any
     script's digits, leading zeros and a sign allowed); otherwise ``bad_count``.
     """
-    fields, shape = _two_tab_fields(F.col("line"))
-    count = parse_int32(java_trim(field(fields, 2)))
-    status = F.when((shape == OK) & count.isNull(), BAD_COUNT).otherwise(shape)
+    parsed = _two_tab_fields(lines, {"_count": parse_int32(java_trim(field(F.col("_fields"), 2)))})
+    status = F.when((F.col("_shape") == OK) & F.col("_count").isNull(), BAD_COUNT).otherwise(
+        F.col("_shape")
+    )
     produced = ("status", "title", "like_count")
-    return (
-        lines.withColumn("status", status)
-        .withColumns(
-            {
-                "title": _only_ok(F.col("status"), java_trim(field(fields, 1))),
-                "like_count": _only_ok(F.col("status"), count.cast("bigint")),
-            }
-        )
-        .select(*_carry(lines, *produced), *produced)
+    is_ok = (F.col("_shape") == OK) & F.col("_count").isNotNull()
+    return parsed.select(
+        *_carry(lines, *produced),
+        status.alias("status"),
+        F.when(is_ok, F.col("_first")).alias("title"),
+        F.when(is_ok, F.col("_count").cast("bigint")).alias("like_count"),
     )
 
 

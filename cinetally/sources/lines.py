@@ -113,9 +113,22 @@ def scan_lines(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     return number_lines(tagged, folder, chunk_bound)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer partitions than slots.
+
+    A small table stored as one Parquet row group is read by a single task, leaving the
+    other cores idle for the parsing that follows. Large inputs already have a split per
+    block and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Load a table of lines already stored as ``file_name, line_no, line`` (e.g. Parquet)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def under_folder(lines: DataFrame, folder: str) -> DataFrame:
