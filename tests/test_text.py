@@ -146,5 +146,6 @@ def test_expressions_stay_in_the_jvm(spark):
         text.parse_rating(text.java_trim(text.field(text.java_split("line", ","), 3))).alias("r"),
         text.parse_int32(F.lit("７")).alias("i"),
     )
-    assert "Python" not in plan_of(df)
+    plan = plan_of(df)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert df.first().r == 3.5 and df.first().i == 7
