@@ -13,7 +13,7 @@ most one row per task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SMALLEST_POSITIVE_DOUBLE = 4.9e-324
@@ -92,20 +92,18 @@ def users_without_favourite(
 def _top_items(ratings: DataFrame, user: str, item: str, score: str) -> DataFrame:
     """Distinct items per user that reach that user's top eligible score.
 
-    Items are first collapsed per (user, item), so a heavy user contributes at most one
-    row per distinct item to the per-user window.
+    Items are first collapsed per (user, item) and each user's top score comes from a
+    partially aggregated ``max``. The items are then matched to it on (user, score), so
+    a user with a third of all rows has their items spread over partitions by score
+    instead of being sorted in one window task.
     """
     per_item = (
         eligible_ratings(ratings, user, item, score)
         .groupBy(user, item)
-        .agg(F.max(score).alias("_score"))
-    )
-    top = F.max("_score").over(Window.partitionBy(user))
-    return (
-        per_item.withColumn("top_score", top)
-        .where(F.col("_score") == F.col("top_score"))
-        .drop("_score")
+        .agg(F.max(score).alias("top_score"))
     )
+    top = per_item.groupBy(user).agg(F.max("top_score").alias("top_score"))
+    return per_item.join(top, [user, "top_score"])
 
 
 def favourite_with_rating(

@@ -34,11 +34,36 @@ def like_count_per_title(titled: DataFrame) -> DataFrame:
     return titled.groupBy("title").agg(F.count(F.lit(1)).alias("like_count"))
 
 
+def _entries_in_title_order(rows: DataFrame, *extra: str) -> DataFrame:
+    """Per ``like_count``: ``_entries``, its rows as ``(title, *extra)`` structs in title order.
+
+    Most titles usually share one like count (1), so gathering and sorting a group in
+    one task would put nearly all titles there. Instead rows are range-partitioned on
+    (like_count, title); each partition sorts its own run of a group, and a group is
+    assembled from at most one run per partition, in partition order. Range partitions
+    stay in key order when adaptive execution merges neighbours, so the runs line up.
+    """
+    runs = (
+        rows.repartitionByRange("like_count", "title")
+        .withColumn("_part", F.spark_partition_id())
+        .groupBy("like_count", "_part")
+        .agg(F.array_sort(F.collect_list(F.struct("title", *extra))).alias("_run"))
+    )
+    return runs.groupBy("like_count").agg(
+        F.flatten(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("_part", "_run"))), lambda run: run["_run"]
+            )
+        ).alias("_entries")
+    )
+
+
 def titles_by_like_count_array(like_counts: DataFrame) -> DataFrame:
     """Per like count: the array of its titles in code point order and their number."""
-    return like_counts.groupBy("like_count").agg(
-        F.array_sort(F.collect_list("title")).alias("titles"),
-        F.count(F.lit(1)).alias("n_titles"),
+    entries = _entries_in_title_order(like_counts.select("like_count", "title"))
+    titles = F.transform("_entries", lambda entry: entry["title"])
+    return entries.select(
+        "like_count", titles.alias("titles"), F.size("_entries").cast("bigint").alias("n_titles")
     )
 
 
@@ -54,21 +79,16 @@ def titles_by_like_count(like_counts: DataFrame, with_size: bool = False) -> Dat
 def titles_by_count_with_repeats(counted: DataFrame) -> DataFrame:
     """Group (title, like_count) rows by count, one entry per row, titles may repeat.
 
-    Repeats are first collapsed to (count, title, multiplicity), so a title listed on a
-    third of all lines is shuffled once per task, then expanded again inside the group.
+    Repeats are first collapsed to (count, title, multiplicity) by a partially
+    aggregated count, so a title listed on a third of all lines is shuffled once per
+    task, then expanded again when the group's text is built.
     """
     distinct = counted.groupBy("like_count", "title").agg(F.count(F.lit(1)).alias("_times"))
-    return distinct.groupBy("like_count").agg(
-        F.array_join(
-            F.flatten(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("title", "_times"))),
-                    lambda entry: F.array_repeat(entry["title"], entry["_times"].cast("int")),
-                )
-            ),
-            " ",
-        ).alias("titles")
+    entries = _entries_in_title_order(distinct, "_times")
+    repeated = F.transform(
+        "_entries", lambda entry: F.array_repeat(entry["title"], entry["_times"].cast("int"))
     )
+    return entries.select("like_count", F.array_join(F.flatten(repeated), " ").alias("titles"))
 
 
 def top_titles(like_counts: DataFrame, k: int = 10) -> DataFrame:

@@ -21,6 +21,7 @@ def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def streaming_favourite_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourites kept current by a stream over the rating log, arriving in waves."""
     query, table = log_stream.run_favourites(
         _stream_table(spark, data_dir, "rating_log"),
         scratch_path(spark, "stream-favourites"),
@@ -31,6 +32,7 @@ def streaming_favourite_per_user(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def streaming_named_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named favourites kept current by a stream over the rating log."""
     query, table = log_stream.run_named_favourites(
         _stream_table(spark, data_dir, "rating_log"),
         catalogue_rows(spark, data_dir),
@@ -42,6 +44,7 @@ def streaming_named_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_like_groups_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like groups kept current by a stream over the rating log."""
     query, tables = log_stream.run_like_groups(
         _stream_table(spark, data_dir, "rating_log"),
         catalogue_rows(spark, data_dir),
@@ -53,6 +56,7 @@ def streaming_like_groups_from_log(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def streaming_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like counts kept current by a stream over named favourite lines."""
     lines = _stream_table(spark, data_dir, "named_favourite_lines").select(*LINE_COLUMNS)
     query, table = line_stream.run_like_counts(
         lines,

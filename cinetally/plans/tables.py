@@ -44,6 +44,7 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app rating log: ``event_id, user_id, movie_id, rating`` and its other columns."""
     return _table(spark, data_dir, "rating_log")
 
 
@@ -67,32 +68,39 @@ def _titled_named_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ratings_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating export line with its lenient status and parsed fields."""
     return ingest.ingest_ratings_lenient(_lines(spark, data_dir, "rating_lines")).drop("line")
 
 
 def ingest_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy rating export lines parsed strictly; any unparsable rating fails the run."""
     legacy = under_folder(_lines(spark, data_dir, "rating_lines"), LEGACY_EXPORTS)
     return materialize(ingest.ingest_ratings_strict(legacy).drop("line"))
 
 
 def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue line with its status and ``movie_id, movie_name``."""
     return ingest.ingest_movies(_lines(spark, data_dir, "movie_lines")).drop("line")
 
 
 def ingest_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``user<TAB>movie`` hand-off line with its status and fields."""
     return ingest.ingest_favourites(_lines(spark, data_dir, "favourite_lines")).drop("line")
 
 
 def ingest_named_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``user<TAB>name`` hand-off line with its status and fields."""
     lines = _lines(spark, data_dir, "named_favourite_lines")
     return ingest.ingest_named_favourites(lines).drop("line")
 
 
 def ingest_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``title<TAB>count`` hand-off line with its status and fields."""
     return ingest.ingest_like_counts(_lines(spark, data_dir, "like_count_lines")).drop("line")
 
 
 def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating lines the lenient ingest rejects, with the reason; stored beside accepted rows."""
     ingested = ingest.ingest_ratings_lenient(_lines(spark, data_dir, "rating_lines"))
     tables = quarantine.write_accepted_and_rejected(
         ingested, scratch_path(spark, "ratings"), ["user_id", "movie_id", "rating"]
@@ -101,6 +109,7 @@ def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines that cannot be read, with the reason; written beside the accepted rows."""
     ingested = ingest.ingest_movies(_lines(spark, data_dir, "movie_lines"))
     tables = quarantine.write_accepted_and_rejected(
         ingested, scratch_path(spark, "catalogue"), ["movie_id", "movie_name"]
@@ -109,6 +118,7 @@ def catalogue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handoff_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines of all three hand-off formats, tagged by source, written as one table."""
     sources = {
         "favourite_lines": ingest.ingest_favourites,
         "named_favourite_lines": ingest.ingest_named_favourites,
@@ -129,11 +139,13 @@ def handoff_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_count_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named favourite lines the like count job does not count, with the reason."""
     named = ingest.ingest_named_favourites(_lines(spark, data_dir, "named_favourite_lines"))
     return quarantine.uncounted_named_lines(named)
 
 
 def strict_blocking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating lines that would make the strict ingest fail: kept lines with a bad rating."""
     parsed = ingest.strict_rating_fields(_lines(spark, data_dir, "rating_lines"))
     return parsed.where(F.col("keep") & ~F.col("rating_ok")).select(
         "file_name", "line_no", "line", "rating_text"
@@ -141,6 +153,7 @@ def strict_blocking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_status_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating export file: how many lines ended in each ingest status."""
     ingested = ingest.ingest_ratings_lenient(_lines(spark, data_dir, "rating_lines"))
 
     def count(status: str):
@@ -156,6 +169,7 @@ def ingest_status_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating export file: its first line and whether each ingest rule treats it as a header."""
     first = _lines(spark, data_dir, "rating_lines").where(F.col("line_no") == 0)
     lenient = ingest.ingest_ratings_lenient(first)
     strict = ingest.strict_rating_fields(
@@ -175,32 +189,39 @@ def header_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating log rows that may win a favourite: known movie and a positive, non-NaN rating."""
     return favourites.eligible_ratings(rating_log(spark, data_dir)).select(
         "event_id", "user_id", "movie_id", "rating"
     )
 
 
 def favourite_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's highest-rated movie over the rating log, ties to the smallest movie id."""
     return favourites.favourite_per_user(rating_log(spark, data_dir))
 
 
 def users_without_favourite_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating log users with rows but none eligible, with their row count."""
     return favourites.users_without_favourite(rating_log(spark, data_dir))
 
 
 def favourite_with_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's favourite movie with the winning rating and how many movies tied."""
     return favourites.favourite_with_rating(rating_log(spark, data_dir))
 
 
 def tied_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose top rating is shared by several movies, with every tied movie."""
     return favourites.tied_top_movies(rating_log(spark, data_dir))
 
 
 def favourite_count_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users have each movie as their favourite."""
     return favourites.favourite_count_per_item(favourite_per_user(spark, data_dir))
 
 
 def favourite_names_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's favourite joined to every catalogue name of that movie id."""
     return catalogue.join_movie_names(
         favourite_per_user(spark, data_dir), catalogue_rows(spark, data_dir)
     ).select("user_id", "movie_id", "movie_name")
@@ -212,22 +233,27 @@ def _titled_log_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_counts_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per title from log favourites and the catalogue, without text hand-offs."""
     return popularity.like_count_per_title(_titled_log_favourites(spark, data_dir))
 
 
 def like_groups_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles grouped by like count, from the rating log and catalogue directly."""
     return popularity.titles_by_like_count(like_counts_from_log(spark, data_dir), with_size=True)
 
 
 def merged_title_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log like counts of titles shared by several favourite movie ids, with those ids."""
     return popularity.merged_title_likes(_titled_log_favourites(spark, data_dir))
 
 
 def top_liked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-liked titles from the rating log and catalogue, ranked."""
     return popularity.top_titles(like_counts_from_log(spark, data_dir), TOP_K)
 
 
 def approx_favourite_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of users with a favourite (HyperLogLog++)."""
     eligible = favourites.eligible_ratings(rating_log(spark, data_dir))
     return sketches.approx_distinct(eligible, "user_id", "users")
 
@@ -237,22 +263,27 @@ def approx_favourite_user_count(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dedupe_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalogue name per movie id, with how often the id is listed."""
     return catalogue.dedupe_movies(catalogue_rows(spark, data_dir))
 
 
 def catalogue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows with the title cut from each name."""
     return catalogue.catalogue_titles(catalogue_rows(spark, data_dir))
 
 
 def catalogue_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids that appear on more than one catalogue line, with their names."""
     return catalogue.catalogue_duplicate_ids(catalogue_rows(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that several catalogue movie ids share, with the ids the like count merges."""
     return catalogue.title_collisions(catalogue_rows(spark, data_dir))
 
 
 def unknown_favourite_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourite hand-off rows whose movie id is not in the catalogue."""
     known = catalogue_rows(spark, data_dir).select("movie_id")
     return catalogue.unknown_favourite_movies(
         _ok_favourite_lines(spark, data_dir).select("file_name", "line_no", "user_id", "movie_id"),
@@ -261,6 +292,7 @@ def unknown_favourite_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_movie_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join keys on either side of the name join that find no partner."""
     return catalogue.unmatched_movie_keys(
         _ok_favourite_lines(spark, data_dir), catalogue_rows(spark, data_dir)
     )
@@ -271,30 +303,36 @@ def unmatched_movie_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted named favourite lines cut down to the title the like count keys on."""
     return _titled_named_lines(spark, data_dir).select("file_name", "line_no", "user_id", "title")
 
 
 def like_count_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per title from the named favourite hand-off lines."""
     lines = _lines(spark, data_dir, "named_favourite_lines")
     return jobs.run_like_counts(lines, scratch_path(spark, "like-counts")).table
 
 
 def titles_by_like_count_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles grouped by like count, as a sorted array per count."""
     counts = popularity.like_count_per_title(_titled_named_lines(spark, data_dir))
     return popularity.titles_by_like_count_array(counts)
 
 
 def approx_like_count_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate users per title from a count-min sketch."""
     estimates = sketches.estimate_counts(_titled_named_lines(spark, data_dir), "title")
     return estimates.select("title", F.col("estimate").alias("like_count_estimate"))
 
 
 def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles holding at least a set share of all likes, found with a count-min sketch."""
     hitters = sketches.heavy_hitters(_titled_named_lines(spark, data_dir), "title", HEAVY_SHARE)
     return hitters.select("title", F.col("estimate").alias("like_count_estimate"))
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct titles (HyperLogLog++)."""
     return sketches.approx_distinct(_titled_named_lines(spark, data_dir), "title", "titles")
 
 
@@ -303,16 +341,19 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highest_rated_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict favourite job over the legacy exports, written as text hand-off lines."""
     legacy = under_folder(_lines(spark, data_dir, "rating_lines"), LEGACY_EXPORTS)
     return jobs.run_highest_rated_strict(legacy, scratch_path(spark, "strict")).table
 
 
 def highest_rated_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lenient favourite job over all rating exports, with its counters."""
     lines = _lines(spark, data_dir, "rating_lines")
     return jobs.run_highest_rated_lenient(lines, scratch_path(spark, "lenient")).table
 
 
 def highest_rated_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name join job: favourite hand-off lines joined to the catalogue."""
     job = jobs.run_highest_rated_names(
         _lines(spark, data_dir, "favourite_lines"),
         _lines(spark, data_dir, "movie_lines"),
@@ -322,6 +363,7 @@ def highest_rated_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_count_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The like count job: counts per title, then titles grouped by count."""
     job = jobs.run_like_count_groups(
         _lines(spark, data_dir, "named_favourite_lines"),
         scratch_path(spark, "like-counts"),
@@ -331,11 +373,13 @@ def like_count_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_groups_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second half of the like count job, from ``title<TAB>count`` lines."""
     lines = _lines(spark, data_dir, "like_count_lines")
     return jobs.run_like_groups_from_counts(lines, scratch_path(spark, "like-groups")).table
 
 
 def like_groups_from_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name join then like count job, from the favourite hand-off lines."""
     job = jobs.run_like_groups_from_favourites(
         _lines(spark, data_dir, "favourite_lines"),
         _lines(spark, data_dir, "movie_lines"),
@@ -346,6 +390,7 @@ def like_groups_from_favourites(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def favourites_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating exports and catalogue all the way to titles grouped by like count."""
     job = jobs.run_favourites_end_to_end(
         _lines(spark, data_dir, "rating_lines"),
         _lines(spark, data_dir, "movie_lines"),
@@ -364,6 +409,7 @@ def favourites_end_to_end_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favourite_names_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating exports and catalogue to ``user<TAB>name`` favourite lines."""
     job = jobs.run_favourite_names_end_to_end(
         _lines(spark, data_dir, "rating_lines"),
         _lines(spark, data_dir, "movie_lines"),
@@ -373,6 +419,7 @@ def favourite_names_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handoff_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the end-to-end chain loses at its text hand-offs, with the stage."""
     chain = jobs.favourites_chain(
         _lines(spark, data_dir, "rating_lines"), _lines(spark, data_dir, "movie_lines")
     )
@@ -380,11 +427,13 @@ def handoff_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_without_favourite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with valid rating lines but no rating that can win, with their ok line count."""
     ok = ingest.accepted(ingest.ingest_ratings_lenient(_lines(spark, data_dir, "rating_lines")))
     return favourites.users_without_favourite(ok, rows_column="ok_lines")
 
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-quality counters of the lenient favourite job and the name join."""
     combined, _ = jobs.lenient_favourite_stage(_lines(spark, data_dir, "rating_lines"))
     per_user, per_status = jobs.split_lenient_result(materialize(combined))
     favourites_in = ingest.ingest_favourites(_lines(spark, data_dir, "favourite_lines"))
@@ -401,12 +450,14 @@ def _written_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def favourites_tsv_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The favourite hand-off file exactly as written: ``user<TAB>movie`` lines."""
     out = scratch_path(spark, "lenient")
     jobs.run_highest_rated_lenient(_lines(spark, data_dir, "rating_lines"), out)
     return _written_lines(spark, out)
 
 
 def named_favourites_tsv_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named favourite hand-off file exactly as written."""
     out = scratch_path(spark, "names")
     jobs.run_highest_rated_names(
         _lines(spark, data_dir, "favourite_lines"), _lines(spark, data_dir, "movie_lines"), out
@@ -424,8 +475,10 @@ def _like_count_outputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def like_counts_tsv_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The like count file exactly as written: ``title<TAB>count`` lines."""
     return _written_lines(spark, _like_count_outputs(spark, data_dir)["like_counts"])
 
 
 def like_groups_tsv_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The like group file exactly as written: ``count<TAB>titles`` lines."""
     return _written_lines(spark, _like_count_outputs(spark, data_dir)["like_groups"])
