@@ -21,7 +21,7 @@ def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def streaming_favourite_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Favourites kept current by a stream over the rating log, arriving in waves."""
+    """Favourites kept current by a stream over the rating log."""
     query, table = log_stream.run_favourites(
         _stream_table(spark, data_dir, "rating_log"),
         scratch_path(spark, "stream-favourites"),

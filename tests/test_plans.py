@@ -59,3 +59,27 @@ def test_like_counts_combine_per_title_before_the_shuffle(spark, small):
 def test_no_python_evaluation_in_table_jobs(spark, small, query):
     plan = plan_of(query(spark, small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        tables.quality_counters,
+        tables.favourites_tsv_output,
+        tables.approx_favourite_user_count,
+        tables.favourites_end_to_end_plan,
+        tables.like_groups_from_log,
+        tables.handoff_losses,
+    ],
+)
+def test_single_partition_exchanges_only_carry_partial_aggregates(spark, small, query):
+    """A shuffle into one partition may only move per-task partial results, never table rows."""
+    plan = plan_of(query(spark, small))
+    lines = plan.split("\n\n")[0].splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange" not in line:
+            continue
+        number = re.search(r"\((\d+)\)", line).group(1)
+        details = plan.split(f"({number}) ", 1)[1].split("\n(", 1)[0]
+        if "SinglePartition" in details:
+            assert "Aggregate" in lines[i + 1], line
