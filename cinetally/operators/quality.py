@@ -68,30 +68,61 @@ def max_rating_reducer_counters(user_best: DataFrame) -> DataFrame:
     )
 
 
-def movies_mapper_counters(ingested_movies: DataFrame) -> DataFrame:
-    return counter_rows(
-        MOVIES_MAPPER,
-        {
-            "HeaderSkipped": _status_count(HEADER),
-            "InvalidLines": _status_count(SHORT),
-            "ValidLines": _status_count(OK),
-        },
-        ingested_movies,
-    )
+def _per_status_and_key(ingested: DataFrame) -> DataFrame:
+    """Line count per ``(status, movie id of an ok line)``: one row per id, plus one per status.
 
+    Both the status counters and the per-id summary are read from this one aggregate, so
+    within one plan Spark reuses its exchange and the input is scanned once.
+    """
+    key = F.when(F.col("status") == OK, F.col("movie_id")).alias("movie_key")
+    return ingested.groupBy("status", key).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _status_total(status: str) -> Column:
+    return F.sum(F.when(F.col("status") == status, F.col("n")))
 
-def user_max_movie_mapper_counters(ingested_favourites: DataFrame) -> DataFrame:
-    return counter_rows(
-        USER_MAX_MOVIE_MAPPER,
-        {"InvalidLines": _status_count(SHORT), "ValidLines": _status_count(OK)},
-        ingested_favourites,
-    )
 
+def name_join_counters(favourites_ingested: DataFrame, movies_ingested: DataFrame) -> DataFrame:
+    """MoviesMapper, UserMaxMovieMapper and JoinReducer counters of one name join.
 
-def join_reducer_counters(joined: DataFrame, unmatched: DataFrame) -> DataFrame:
-    output = counter_rows(JOIN_REDUCER, {"OutputRecords": F.count(F.lit(1))}, joined)
-    no_join = counter_rows(JOIN_REDUCER, {"NoJoin": F.count(F.lit(1))}, unmatched)
-    return output.unionByName(no_join)
+    ``OutputRecords`` is the number of ok favourite rows whose movie id is catalogued (the
+    join is many-to-one), and ``NoJoin`` the number of distinct ids found on one side only.
+    Both come from a full outer join of the per-id summaries, which hold one row per
+    distinct movie id, so a movie that many users favour is still one row.
+    """
+    favourite_keys = _per_status_and_key(favourites_ingested)
+    movie_keys = _per_status_and_key(movies_ingested)
+    favoured = favourite_keys.where(F.col("movie_key").isNotNull()).select(
+        "movie_key", F.col("n").alias("favourite_rows")
+    )
+    listed = movie_keys.where(F.col("movie_key").isNotNull()).select(
+        "movie_key", F.lit(True).alias("listed")
+    )
+    both = favoured.join(listed, "movie_key", "full")
+    return combine(
+        counter_rows(
+            MOVIES_MAPPER,
+            {
+                "HeaderSkipped": _status_total(HEADER),
+                "InvalidLines": _status_total(SHORT),
+                "ValidLines": _status_total(OK),
+            },
+            movie_keys,
+        ),
+        counter_rows(
+            USER_MAX_MOVIE_MAPPER,
+            {"InvalidLines": _status_total(SHORT), "ValidLines": _status_total(OK)},
+            favourite_keys,
+        ),
+        counter_rows(
+            JOIN_REDUCER,
+            {
+                "OutputRecords": F.sum(F.when(F.col("listed"), F.col("favourite_rows"))),
+                "NoJoin": F.count_if(F.col("listed").isNull() | F.col("favourite_rows").isNull()),
+            },
+            both,
+        ),
+    )
 
 
 def combine(*counter_tables: DataFrame) -> DataFrame:

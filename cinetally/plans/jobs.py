@@ -204,21 +204,7 @@ def counters_of(
     return quality.combine(
         _status_counters(per_status),
         quality.max_rating_reducer_counters(per_user),
-        name_join_counters(favourites_ingested, stage["movies_ingested"], stage["joined"]),
-    )
-
-
-def name_join_counters(
-    favourites_ingested: DataFrame, movies_ingested: DataFrame, joined: DataFrame
-) -> DataFrame:
-    """MoviesMapper, UserMaxMovieMapper and JoinReducer counters of one name join."""
-    unmatched = catalogue.unmatched_movie_keys(
-        ingest.accepted(favourites_ingested), ingest.accepted(movies_ingested)
-    )
-    return quality.combine(
-        quality.movies_mapper_counters(movies_ingested),
-        quality.user_max_movie_mapper_counters(favourites_ingested),
-        quality.join_reducer_counters(joined, unmatched),
+        quality.name_join_counters(favourites_ingested, stage["movies_ingested"]),
     )
 
 
@@ -259,7 +245,7 @@ def run_highest_rated_names(
     stage = name_join_stage(ingest.accepted(favourites_in), movie_lines)
     joined = materialize(stage["joined"])
     sinks.write_tsv(joined, out, "user_id", "movie_name", ["movie_id", "user_id"])
-    counters = name_join_counters(favourites_in, stage["movies_ingested"], joined)
+    counters = quality.name_join_counters(favourites_in, stage["movies_ingested"])
     job = JobResult(joined, counters, {"named_favourites": out})
     job.report()
     return job
@@ -338,7 +324,7 @@ def favourites_chain(rating_lines: DataFrame, movie_lines: DataFrame) -> Chain:
     counters = quality.combine(
         _status_counters(per_status),
         quality.max_rating_reducer_counters(per_user),
-        name_join_counters(favourites_reread, stage["movies_ingested"], named),
+        quality.name_join_counters(favourites_reread, stage["movies_ingested"]),
     )
     return Chain(favourite_rows, favourites_reread, named, named_reread, counts, groups, counters)
 

@@ -83,3 +83,16 @@ def test_single_partition_exchanges_only_carry_partial_aggregates(spark, small,
         details = plan.split(f"({number}) ", 1)[1].split("\n(", 1)[0]
         if "SinglePartition" in details:
             assert "Aggregate" in lines[i + 1], line
+
+
+def test_counters_scan_each_line_table_once(spark, small):
+    """The status counts and the join counters of one input share a single scan of it."""
+    df = tables.quality_counters(spark, small)
+    df.collect()
+    plan = plan_of(df)
+    final_tree = plan.split("== Initial Plan ==")[0]
+    scanned = []
+    for number in re.findall(r"Scan parquet\s*\((\d+)\)", final_tree):
+        details = plan.split(f"\n({number}) Scan parquet", 1)[1].split("\n(", 1)[0]
+        scanned += re.findall(r"/(\w+)\.parquet\]", details)
+    assert sorted(scanned) == ["favourite_lines", "movie_lines"]
