@@ -125,6 +125,20 @@ def name_join_counters(favourites_ingested: DataFrame, movies_ingested: DataFram
     )
 
 
+def copied_rows(rows: DataFrame, count_column: str = "copies") -> DataFrame:
+    """Rows stored more than once, each once with how many times it is stored.
+
+    Rows are grouped on every column, so two rows that share an id but differ in any
+    value show up separately instead of being taken for copies. The count is combined per
+    task before the shuffle, so a row resent millions of times costs one row per task.
+    """
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count(F.lit(1)).alias(count_column))
+        .where(F.col(count_column) > 1)
+    )
+
+
 def combine(*counter_tables: DataFrame) -> DataFrame:
     """Union counter tables into one report."""
     result = counter_tables[0]

@@ -350,6 +350,10 @@ USERS_WITHOUT_FAVOURITE_LOG_SQL = (
     f"SELECT user_id, count(*) AS rows FROM rating_log GROUP BY user_id "
     f"HAVING NOT bool_or(coalesce({_ELIGIBLE}, false))"
 )
+COPIED_LOG_EVENTS_SQL = (
+    "SELECT event_id, user_id, movie_id, rating, rated_at, arrived_at, source, count(*) AS copies "
+    "FROM rating_log GROUP BY ALL HAVING count(*) > 1"
+)
 FAVOURITE_WITH_RATING_SQL = _with(
     _LOG_FAVOURITES,
     "SELECT user_id, min(movie_id) AS movie_id, max(rating) AS top_rating, "

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import title_of
-from cinetally.operators import catalogue, favourites, popularity, sketches
+from cinetally.operators import catalogue, favourites, popularity, quality, sketches
 from cinetally.plans import jobs, quarantine
 from cinetally.session import materialize, scratch_path
 from cinetally.sources import ingest
@@ -258,6 +258,15 @@ def approx_favourite_user_count(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.approx_distinct(eligible, "user_id", "users")
 
 
+def copied_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating log events stored more than once, with their number of copies.
+
+    The favourite jobs count a resent event like any other row, which is harmless for a
+    maximum but worth watching in the feed that writes the log.
+    """
+    return quality.copied_rows(rating_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Catalogue
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.operators import favourites, popularity
+from cinetally.operators import favourites, popularity, quality
 from cinetally.plans import tables
 from cinetally.sources import ingest
 from cinetally.sources.lines import read_line_table
@@ -80,3 +81,19 @@ def test_like_counts_add_up_to_the_titled_rows(spark, test_data):
     assert counts.agg(F.sum("like_count")).first()[0] == titled.count()
     groups = popularity.titles_by_like_count_array(counts)
     assert groups.agg(F.sum("n_titles")).first()[0] == counts.count()
+
+
+def test_copied_rows_match_brute_force(spark):
+    rng = random.Random(9)
+    # Made-up log rows: NaN and null values, a resent row, and an id reused with another rating.
+    base = [(1, "u1", "m1", 4.0), (2, "u2", None, math.nan), (3, None, "m3", None), (4, "u4", "m4", 1.5)]
+    rows = base + [base[1]] * 3 + [base[2]] * 2 + [(4, "u4", "m4", 2.5)] + [base[0]] * 500
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "event_id bigint, user_id string, movie_id string, rating double")
+
+    def key(row):
+        return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    want = {k: n for k, n in Counter(key(r) for r in rows).items() if n > 1}
+    got = {key(tuple(r)[:-1]): r.copies for r in quality.copied_rows(df.repartition(5)).collect()}
+    assert got == want
