@@ -350,6 +350,19 @@ USERS_WITHOUT_FAVOURITE_LOG_SQL = (
     f"SELECT user_id, count(*) AS rows FROM rating_log GROUP BY user_id "
     f"HAVING NOT bool_or(coalesce({_ELIGIBLE}, false))"
 )
+FAVOURITE_CHANGES_FROM_LOG_SQL = f"""
+WITH eligible AS (SELECT * FROM rating_log WHERE {_ELIGIBLE}),
+running AS (
+  SELECT user_id, arrived_at, event_id,
+         min({{'neg_score': -rating, 'item': movie_id}}) OVER (
+           PARTITION BY user_id ORDER BY arrived_at, event_id, movie_id, rating
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING).item AS previous_movie_id,
+         min({{'neg_score': -rating, 'item': movie_id}}) OVER (
+           PARTITION BY user_id ORDER BY arrived_at, event_id, movie_id, rating
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW).item AS movie_id
+  FROM eligible)
+SELECT * FROM running WHERE previous_movie_id IS DISTINCT FROM movie_id
+"""
 COPIED_LOG_EVENTS_SQL = (
     "SELECT event_id, user_id, movie_id, rating, rated_at, arrived_at, source, count(*) AS copies "
     "FROM rating_log GROUP BY ALL HAVING count(*) > 1"

@@ -258,6 +258,11 @@ def approx_favourite_user_count(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.approx_distinct(eligible, "user_id", "users")
 
 
+def favourite_changes_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log event, in arrival order, after which a user's favourite movie changes."""
+    return favourites.favourite_changes(rating_log(spark, data_dir), ["arrived_at", "event_id"])
+
+
 def copied_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating log events stored more than once, with their number of copies.
 

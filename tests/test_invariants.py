@@ -97,3 +97,31 @@ def test_copied_rows_match_brute_force(spark):
     want = {k: n for k, n in Counter(key(r) for r in rows).items() if n > 1}
     got = {key(tuple(r)[:-1]): r.copies for r in quality.copied_rows(df.repartition(5)).collect()}
     assert got == want
+
+
+def _python_changes(data):
+    """Running favourite per user, row by row in (time, tie-break) order."""
+    best, changes = {}, []
+    eligible = [r for r in data if r[2] is not None and r[3] is not None and not math.isnan(r[3]) and r[3] > 5e-324]
+    for user, time, movie, rating in sorted(eligible, key=lambda r: (r[0], r[1], r[2], r[3])):
+        before = best.get(user)
+        candidate = (-rating, movie)
+        after = candidate if before is None or candidate < before else before
+        best[user] = after
+        if before is None or before[1] != after[1]:
+            changes.append((user, time, before[1] if before else None, after[1]))
+    return sorted(changes, key=lambda r: (r[0], r[1], r[2] or "", r[3]))
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 23])
+def test_favourite_changes_match_a_row_by_row_scan(spark, partitions):
+    rng = random.Random(partitions)
+    data = [(u, rng.randint(0, 400), m, r) for (u, m, r) in _random_ratings(partitions, rows=2500)]
+    df = spark.createDataFrame(data, "user_id string, t bigint, movie_id string, rating double")
+    got = favourites.favourite_changes(df, ["t"], partitions=partitions)
+    rows = sorted((tuple(r) for r in got.collect()), key=lambda r: (r[0], r[1], r[2] or "", r[3]))
+    assert rows == _python_changes(data)
+    last = {}
+    for user, _, _, movie in rows:
+        last[user] = movie
+    assert last == {r.user_id: r.movie_id for r in favourites.favourite_per_user(df).collect()}
