@@ -15,9 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from cinetally.session import materialize
+from cinetally.operators.running import running_aggregate
 
 SMALLEST_POSITIVE_DOUBLE = 4.9e-324
 
@@ -164,43 +163,18 @@ def favourite_changes(
     the current favourite is not a change. The last change of each user is that user's
     :func:`favourite_per_user`.
 
-    A running favourite per user would be a window over all of a user's rows, which puts
-    an account holding a third of the log into one task. Instead the eligible rows are
-    range-partitioned on ``(user, *order)`` so a large user spans many partitions; the
-    running best is computed within each (user, partition) chunk, each chunk's best is
-    carried forward to later chunks over the small per-chunk summaries, and the carried
-    value is joined back. No task holds more than one range partition of rows. The
-    chunked rows are checkpointed, so both uses agree on the chunks even after a retry.
+    The running favourite is a :func:`~cinetally.operators.running.running_aggregate`
+    of ``min(struct(-score, item))``, spread over range partitions of ``(user, *order)``
+    so that an account holding a third of the log is not one task.
     """
     keys = [user, *order]
-    tie_break = [item, score]
-    key = F.struct((-F.col(score)).alias("neg_score"), F.col(item).alias("item"))
-    count = partitions or int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        eligible_ratings(ratings, user, item, score)
-        .select(*keys, item, score)
-        .repartitionByRange(count, *keys, *tie_break)
-        .withColumn("_chunk", F.spark_partition_id())
-        .withColumn("_key", key)
-    )
-    in_chunk = Window.partitionBy(user, "_chunk").orderBy(*keys[1:], *tie_break)
-    # Stored once, so the per-row table and the chunk summaries see the same chunks.
-    rows = materialize(rows.select(
-        *keys,
-        "_chunk",
-        F.min("_key").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_local_before"),
-        F.min("_key").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_after"),
-    ))
-    chunks = rows.groupBy(user, "_chunk").agg(F.min("_local_after").alias("_chunk_best"))
-    earlier = Window.partitionBy(user).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.select(user, "_chunk", F.min("_chunk_best").over(earlier).alias("_carried"))
+    best = F.struct((-F.col(score)).alias("neg_score"), F.col(item).alias("item"))
+    rows = eligible_ratings(ratings, user, item, score).select(*keys, item, score, best.alias("_best"))
+    # Item and score break ties between rows at the same position in ``order``.
+    running = running_aggregate(rows, user, [*order, item, score], "_best", "min", partitions)
     previous = f"previous_{item}"
-    return (
-        rows.join(carried, [user, "_chunk"])
-        .select(
-            *keys,
-            F.least("_carried", "_local_before").getField("item").alias(previous),
-            F.least("_carried", "_local_after").getField("item").alias(item),
-        )
-        .where(F.col(previous).isNull() | (F.col(previous) != F.col(item)))
-    )
+    return running.select(
+        *keys,
+        F.col("before.item").alias(previous),
+        F.col("after.item").alias(item),
+    ).where(F.col(previous).isNull() | (F.col(previous) != F.col(item)))
