@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import title_of
+from cinetally.operators.running import running_aggregate
 
 
 def extract_title(named: DataFrame, name: str = "movie_name") -> DataFrame:
@@ -112,3 +113,28 @@ def merged_title_likes(titled_favourites: DataFrame) -> DataFrame:
         )
         .where(F.size("movie_ids") >= 2)
     )
+
+
+def like_count_changes(changes: DataFrame, titles: DataFrame, order: list[str]) -> DataFrame:
+    """Each title's like count after every favourite change that moves it, in ``order``.
+
+    ``changes`` holds ``previous_movie_id, movie_id`` and the ``order`` columns, one row
+    per change of some user's favourite (see
+    :func:`~cinetally.operators.favourites.favourite_changes`); ``titles`` maps
+    ``movie_id`` to ``title``. The previous favourite's title loses a like and the new
+    one gains it; a change between two movies with the same title moves nothing and is
+    left out. Returns ``title, *order, like_count``. The running count per title is a
+    range-chunked :func:`~cinetally.operators.running.running_aggregate`, so a title that
+    a third of all users move to or from is spread over many tasks.
+    """
+    lost = changes.select(*order, F.col("previous_movie_id").alias("movie_id"), F.lit(-1).alias("delta"))
+    gained = changes.select(*order, "movie_id", F.lit(1).alias("delta"))
+    deltas = (
+        lost.unionByName(gained)
+        .join(titles.where(F.col("title").isNotNull()).select("movie_id", "title"), "movie_id")
+        .groupBy("title", *order)
+        .agg(F.sum("delta").cast("bigint").alias("delta"))
+        .where(F.col("delta") != 0)
+    )
+    running = running_aggregate(deltas, "title", order, "delta", "sum")
+    return running.select("title", *order, F.col("after").alias("like_count"))

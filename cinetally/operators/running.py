@@ -69,7 +69,7 @@ def running_aggregate(
             window_function(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
         )
     )
-    chunks = chunked.groupBy(key, "_chunk").agg(window_function("_local_after").alias("_chunk_total"))
+    chunks = chunked.groupBy(key, "_chunk").agg(window_function(value).alias("_chunk_total"))
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunks.select(key, "_chunk", window_function("_chunk_total").over(earlier).alias("_carried"))
     return (

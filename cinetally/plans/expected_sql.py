@@ -363,6 +363,19 @@ running AS (
   FROM eligible)
 SELECT * FROM running WHERE previous_movie_id IS DISTINCT FROM movie_id
 """
+LIKE_COUNT_CHANGES_FROM_LOG_SQL = _with(
+    f"""{_MOVIES},
+changes AS ({FAVOURITE_CHANGES_FROM_LOG_SQL}),
+titles AS (SELECT movie_id, {_title('movie_name')} AS title FROM catalogue WHERE contains(movie_name, ')')),
+deltas AS (
+  SELECT t.title, d.arrived_at, d.event_id, sum(d.delta) AS delta
+  FROM (SELECT arrived_at, event_id, previous_movie_id AS movie_id, -1 AS delta FROM changes
+        UNION ALL SELECT arrived_at, event_id, movie_id, 1 FROM changes) d
+  JOIN titles t USING (movie_id)
+  GROUP BY ALL HAVING sum(d.delta) <> 0)""",
+    "SELECT title, arrived_at, event_id, CAST(sum(delta) OVER (PARTITION BY title ORDER BY arrived_at, event_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS like_count FROM deltas",
+)
 COPIED_LOG_EVENTS_SQL = (
     "SELECT event_id, user_id, movie_id, rating, rated_at, arrived_at, source, count(*) AS copies "
     "FROM rating_log GROUP BY ALL HAVING count(*) > 1"

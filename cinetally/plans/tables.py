@@ -263,6 +263,15 @@ def favourite_changes_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return favourites.favourite_changes(rating_log(spark, data_dir), ["arrived_at", "event_id"])
 
 
+def like_count_changes_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's like count after every favourite change in the log that moves it."""
+    return popularity.like_count_changes(
+        favourite_changes_from_log(spark, data_dir),
+        catalogue.catalogue_titles(catalogue_rows(spark, data_dir)),
+        ["arrived_at", "event_id"],
+    )
+
+
 def copied_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating log events stored more than once, with their number of copies.
 
