@@ -10,7 +10,10 @@ a third of the job in a single task. Here the rows are range-partitioned on
    per-chunk summaries (at most one row per key and partition);
 3. the carried value is joined back and combined with the chunk's own running value.
 
-No task holds more than one range partition of rows. The chunked rows are checkpointed,
+Only a chunk's first and last key can continue into another chunk, so steps 2 and 3
+concern at most two keys per chunk: their tables are bounded by the number of partitions,
+whatever the data size, and are broadcast. No task holds more than one range partition of
+rows, and the rows are shuffled only by the range sort and the in-chunk window. The chunked rows are checkpointed,
 so the per-row table and the chunk summaries agree on the chunks even when a task is
 retried, and a lost executor costs a re-read rather than a new range sort.
 """
@@ -69,12 +72,46 @@ def running_aggregate(
             window_function(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
         )
     )
-    chunks = chunked.groupBy(key, "_chunk").agg(window_function(value).alias("_chunk_total"))
+    spanning = _keys_spanning_chunks(chunked, key)
+    crossing = chunked.join(F.broadcast(spanning), chunked[key].eqNullSafe(spanning["_span_key"]))
+    chunks = crossing.groupBy(key, "_chunk").agg(window_function(value).alias("_chunk_total"))
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.select(key, "_chunk", window_function("_chunk_total").over(earlier).alias("_carried"))
+    carried = chunks.select(
+        F.col(key).alias("_carried_key"),
+        F.col("_chunk").alias("_carried_chunk"),
+        window_function("_chunk_total").over(earlier).alias("_carried"),
+    ).where(F.col("_carried").isNotNull())
+    # At most one carried row per chunk boundary and per spanning key: bounded by the
+    # partition count, so it is broadcast and the rows are not shuffled again.
+    joined = chunked.join(
+        F.broadcast(carried),
+        chunked[key].eqNullSafe(carried["_carried_key"])
+        & (chunked["_chunk"] == carried["_carried_chunk"]),
+        "left",
+    )
     return (
-        chunked.join(carried, [key, "_chunk"])
-        .withColumn(before, combine(F.col("_carried"), F.col("_local_before")))
+        joined.withColumn(before, combine(F.col("_carried"), F.col("_local_before")))
         .withColumn(after, combine(F.col("_carried"), F.col("_local_after")))
-        .drop("_chunk", "_local_before", "_local_after", "_carried")
+        .drop("_chunk", "_local_before", "_local_after", "_carried", "_carried_key", "_carried_chunk")
+    )
+
+
+def _keys_spanning_chunks(chunked: DataFrame, key: str) -> DataFrame:
+    """``_span_key``: the keys whose rows lie in more than one chunk.
+
+    Chunks hold disjoint, ordered ranges of ``(key, *order)``, so a key continues into
+    the next non-empty chunk exactly when it is this chunk's last key and that chunk's
+    first. One grouped pass gives each chunk's ends (one row per chunk) and a window over
+    those rows compares neighbours. Keys compare with nulls first, as the range order does.
+    """
+    position = F.struct(F.col(key).isNotNull().alias("present"), F.col(key).alias("key"))
+    ends = chunked.groupBy("_chunk").agg(
+        F.min(position).alias("_first"), F.max(position).alias("_last")
+    )
+    following = F.lead("_first").over(Window.orderBy("_chunk"))
+    return (
+        ends.select(F.col("_last"), following.alias("_next_first"))
+        .where(F.col("_last") == F.col("_next_first"))
+        .select(F.col("_last.key").alias("_span_key"))
+        .distinct()
     )

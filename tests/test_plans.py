@@ -70,6 +70,7 @@ def test_no_python_evaluation_in_table_jobs(spark, small, query):
         tables.favourites_end_to_end_plan,
         tables.like_groups_from_log,
         tables.handoff_losses,
+        tables.favourite_changes_from_log,
     ],
 )
 def test_single_partition_exchanges_only_carry_partial_aggregates(spark, small, query):
@@ -96,3 +97,9 @@ def test_counters_scan_each_line_table_once(spark, small):
         details = plan.split(f"\n({number}) Scan parquet", 1)[1].split("\n(", 1)[0]
         scanned += re.findall(r"/(\w+)\.parquet\]", details)
     assert sorted(scanned) == ["favourite_lines", "movie_lines"]
+
+
+def test_running_history_joins_back_by_broadcast(spark, small):
+    """The carried values are bounded by the partition count; the rows are not shuffled to meet them."""
+    plan = plan_of(tables.favourite_changes_from_log(spark, small))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

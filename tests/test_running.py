@@ -12,12 +12,14 @@ from cinetally.operators.running import running_aggregate
 from cinetally.plans import tables
 
 
-def _rows(seed: int, n: int = 2000):
+def _rows(seed: int, n: int = 2000, null_keys: float = 0.0):
     rng = random.Random(seed)
     rows = []
     for position in range(n):
         # About a third of the rows belong to one key, so it spans many range partitions.
         key = "hot" if rng.random() < 0.35 else f"k{rng.randint(0, 60)}"
+        if rng.random() < null_keys:
+            key = None
         value = None if rng.random() < 0.05 else rng.randint(-5, 5)
         rows.append((key, position, value))
     rng.shuffle(rows)
@@ -26,7 +28,7 @@ def _rows(seed: int, n: int = 2000):
 
 def _scan(rows, combine, start):
     running, out = {}, {}
-    for key, position, value in sorted(rows, key=lambda r: (r[0], r[1])):
+    for key, position, value in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
         before = running.get(key, start)
         after = before if value is None else (value if before is None else combine(before, value))
         running[key] = after
@@ -50,6 +52,16 @@ def test_running_aggregate_matches_a_scan(spark, how, partitions):
     assert got == want
 
 
+def test_null_keys_are_one_key_across_chunks(spark):
+    rows = _rows(3, null_keys=0.2)
+    df = spark.createDataFrame(rows, "key string, position bigint, value bigint")
+    got = {
+        (r.key, r.position): (r.before, r.after)
+        for r in running_aggregate(df, "key", ["position"], "value", "sum", 11).collect()
+    }
+    assert got == _scan(rows, lambda a, b: a + b, 0)
+
+
 def test_like_count_history_ends_at_the_like_counts(spark, test_data):
     folder = os.path.join(test_data, "sf0.01")
     history = tables.like_count_changes_from_log(spark, folder)
