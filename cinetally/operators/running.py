@@ -81,8 +81,8 @@ def running_aggregate(
         F.col("_chunk").alias("_carried_chunk"),
         window_function("_chunk_total").over(earlier).alias("_carried"),
     ).where(F.col("_carried").isNotNull())
-    # At most one carried row per chunk boundary and per spanning key: bounded by the
-    # partition count, so it is broadcast and the rows are not shuffled again.
+    # At most one key continues into each chunk, so there is at most one carried row per
+    # chunk: bounded by the partition count, it is broadcast and the rows stay in place.
     joined = chunked.join(
         F.broadcast(carried),
         chunked[key].eqNullSafe(carried["_carried_key"])
