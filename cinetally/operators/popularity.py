@@ -138,3 +138,21 @@ def like_count_changes(changes: DataFrame, titles: DataFrame, order: list[str])
     )
     running = running_aggregate(deltas, "title", order, "delta", "sum")
     return running.select("title", *order, F.col("after").alias("like_count"))
+
+
+def like_count_peaks(history: DataFrame, order: list[str]) -> DataFrame:
+    """Each title's highest like count in a like-count history and where it first reached it.
+
+    One aggregate per title, ``min(struct(-like_count, *order))``, combined per task before
+    the shuffle: returns ``title, peak_like_count, *order`` of the earliest row at the peak.
+    """
+    first_peak = F.struct((-F.col("like_count")).alias("_neg"), *[F.col(c) for c in order])
+    return (
+        history.groupBy("title")
+        .agg(F.min(first_peak).alias("_peak"))
+        .select(
+            "title",
+            (-F.col("_peak._neg")).alias("peak_like_count"),
+            *[F.col(f"_peak.{c}").alias(c) for c in order],
+        )
+    )

@@ -376,6 +376,12 @@ deltas AS (
     "SELECT title, arrived_at, event_id, CAST(sum(delta) OVER (PARTITION BY title ORDER BY arrived_at, event_id "
     "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS like_count FROM deltas",
 )
+TITLE_LIKE_PEAKS_SQL = f"""
+WITH history AS ({LIKE_COUNT_CHANGES_FROM_LOG_SQL}),
+peaks AS (SELECT title, min({{'neg': -like_count, 'arrived_at': arrived_at, 'event_id': event_id}}) AS p
+          FROM history GROUP BY title)
+SELECT title, -p.neg AS peak_like_count, p.arrived_at AS arrived_at, p.event_id AS event_id FROM peaks
+"""
 COPIED_LOG_EVENTS_SQL = (
     "SELECT event_id, user_id, movie_id, rating, rated_at, arrived_at, source, count(*) AS copies "
     "FROM rating_log GROUP BY ALL HAVING count(*) > 1"

@@ -272,6 +272,12 @@ def like_count_changes_from_log(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def title_like_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's highest like count over the log history and when it first reached it."""
+    order = ["arrived_at", "event_id"]
+    return popularity.like_count_peaks(like_count_changes_from_log(spark, data_dir), order)
+
+
 def copied_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating log events stored more than once, with their number of copies.
 

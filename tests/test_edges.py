@@ -55,3 +55,13 @@ def test_outputs_sort_counts_as_numbers_and_ids_as_text(spark, workdir):
     by_user = os.path.join(workdir, "favourites")
     sinks.write_tsv(users, by_user, "user_id", "movie_id", ["user_id"])
     assert read_text_folder(by_user) == ["10\tn", "2\tm"]
+
+
+def test_like_count_peak_is_the_first_time_the_top_count_is_reached(spark):
+    # Made-up history: title A reaches 2 twice, B only falls.
+    history = spark.createDataFrame(
+        [("A", 1, 1), ("A", 2, 2), ("A", 3, 1), ("A", 4, 2), ("B", 1, 3), ("B", 5, 2)],
+        "title string, t bigint, like_count bigint",
+    )
+    peaks = {tuple(r) for r in popularity.like_count_peaks(history.repartition(3), ["t"]).collect()}
+    assert peaks == {("A", 2, 2), ("B", 3, 1)}
