@@ -35,6 +35,7 @@ def _sum(a: Column, b: Column) -> Column:
 
 # For each supported aggregate: the window function and how two partial values combine.
 COMBINERS: dict[str, tuple[Callable[[str], Column], Callable[[Column, Column], Column]]] = {
+    "max": (F.max, F.greatest),
     "min": (F.min, F.least),
     "sum": (F.sum, _sum),
 }
@@ -52,7 +53,7 @@ def running_aggregate(
 ) -> DataFrame:
     """Add ``before`` and ``after``: ``how`` of ``value`` over the key's earlier rows, and through this row.
 
-    ``how`` is ``"min"`` (null before a key's first row) or ``"sum"`` (0 before it).
+    ``how`` is ``"min"`` or ``"max"`` (null before a key's first row) or ``"sum"`` (0 before it).
     ``order`` should tell a key's rows apart; rows equal in ``(key, *order)`` are taken
     in any order. ``partitions`` is the number of range partitions, by default
     ``spark.sql.shuffle.partitions``.
