@@ -75,7 +75,7 @@ def meeting_point(body: str, next_start: int, pattern: regex.Pattern) -> int:
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(parts) + 1, np.int32)
     np.cumsum([len(p) for p in parts], out=offsets[1:])
-    values = np.concatenate([*parts, np.zeros(0, np.uint32)]).astype(np.int32)
+    values = np.concatenate([*parts, np.zeros(0, np.uint32)]).view(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
@@ -194,8 +194,7 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
             encoding = _encoding(ranks.value, pattern)
-            return pa.array(
-                [None if x is None else encoding.decode_bytes(x) for x in lists.to_pylist()], pa.binary()
-            )
+            # One list at a time: Python's numbers take many times the space of Arrow's.
+            return pa.array([encoding.decode_bytes(x.as_py()) if x.is_valid else None for x in lists], pa.binary())
 
         return decode(ids)
