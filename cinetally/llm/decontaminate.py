@@ -43,7 +43,7 @@ WORD, CAPITALISED, NUMBER, END, UNIT = range(5)
 KIND_MASK = 7
 PLACEHOLDERS = {CAPITALISED: 8, NUMBER: 16, UNIT: 24}
 #: Distinct words that a task remembers before it starts afresh.
-MAX_KNOWN = 1 << 20
+MAX_KNOWN = 1 << 17
 SCHEMA = "struct<length:int,windows:array<struct<hash:bigint,at:int,slots:array<string>>>>"
 
 
