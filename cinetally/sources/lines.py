@@ -12,7 +12,9 @@ by several tasks, so positions are recovered per *chunk* (one file's share of on
 split): each row gets ``monotonically_increasing_id()`` on the scan, chunks are counted
 and ordered by their byte offset inside the file, and each line's position is its
 chunk's running offset plus its rank inside the chunk. Only the per-chunk summary moves
-between tasks; the lines themselves are never shuffled for numbering.
+between tasks; the lines themselves are never shuffled for numbering. The summary has a few
+numbers for each input split, fewer bytes than the driver's own list of files and splits, so
+it is always broadcast.
 """
 
 from __future__ import annotations
@@ -25,10 +27,6 @@ from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
-# Chunks are broadcast to the line scan only when their count is provably this small
-# (file count plus split count bounds it); beyond that a shuffle join is used.
-MAX_BROADCAST_CHUNKS = 200_000
-
 
 def _folder_path(folder: str) -> str:
     """Absolute path component of a folder, as it appears inside Spark's file URIs."""
@@ -46,9 +44,12 @@ def _decoded_path(uri: F.Column) -> F.Column:
 
 
 def tag_files(scanned: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan with their file and the split offset they were read at."""
+    """Tag the rows of a text scan with their file and the split offset they were read at.
+
+    Bytes that are not valid UTF-8 become U+FFFD, so whatever is written from the lines is text.
+    """
     return scanned.select(
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
@@ -67,19 +68,14 @@ def tag_scan(scanned: DataFrame) -> DataFrame:
     return tag_order(tag_files(scanned))
 
 
-def number_lines(tagged: DataFrame, folder: str, chunk_bound: int | None = None) -> DataFrame:
-    """Turn a tagged scan into ``file_name, line_no, line, is_first_line``.
-
-    ``chunk_bound`` is an upper bound on the number of (file, split) chunks; when it is
-    known and small the chunk table is broadcast, otherwise it is joined by shuffle.
-    """
-    chunks = tagged.groupBy("_path", "_block").agg(
+def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
+    """Turn a tagged scan into ``file_name, line_no, line, is_first_line``."""
+    tagged = tagged.withColumn("_file", F.xxhash64("_path"))
+    chunks = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")
     )
-    by_offset = Window.partitionBy("_path").orderBy("_block")
+    by_offset = Window.partitionBy("_file").orderBy("_block")
     chunks = chunks.withColumn("_offset", F.sum("_rows").over(by_offset) - F.col("_rows"))
-    if chunk_bound is not None and chunk_bound <= MAX_BROADCAST_CHUNKS:
-        chunks = F.broadcast(chunks)
     prefix = _folder_path(folder)
     path = _decoded_path(F.col("_path"))
     start = F.locate(prefix, path)
@@ -87,7 +83,7 @@ def number_lines(tagged: DataFrame, folder: str, chunk_bound: int | None = None)
         start > 0, F.substring(path, start + F.lit(len(prefix)), F.lit(1 << 30))
     ).otherwise(path)
     return (
-        tagged.join(chunks.drop("_rows"), ["_path", "_block"])
+        tagged.join(F.broadcast(chunks.drop("_rows")), ["_file", "_block"])
         .select(
             relative.alias("file_name"),
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
@@ -97,38 +93,26 @@ def number_lines(tagged: DataFrame, folder: str, chunk_bound: int | None = None)
     )
 
 
-def scan_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+def scan_lines(
+    spark: SparkSession, folder: str, recursive: bool = True, line_end: str | None = None
+) -> DataFrame:
     """Read every text file under ``folder`` as numbered lines.
 
     Returns ``file_name, line_no, line, is_first_line``. Lines end at LF, CRLF or a lone
-    CR, and the terminator is not part of the line. Files and folders whose names start
+    CR, or only at ``line_end`` if it is given, and the terminator is not part of the line. Files and folders whose names start
     with ``_`` or ``.`` are skipped, as Spark's file listing does for all sources.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    tagged = tag_scan(reader.text(folder))
-    # Each chunk is one file's share of one split: at most files + splits of them.
-    chunk_bound = len(tagged.inputFiles()) + tagged.rdd.getNumPartitions()
-    return number_lines(tagged, folder, chunk_bound)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer partitions than slots.
-
-    A small table stored as one Parquet row group is read by a single task, leaving the
-    other cores idle for the parsing that follows. Large inputs already have a split per
-    block and are returned unchanged, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if line_end:
+        reader = reader.option("lineSep", line_end)
+    return number_lines(tag_scan(reader.text(folder)), folder)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Load a table of lines already stored as ``file_name, line_no, line`` (e.g. Parquet)."""
-    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
+    return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
 def under_folder(lines: DataFrame, folder: str) -> DataFrame:
@@ -149,8 +133,6 @@ def numbered_output(lines: DataFrame) -> DataFrame:
     per_file = per_file.withColumn(
         "_offset", F.sum("_rows").over(in_order) - F.col("_rows")
     ).drop("_rows")
-    if len(lines.inputFiles()) <= MAX_BROADCAST_CHUNKS:
-        per_file = F.broadcast(per_file)
-    return lines.join(per_file, "file_name").select(
+    return lines.join(F.broadcast(per_file), "file_name").select(
         (F.col("_offset") + F.col("line_no") + 1).alias("seq"), "line"
     )

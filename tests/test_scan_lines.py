@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import write_files
+from line_files import write_files
 
 from cinetally.sources.lines import numbered_output, scan_lines
 
@@ -59,3 +59,9 @@ def test_written_output_numbering(spark, workdir):
     write_files(workdir, {"out/part-00001": "c\nd\n", "out/part-00000": "a\nb\n", "out/_SUCCESS": ""})
     got = sorted(tuple(r) for r in numbered_output(scan_lines(spark, os.path.join(workdir, "out"))).collect())
     assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_invalid_bytes_become_replacement_characters(spark, workdir):
+    with open(os.path.join(workdir, "old.csv"), "wb") as handle:
+        handle.write("1,Été\n".encode("latin-1") + "2,Été\n".encode())
+    assert [r.line for r in scan_lines(spark, workdir).orderBy("line_no").collect()] == ["1,�t�", "2,Été"]
