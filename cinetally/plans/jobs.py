@@ -10,8 +10,7 @@ Each job has two layers:
 A job computes its main result once (:func:`~cinetally.session.materialize`) and then
 writes, counts and returns from the stored rows, so a sink, the counters and the caller
 never recompute the plan. The lenient favourite stage gets the favourites and the line
-status counts from a single aggregate with two grouping sets, so the rating lines are
-scanned and shuffled once.
+status counts from a single aggregate, so the rating lines are scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -31,9 +30,6 @@ from cinetally.sources.lines import scan_lines
 
 log = logging.getLogger("cinetally")
 
-_USER_SET = 1
-_STATUS_SET = 2
-
 
 @dataclass
 class JobResult:
@@ -85,7 +81,8 @@ def require_paths(inputs: list[str | None], outputs: list[str | None]) -> None:
 def lenient_favourite_stage(rating_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Favourites of lenient ingest and the line status counts, from one aggregate.
 
-    Returns ``(combined, ingested)``. ``combined`` holds both grouping sets; split it with
+    Returns ``(combined, ingested)``. Only ok lines have a user, so grouping by status and user
+    gives a row for each user and one for each other status; split it with
     :func:`split_lenient_result` into ``per_user`` (``user_id, rows, top_score,
     best_item`` for every user with an ok line, ``best_item`` null when none can win)
     and ``per_status`` (``status, lines``). Materialize ``combined`` before using both.
@@ -95,15 +92,12 @@ def lenient_favourite_stage(rating_lines: DataFrame) -> tuple[DataFrame, DataFra
         (-F.col("rating")).alias("neg_score"), F.col("movie_id").alias("item")
     )
     combined = (
-        ingested.groupingSets([["user_id"], ["status"]], "user_id", "status")
+        ingested.groupBy("status", "user_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min(F.when(favourites.is_eligible("rating", "movie_id"), best_key)).alias("_best"),
-            F.grouping_id().alias("_set"),
         )
-        .where(~((F.col("_set") == _USER_SET) & F.col("user_id").isNull()))
         .select(
-            "_set",
             "user_id",
             "status",
             "n",
@@ -115,13 +109,11 @@ def lenient_favourite_stage(rating_lines: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def split_lenient_result(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate the two grouping sets of :func:`lenient_favourite_stage`."""
-    per_user = combined.where(F.col("_set") == _USER_SET).select(
+    """The users and the line counts of :func:`lenient_favourite_stage`."""
+    per_user = combined.where(F.col("status") == ingest.OK).select(
         "user_id", F.col("n").alias("rows"), "top_score", "best_item"
     )
-    per_status = combined.where(F.col("_set") == _STATUS_SET).select(
-        "status", F.col("n").alias("lines")
-    )
+    per_status = combined.groupBy("status").agg(F.sum("n").alias("lines"))
     return per_user, per_status
 
 
@@ -215,6 +207,7 @@ def counters_of(
 def run_highest_rated_strict(legacy_lines: DataFrame, out: str) -> JobResult:
     """Strict favourite job: fails before writing anything if any rating is unparsable."""
     require_paths([], [out])
+    sinks.refuse_existing(legacy_lines.sparkSession, out)
     result = materialize(strict_favourite_stage(legacy_lines))
     sinks.write_tsv(result, out, "user_id", "movie_id", ["user_id"], mode=sinks.CREATE)
     return JobResult(result, outputs={"favourites": out})
@@ -279,7 +272,7 @@ def run_like_counts(named_lines: DataFrame, counts_out: str) -> JobResult:
 
 def _write_counts_and_groups(counts: DataFrame, counts_out: str, groups_out: str) -> JobResult:
     counts = _write_counts_only(counts, counts_out)
-    groups = popularity.titles_by_like_count(counts)
+    groups = materialize(popularity.titles_by_like_count(counts))
     sinks.write_tsv(groups, groups_out, "like_count", "titles", ["like_count"])
     return JobResult(groups, outputs={"like_counts": counts_out, "like_groups": groups_out})
 

@@ -22,7 +22,6 @@ from cinetally.sources.lines import (
     numbered_output,
     read_line_table,
     scan_lines,
-    spread,
     under_folder,
 )
 
@@ -36,7 +35,7 @@ HEAVY_SHARE = 0.001
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,7 +74,9 @@ def ingest_ratings_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy rating export lines parsed strictly; any unparsable rating fails the run."""
     legacy = under_folder(_lines(spark, data_dir, "rating_lines"), LEGACY_EXPORTS)
-    return materialize(ingest.ingest_ratings_strict(legacy).drop("line"))
+    strict = ingest.ingest_ratings_strict(legacy).drop("line")
+    strict.agg(F.count("rating")).collect()  # reads every rating, so a bad one fails the run here
+    return strict
 
 
 def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +476,7 @@ def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return numbered_output(scan_lines(spark, folder))
+    return numbered_output(scan_lines(spark, folder, line_end="\n"))
 
 
 def favourites_tsv_output(spark: SparkSession, data_dir: str) -> DataFrame:

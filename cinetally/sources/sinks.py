@@ -10,7 +10,8 @@ task writes one sorted, disjoint key range, so part-file names carry the global
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CREATE = "errorifexists"
@@ -33,6 +34,14 @@ def render_tsv(df: DataFrame, key: Column | str, value: Column | str) -> DataFra
     return df.withColumn("line", tsv_line(key, value))
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists, before any work is done for it."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(context._jsc.hadoopConfiguration()).exists(place):
+        raise AnalysisException(f"output {path!r} already exists")
+
+
 def write_tsv(
     df: DataFrame,
     path: str,
