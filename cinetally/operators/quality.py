@@ -71,58 +71,50 @@ def max_rating_reducer_counters(user_best: DataFrame) -> DataFrame:
 def _per_status_and_key(ingested: DataFrame) -> DataFrame:
     """Line count per ``(status, movie id of an ok line)``: one row per id, plus one per status.
 
-    Both the status counters and the per-id summary are read from this one aggregate, so
-    within one plan Spark reuses its exchange and the input is scanned once.
+    Both the status counters and the join counters follow from this one aggregate.
     """
     key = F.when(F.col("status") == OK, F.col("movie_id")).alias("movie_key")
     return ingested.groupBy("status", key).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _status_total(status: str) -> Column:
-    return F.sum(F.when(F.col("status") == status, F.col("n")))
-
-
 def name_join_counters(favourites_ingested: DataFrame, movies_ingested: DataFrame) -> DataFrame:
     """MoviesMapper, UserMaxMovieMapper and JoinReducer counters of one name join.
 
     ``OutputRecords`` is the number of ok favourite rows whose movie id is catalogued (the
     join is many-to-one), and ``NoJoin`` the number of distinct ids found on one side only.
-    Both come from a full outer join of the per-id summaries, which hold one row per
-    distinct movie id, so a movie that many users favour is still one row.
+    All come from a full outer join of the per-id summaries, which hold one row per
+    distinct movie id, so a movie that many users favour is still one row. Lines without an
+    id match nothing there and keep their own rows, so each input is scanned once.
     """
-    favourite_keys = _per_status_and_key(favourites_ingested)
-    movie_keys = _per_status_and_key(movies_ingested)
-    favoured = favourite_keys.where(F.col("movie_key").isNotNull()).select(
-        "movie_key", F.col("n").alias("favourite_rows")
-    )
-    listed = movie_keys.where(F.col("movie_key").isNotNull()).select(
-        "movie_key", F.lit(True).alias("listed")
-    )
+    favoured = _per_status_and_key(favourites_ingested).toDF("user_status", "movie_key", "user_lines")
+    listed = _per_status_and_key(movies_ingested).toDF("movie_status", "movie_key", "movie_lines")
     both = favoured.join(listed, "movie_key", "full")
-    return combine(
-        counter_rows(
-            MOVIES_MAPPER,
-            {
-                "HeaderSkipped": _status_total(HEADER),
-                "InvalidLines": _status_total(SHORT),
-                "ValidLines": _status_total(OK),
-            },
-            movie_keys,
-        ),
-        counter_rows(
-            USER_MAX_MOVIE_MAPPER,
-            {"InvalidLines": _status_total(SHORT), "ValidLines": _status_total(OK)},
-            favourite_keys,
-        ),
-        counter_rows(
-            JOIN_REDUCER,
-            {
-                "OutputRecords": F.sum(F.when(F.col("listed"), F.col("favourite_rows"))),
-                "NoJoin": F.count_if(F.col("listed").isNull() | F.col("favourite_rows").isNull()),
-            },
-            both,
-        ),
+
+    def total(side: str, status: str) -> Column:
+        return F.sum(F.when(F.col(f"{side}_status") == status, F.col(f"{side}_lines")))
+
+    one_sided = F.col("user_status").isNull() | F.col("movie_status").isNull()
+    matched = F.col("user_status").isNotNull() & F.col("movie_status").isNotNull()
+    values = {
+        (MOVIES_MAPPER, "HeaderSkipped"): total("movie", HEADER),
+        (MOVIES_MAPPER, "InvalidLines"): total("movie", SHORT),
+        (MOVIES_MAPPER, "ValidLines"): total("movie", OK),
+        (USER_MAX_MOVIE_MAPPER, "InvalidLines"): total("user", SHORT),
+        (USER_MAX_MOVIE_MAPPER, "ValidLines"): total("user", OK),
+        (JOIN_REDUCER, "OutputRecords"): F.sum(F.when(matched, F.col("user_lines"))),
+        (JOIN_REDUCER, "NoJoin"): F.count_if(F.col("movie_key").isNotNull() & one_sided),
+    }
+    counted = F.array(
+        *[
+            F.struct(
+                F.lit(group).alias("counter_group"),
+                F.lit(name).alias("counter_name"),
+                F.coalesce(value, F.lit(0)).cast("bigint").alias("value"),
+            )
+            for (group, name), value in values.items()
+        ]
     )
+    return both.agg(counted.alias("counters")).select(F.inline("counters"))
 
 
 def copied_rows(rows: DataFrame, count_column: str = "copies") -> DataFrame:
