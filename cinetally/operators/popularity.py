@@ -127,10 +127,12 @@ def like_count_changes(changes: DataFrame, titles: DataFrame, order: list[str])
     range-chunked :func:`~cinetally.operators.running.running_aggregate`, so a title that
     a third of all users move to or from is spread over many tasks.
     """
-    lost = changes.select(*order, F.col("previous_movie_id").alias("movie_id"), F.lit(-1).alias("delta"))
-    gained = changes.select(*order, "movie_id", F.lit(1).alias("delta"))
+    moves = F.array(
+        F.struct(F.col("previous_movie_id").alias("movie_id"), F.lit(-1).alias("delta")),
+        F.struct(F.col("movie_id"), F.lit(1).alias("delta")),
+    )
     deltas = (
-        lost.unionByName(gained)
+        changes.select(*order, F.inline(moves))
         .join(titles.where(F.col("title").isNotNull()).select("movie_id", "title"), "movie_id")
         .groupBy("title", *order)
         .agg(F.sum("delta").cast("bigint").alias("delta"))

@@ -9,14 +9,15 @@
   size is fixed by the parameters, not by the data, which is what makes broadcasting the
   sketch to the lookup safe. An estimate never undercounts; with width ``w`` it
   overcounts by more than ``N * e / w`` with probability at most ``exp(-depth)`` per key.
-* Heavy hitters (keys holding at least a share ``phi`` of all rows) are found without
-  listing every key: only the cells at or above ``phi * N`` (at most ``depth / phi`` of
-  them) are broadcast, and a key qualifies when all of its cells are heavy.
+* Heavy hitters (keys holding at least a share ``phi`` of all rows) come from Spark's
+  ``approx_top_k``, whose size depends on ``phi`` alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.session import materialize
@@ -59,35 +60,19 @@ def estimate_counts(
     )
 
 
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    phi: float,
-    depth: int = DEFAULT_DEPTH,
-    width: int = DEFAULT_WIDTH,
-) -> DataFrame:
-    """Keys whose estimated count reaches ``phi * N``, with the estimate.
+def heavy_hitters(df: DataFrame, key: str, phi: float, spare: int = 20) -> DataFrame:
+    """Keys whose estimated count reaches ``phi * N``, with the estimate, in one pass.
 
-    With ``width`` well above ``2e / phi``, every key holding ``phi * N`` rows is found
-    and a key holding under ``phi * N / 2`` is reported only with negligible probability.
+    At most ``1 / phi`` keys can hold that share. The sketch tracks ``spare`` times as many, which
+    keeps its error well below ``phi * N / 2``.
     """
-    cells = materialize(
-        count_min_sketch(df, key, depth, width).withColumn(
-            "total", F.sum("n").over(Window.partitionBy("row"))
-        )
-    )
-    heavy = cells.where(F.col("n") >= F.lit(phi) * F.col("total"))
-    all_rows = (1 << depth) - 1
+    most = math.ceil(1 / phi)
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {spare * most})")
     return (
-        df.select(key, F.posexplode(_buckets(F.col(key), depth, width)).alias("row", "bucket"))
-        .join(F.broadcast(heavy), ["row", "bucket"])
-        .groupBy(key)
-        .agg(
-            F.bit_or(F.expr("shiftleft(1L, row)")).alias("_rows"),
-            F.min("n").alias("estimate"),
-        )
-        .where(F.col("_rows") == all_rows)
-        .select(key, "estimate")
+        df.agg(F.count(key).alias("total"), top.alias("top"))
+        .select("total", F.inline("top"))
+        .where(F.col("count") >= phi * F.col("total"))
+        .select(F.col("item").alias(key), F.col("count").alias("estimate"))
     )
 
 
