@@ -86,7 +86,8 @@ def run_rating_file_ingest(
     trigger: dict | None = None,
 ) -> tuple[StreamingQuery, RatingIngestTables]:
     """Classify the lines of rating export files arriving under ``folder``."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    # Lines end at LF alone, so a rejected line keeps its CR in the quarantine.
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     tagged = tag_files(reader.text(folder))

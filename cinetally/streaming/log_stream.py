@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cinetally.functions.text import title_of
 from cinetally.operators import favourites, popularity
+from cinetally.session import materialize
 from cinetally.streaming.changelog import ChangeLog, ensure_folder
 
 FAVOURITES_SCHEMA = StructType(
@@ -93,8 +94,11 @@ def run_named_favourites(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> tuple[StreamingQuery, ChangeLog]:
-    """Keep ``user_id -> movie_id, movie_name`` current; ``movies`` is the static catalogue."""
-    names = movies.groupBy("movie_id").agg(F.max("movie_name").alias("movie_name"))
+    """Keep ``user_id -> movie_id, movie_name`` current; ``movies`` is the static catalogue.
+
+    The catalogue is read once, when the stream starts.
+    """
+    names = materialize(movies.groupBy("movie_id").agg(F.max("movie_name").alias("movie_name")))
     table = ChangeLog(table_path, ["user_id"], NAMED_SCHEMA)
     ensure_folder(log.sparkSession, table_path)
 
@@ -135,9 +139,10 @@ def run_like_groups(
     """Keep titles-by-like-count current from the log stream and a static catalogue.
 
     Each batch looks up the changed users' previous titles in the favourites table as of
-    the batch before, so a replayed batch computes the same deltas again.
+    the batch before, so a replayed batch computes the same deltas again. The catalogue is read
+    once, when the stream starts.
     """
-    titles = (
+    titles = materialize(
         movies.groupBy("movie_id")
         .agg(F.max("movie_name").alias("movie_name"))
         .select("movie_id", title_of("movie_name").alias("title"))
