@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import read_text_folder, write_files
+from line_files import read_text_folder, write_files
 from test_golden import LIKE_COUNTS, LIKE_GROUPS, MOVIES, RATINGS
 
 from cinetally.cli import main

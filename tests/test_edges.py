@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import read_text_folder
+from line_files import read_text_folder
 
 from cinetally.operators import catalogue, favourites, popularity
 from cinetally.sources import sinks

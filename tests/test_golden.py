@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import read_text_folder, write_files
+from line_files import read_text_folder, write_files
 from pyspark.errors import PySparkException
 
 from cinetally.plans import jobs

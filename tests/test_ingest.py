@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import lines_df
+from line_files import lines_df
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 

@@ -8,7 +8,8 @@ import re
 import pytest
 from plan_text import plan_of
 
-from cinetally.plans import tables
+from cinetally.plans import jobs, tables
+from cinetally.sources.lines import scan_lines
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,21 @@ def test_running_history_joins_back_by_broadcast(spark, small):
     """The carried values are bounded by the partition count; the rows are not shuffled to meet them."""
     plan = plan_of(tables.favourite_changes_from_log(spark, small))
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_rating_lines_are_grouped_once(spark, small):
+    """Favourites and line counts come from one aggregate that doesn't copy the lines."""
+    combined, _ = jobs.lenient_favourite_stage(tables._lines(spark, small, "rating_lines"))
+    assert "Expand" not in plan_of(combined)
+
+
+def test_numbering_never_shuffles_lines(spark, workdir):
+    """However many splits there are, only their summary moves."""
+    with open(f"{workdir}/a.txt", "w", encoding="utf-8") as handle:
+        handle.write("one\ntwo\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(scan_lines(spark, workdir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
