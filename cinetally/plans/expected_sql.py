@@ -450,6 +450,33 @@ QUALITY_COUNTERS_SQL = _with(
 )
 
 
+LATEST_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, coalesce(rated_at, arrived_at) AS as_of, event_id
+FROM rating_log WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY user_id, movie_id ORDER BY coalesce(rated_at, arrived_at) DESC, event_id DESC) = 1
+"""
+MOVIE_RATING_REPORT_SQL = f"""
+WITH kept AS ({DEDUPE_MOVIES_SQL}), latest AS ({LATEST_RATINGS_SQL}), favourite AS ({FAVOURITE_PER_USER_SQL})
+SELECT movie_id, movie_name,
+  (SELECT count(*) FROM latest l WHERE l.movie_id = k.movie_id AND rating BETWEEN 0.5 AND 5.0) AS raters,
+  (SELECT avg(rating) FROM latest l WHERE l.movie_id = k.movie_id AND rating BETWEEN 0.5 AND 5.0) AS mean_rating,
+  (SELECT count(*) FROM favourite f WHERE f.movie_id = k.movie_id) AS favourites
+FROM kept k
+"""
+FAVOURITE_GENRES_SQL = f"""
+WITH named AS ({FAVOURITE_NAMES_FROM_LOG_SQL}),
+tagged AS (
+  SELECT user_id, movie_id, movie_name,
+    unnest(list_distinct(string_split(string_split(movie_name, ',')[-1], '|'))) AS genre
+  FROM named WHERE contains(movie_name, ',')),
+counted AS (SELECT genre, movie_id, movie_name, count(*) AS n FROM tagged WHERE genre != '' GROUP BY ALL)
+SELECT genre, sum(n)::BIGINT AS users, first(movie_id ORDER BY n DESC, movie_id) AS top_movie_id,
+  first(movie_name ORDER BY n DESC, movie_id) AS top_movie_name
+FROM counted GROUP BY genre
+"""
+
+
 def all_expected_sql() -> dict[str, str]:
     """Every reference query, keyed by the table-driven run it describes."""
     suffix = "_SQL"

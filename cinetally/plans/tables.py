@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import title_of
-from cinetally.operators import catalogue, favourites, popularity, quality, sketches
+from cinetally.operators import catalogue, favourites, popularity, quality, reports, sketches
 from cinetally.plans import jobs, quarantine
 from cinetally.session import materialize, scratch_path
 from cinetally.sources import ingest
@@ -228,6 +228,25 @@ def favourite_names_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("user_id", "movie_id", "movie_name")
 
 
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each movie in the rating log."""
+    return reports.latest_ratings(rating_log(spark, data_dir))
+
+
+def movie_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters, mean rating and favourites of every catalogue movie."""
+    return reports.movie_rating_report(
+        dedupe_movies(spark, data_dir),
+        latest_ratings(spark, data_dir),
+        favourite_per_user(spark, data_dir),
+    )
+
+
+def favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with a favourite of each genre, and the genre's most favoured movie."""
+    return reports.favourite_genres(favourite_names_from_log(spark, data_dir))
+
+
 def _titled_log_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     named = favourite_names_from_log(spark, data_dir)
     return named.withColumn("title", title_of("movie_name")).where(F.col("title").isNotNull())
