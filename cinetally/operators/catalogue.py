@@ -26,6 +26,24 @@ def dedupe_movies(movies: DataFrame) -> DataFrame:
     )
 
 
+def merge_listings(listings: DataFrame) -> DataFrame:
+    """Each movie's newest name, ``movie_name``, and its ``first_name``.
+
+    Listings apply by file name, then line, so dated update files follow the main one. An empty
+    name never replaces a name; both columns are empty for a movie that never had one.
+    """
+    place = F.when(F.col("movie_name") != "", F.struct("file_name", "line_no", "movie_name"))
+    return (
+        listings.groupBy("movie_id")
+        .agg(F.max(place).alias("last"), F.min(place).alias("first"))
+        .select(
+            "movie_id",
+            F.coalesce("last.movie_name", F.lit("")).alias("movie_name"),
+            F.coalesce("first.movie_name", F.lit("")).alias("first_name"),
+        )
+    )
+
+
 def catalogue_duplicate_ids(movies: DataFrame) -> DataFrame:
     """Ids listed more than once, with the competing name count and the kept name."""
     return (

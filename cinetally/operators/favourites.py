@@ -91,7 +91,9 @@ def users_without_favourite(
     )
 
 
-def _top_items(ratings: DataFrame, user: str, item: str, score: str) -> DataFrame:
+def top_items(
+    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", score: str = "rating"
+) -> DataFrame:
     """Distinct items per user that reach that user's top eligible score.
 
     Items are first collapsed per (user, item) and each user's top score comes from a
@@ -113,7 +115,7 @@ def favourite_with_rating(
 ) -> DataFrame:
     """Favourite per user with ``top_rating`` and ``tied_movies``, the items sharing it."""
     return (
-        _top_items(ratings, user, item, score)
+        top_items(ratings, user, item, score)
         .groupBy(user)
         .agg(
             F.min(item).alias(item),
@@ -129,7 +131,7 @@ def tied_top_movies(
 ) -> DataFrame:
     """Users whose top score is shared by two or more items, listing them in order."""
     return (
-        _top_items(ratings, user, item, score)
+        top_items(ratings, user, item, score)
         .groupBy(user)
         .agg(
             F.max("top_score").alias("top_rating"),

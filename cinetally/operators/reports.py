@@ -1,8 +1,8 @@
-"""Reports on movies and genres over the typed rating log and the catalogue."""
+"""Reports on movies, titles and genres over ratings, favourites and the catalogue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOWEST, HIGHEST = 0.5, 5.0
@@ -70,3 +70,55 @@ def favourite_genres(named_favourites: DataFrame) -> DataFrame:
             F.col("top.movie_name").alias("top_movie_name"),
         )
     )
+
+
+def utc_month(time: Column) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone is."""
+    day = F.floor(F.unix_seconds(time) / 86400).cast("int")
+    return F.trunc(F.date_from_unix_date(day), "month")
+
+
+def monthly_chart(likes: DataFrame, k: int) -> DataFrame:
+    """The ``k`` titles with the most likes of each month, with their rank the month before.
+
+    ``likes`` has one row per ``month, title`` with its ``like_count``, and is read more than once.
+    Earlier ranks come from counting the titles that were ahead, so no month is ranked as a whole.
+    """
+    by_likes = Window.partitionBy("month").orderBy(F.desc("like_count"), "title")
+    chart = likes.withColumn("rank", F.row_number().over(by_likes)).where(F.col("rank") <= k)
+    earlier = likes.select(
+        F.add_months("month", 1).alias("month"), F.col("title").alias("other"), F.col("like_count").alias("n")
+    )
+    own = earlier.select("month", F.col("other").alias("title"), F.col("n").alias("own"))
+    charted = chart.select("month", "title").join(own, ["month", "title"])
+    not_behind = (F.col("n") > F.col("own")) | (F.col("n") == F.col("own")) & (F.col("other") <= F.col("title"))
+    previous = (
+        earlier.join(F.broadcast(charted), "month")  # at most k rows a month
+        .where(not_behind)
+        .groupBy("month", "title")
+        .agg(F.count("*").cast("int").alias("previous_rank"))
+    )
+    return chart.join(previous, ["month", "title"], "left").select(
+        "month", "rank", "title", "like_count", "previous_rank"
+    )
+
+
+def stale_favourites(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Users whose stored favourite lines (``user_id, movie_id``) disagree with a fresh run.
+
+    ``status`` is ``missing`` if nothing is stored, ``orphaned`` if only stored lines exist, and
+    ``changed`` if what is stored isn't exactly the fresh favourite.
+    """
+    kept = stored.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("stored_movie_ids"))
+    both = fresh.select("user_id", F.col("movie_id").alias("fresh_movie_id")).join(kept, "user_id", "full")
+    status = (
+        F.when(F.col("stored_movie_ids").isNull(), "missing")
+        .when(F.col("fresh_movie_id").isNull(), "orphaned")
+        .when(F.col("stored_movie_ids") != F.array("fresh_movie_id"), "changed")
+    )
+    return (
+        both.withColumn("status", status)
+        .where("status is not null")
+        .withColumn("stored_movie_ids", F.coalesce("stored_movie_ids", F.array().cast("array<string>")))
+        .select("user_id", "fresh_movie_id", "stored_movie_ids", "status")
+    )

@@ -475,6 +475,50 @@ SELECT genre, sum(n)::BIGINT AS users, first(movie_id ORDER BY n DESC, movie_id)
   first(movie_name ORDER BY n DESC, movie_id) AS top_movie_name
 FROM counted GROUP BY genre
 """
+MERGE_CATALOGUE_UPDATES_SQL = _with(
+    _MOVIES,
+    """SELECT movie_id,
+      coalesce(last(movie_name ORDER BY file_name, line_no) FILTER (movie_name <> ''), '') AS movie_name,
+      coalesce(first(movie_name ORDER BY file_name, line_no) FILTER (movie_name <> ''), '') AS first_name
+    FROM movies_ingested WHERE status = 'ok' GROUP BY movie_id""",
+)
+STALE_FAVOURITES_SQL = f"""
+WITH fresh AS (SELECT * FROM ({HIGHEST_RATED_LENIENT_SQL}) WHERE movie_id <> ''),
+stored AS (SELECT user_id, list_sort(list(DISTINCT movie_id)) AS ids FROM ({INGEST_FAVOURITES_SQL})
+           WHERE status = 'ok' GROUP BY user_id)
+SELECT user_id, movie_id AS fresh_movie_id, coalesce(ids, []) AS stored_movie_ids,
+  CASE WHEN ids IS NULL THEN 'missing' WHEN movie_id IS NULL THEN 'orphaned' ELSE 'changed' END AS status
+FROM fresh FULL JOIN stored USING (user_id) WHERE ids IS DISTINCT FROM [movie_id]
+"""
+RECOMMEND_MOVIES_SQL = f"""
+WITH eligible AS (SELECT DISTINCT user_id, movie_id, rating FROM rating_log WHERE {_ELIGIBLE}),
+liked AS (SELECT user_id, movie_id FROM eligible e
+          WHERE rating = (SELECT max(rating) FROM eligible m WHERE m.user_id = e.user_id)),
+scores AS (
+  SELECT mine.user_id, theirs.movie_id, count(*) AS score
+  FROM liked mine JOIN liked same ON same.movie_id = mine.movie_id
+  JOIN liked theirs ON theirs.user_id = same.user_id
+  GROUP BY ALL),
+ranked AS (
+  SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank,
+         movie_id, movie_name, score
+  FROM scores JOIN ({DEDUPE_MOVIES_SQL}) USING (movie_id)
+  WHERE (user_id, movie_id) NOT IN (
+    SELECT (user_id, movie_id) FROM rating_log WHERE user_id IS NOT NULL AND movie_id IS NOT NULL))
+SELECT * FROM ranked WHERE rank <= 10
+"""
+MONTHLY_TITLE_CHART_SQL = f"""
+WITH names AS (SELECT movie_id, title FROM ({CATALOGUE_TITLES_SQL}) WHERE title IS NOT NULL),
+monthly AS (SELECT *, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month
+            FROM rating_log WHERE rated_at IS NOT NULL AND {_ELIGIBLE}),
+favourite AS (SELECT month, user_id, first(movie_id ORDER BY rating DESC, movie_id) AS movie_id
+              FROM monthly GROUP BY month, user_id),
+likes AS (SELECT month, title, count(*) AS like_count FROM favourite JOIN names USING (movie_id) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY like_count DESC, title) AS rank FROM likes)
+SELECT r.month, r.rank, r.title, r.like_count, p.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked p ON p.title = r.title AND p.month + INTERVAL 1 MONTH = r.month
+WHERE r.rank <= 10
+"""
 
 
 def all_expected_sql() -> dict[str, str]:

@@ -10,11 +10,13 @@ they wrote or computed.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import title_of
-from cinetally.operators import catalogue, favourites, popularity, quality, reports, sketches
+from cinetally.operators import catalogue, favourites, popularity, quality, recommend, reports, sketches
 from cinetally.plans import jobs, quarantine
 from cinetally.session import materialize, scratch_path
 from cinetally.sources import ingest
@@ -24,10 +26,13 @@ from cinetally.sources.lines import (
     scan_lines,
     under_folder,
 )
+from cinetally.sources.sinks import write_catalogue
 
 LEGACY_EXPORTS = "exports/legacy"
 TOP_K = 10
 HEAVY_SHARE = 0.001
+#: Newer ratings test the predictions.
+HELD_OUT_SINCE = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 # ---------------------------------------------------------------------------------------
@@ -247,6 +252,38 @@ def favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.favourite_genres(favourite_names_from_log(spark, data_dir))
 
 
+def stale_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose stored favourite lines no longer match the rating exports."""
+    ok = ingest.accepted(ingest.ingest_ratings_lenient(_lines(spark, data_dir, "rating_lines")))
+    fresh = favourites.favourite_per_user(ok).where("movie_id != ''")  # no hand-off line holds an empty id
+    return reports.stale_favourites(fresh, _ok_favourite_lines(spark, data_dir))
+
+
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for each user, liked by users with the same top-rated movies."""
+    return recommend.recommend_movies(rating_log(spark, data_dir), dedupe_movies(spark, data_dir), TOP_K)
+
+
+def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings given since 2026, with predictions learned from those before."""
+    return recommend.predict_ratings(latest_ratings(spark, data_dir), HELD_OUT_SINCE)
+
+
+def monthly_title_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten titles of each month that most users had as that month's favourite."""
+    dated = rating_log(spark, data_dir).where("rated_at is not null")
+    # A user counts anew in every month.
+    monthly = dated.withColumn("user_id", F.struct(reports.utc_month(F.col("rated_at")).alias("month"), "user_id"))
+    named = catalogue.join_movie_names(favourites.favourite_per_user(monthly), catalogue_rows(spark, data_dir))
+    likes = (
+        named.select("user_id.month", title_of("movie_name").alias("title"))
+        .where("title is not null")
+        .groupBy("month", "title")
+        .agg(F.count("*").alias("like_count"))
+    )
+    return reports.monthly_chart(materialize(likes), TOP_K)
+
+
 def _titled_log_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     named = favourite_names_from_log(spark, data_dir)
     return named.withColumn("title", title_of("movie_name")).where(F.col("title").isNotNull())
@@ -316,6 +353,14 @@ def dedupe_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.dedupe_movies(catalogue_rows(spark, data_dir))
 
 
+def merge_catalogue_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie's newest and first name, after writing the merged catalogue as text files."""
+    listings = ingest.accepted(ingest.ingest_movies(_lines(spark, data_dir, "movie_lines")))
+    merged = materialize(catalogue.merge_listings(listings))
+    write_catalogue(merged, scratch_path(spark, "merged-catalogue"))
+    return merged
+
+
 def catalogue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows with the title cut from each name."""
     return catalogue.catalogue_titles(catalogue_rows(spark, data_dir))

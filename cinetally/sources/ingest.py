@@ -18,7 +18,7 @@ Statuses:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import (
@@ -28,6 +28,7 @@ from cinetally.functions.text import (
     java_trim,
     parse_int32,
 )
+from cinetally.sources.lines import scan_lines
 
 OK = "ok"
 HEADER = "header"
@@ -274,3 +275,13 @@ def accepted(ingested: DataFrame) -> DataFrame:
 def rejected(ingested: DataFrame, *statuses: str) -> DataFrame:
     """Rows of an ingest job with one of the given statuses."""
     return ingested.where(F.col("status").isin(*statuses))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The movies in the catalogue files under ``folder``: ``file_name, movie_id, movie_name, damaged``.
+
+    Files are read as UTF-8. Old exports in another encoding load all the same: each invalid byte
+    sequence becomes U+FFFD and its line is marked as damaged, never dropped.
+    """
+    movies = ingest_movies(scan_lines(spark, folder, damaged="damaged"))
+    return accepted(movies).select("file_name", "movie_id", "movie_name", "damaged")

@@ -43,13 +43,15 @@ def _decoded_path(uri: F.Column) -> F.Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def tag_files(scanned: DataFrame) -> DataFrame:
+def tag_files(scanned: DataFrame, damaged: str | None = None) -> DataFrame:
     """Tag the rows of a text scan with their file and the split offset they were read at.
 
     Bytes that are not valid UTF-8 become U+FFFD, so whatever is written from the lines is text.
+    The column ``damaged``, if named, tells for which lines that was needed.
     """
     return scanned.select(
         F.make_valid_utf8("value").alias("line"),
+        *([(~F.is_valid_utf8("value")).alias(damaged)] if damaged else []),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
@@ -63,13 +65,14 @@ def tag_order(tagged_files: DataFrame) -> DataFrame:
     return tagged_files.withColumn("_row", F.monotonically_increasing_id())
 
 
-def tag_scan(scanned: DataFrame) -> DataFrame:
+def tag_scan(scanned: DataFrame, damaged: str | None = None) -> DataFrame:
     """File, split offset and scan order of every row of a text scan."""
-    return tag_order(tag_files(scanned))
+    return tag_order(tag_files(scanned, damaged))
 
 
 def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
     """Turn a tagged scan into ``file_name, line_no, line, is_first_line``."""
+    content = [c for c in tagged.columns if not c.startswith("_")]
     tagged = tagged.withColumn("_file", F.xxhash64("_path"))
     chunks = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")
@@ -87,27 +90,32 @@ def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
         .select(
             relative.alias("file_name"),
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
-            "line",
+            *content,
         )
         .withColumn("is_first_line", F.col("line_no") == 0)
     )
 
 
 def scan_lines(
-    spark: SparkSession, folder: str, recursive: bool = True, line_end: str | None = None
+    spark: SparkSession,
+    folder: str,
+    recursive: bool = True,
+    line_end: str | None = None,
+    damaged: str | None = None,
 ) -> DataFrame:
     """Read every text file under ``folder`` as numbered lines.
 
     Returns ``file_name, line_no, line, is_first_line``. Lines end at LF, CRLF or a lone
-    CR, or only at ``line_end`` if it is given, and the terminator is not part of the line. Files and folders whose names start
-    with ``_`` or ``.`` are skipped, as Spark's file listing does for all sources.
+    CR, or only at ``line_end`` if it is given, and the terminator is not part of the line. Files and
+    folders whose names start with ``_`` or ``.`` are skipped, as Spark's file listing does for all
+    sources. The column ``damaged``, if named, marks lines that held invalid UTF-8.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if line_end:
         reader = reader.option("lineSep", line_end)
-    return number_lines(tag_scan(reader.text(folder)), folder)
+    return number_lines(tag_scan(reader.text(folder), damaged), folder)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 CREATE = "errorifexists"
 REPLACE = "overwrite"
+CATALOGUE_HEADER = "movieId,title,genres"
 
 
 def tsv_line(*values: Column | str) -> Column:
@@ -67,3 +68,19 @@ def write_tsv(
         .write.mode(mode)
         .text(path)
     )
+
+
+def write_catalogue(movies: DataFrame, path: str) -> None:
+    """Write ``movie_id,movie_name`` lines under a header line, as the catalogue readers expect.
+
+    Lines are in movie id order and every file starts with the header: it is put before the first
+    row of each task, and a task writes a single file. A catalogue without movies has no lines.
+    """
+    first_of_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    line = F.concat("movie_id", F.lit(","), "movie_name")
+    (
+        movies.orderBy("movie_id")
+        .select(F.when(first_of_task, F.concat(F.lit(f"{CATALOGUE_HEADER}\n"), line)).otherwise(line))
+        .write.option("maxRecordsPerFile", 0)
+        .text(path, lineSep="\n")
+    )
