@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from cinetally.functions.text import title_of
 from cinetally.operators import favourites, popularity
 from cinetally.session import materialize
-from cinetally.streaming.changelog import ChangeLog, ensure_folder
+from cinetally.streaming.changelog import ChangeLog, TotalsLog, ensure_folder
 
 FAVOURITES_SCHEMA = StructType(
     [StructField("user_id", StringType()), StructField("movie_id", StringType())]
@@ -114,16 +114,11 @@ class LikeGroupTables:
 
     def __init__(self, root: str):
         self.favourites = ChangeLog(f"{root}/favourites", ["user_id"], TITLED_SCHEMA)
-        self.deltas = ChangeLog(f"{root}/deltas", ["title"], DELTA_SCHEMA)
+        self.deltas = TotalsLog(f"{root}/deltas", ["title"], DELTA_SCHEMA)
 
     def like_counts(self, spark: SparkSession) -> DataFrame:
         """Current likes per title: the sum of all stored deltas, titles with none left out."""
-        deltas = self.deltas.history(spark)
-        return (
-            deltas.groupBy("title")
-            .agg(F.sum("delta").alias("like_count"))
-            .where(F.col("like_count") > 0)
-        )
+        return self.deltas.current(spark).withColumnRenamed("delta", "like_count")
 
     def like_groups(self, spark: SparkSession) -> DataFrame:
         return popularity.titles_by_like_count(self.like_counts(spark), with_size=True)
