@@ -10,7 +10,8 @@ The model is learned from a bounded sample: about ``per_language`` distinct text
 language, chosen by a hash of the text. Prediction reads whole texts.
 
 Defined results for odd rows: a null text or one without a letter is ``und``, with score 0, and
-rejected; so is every text if nothing was labelled. Equal texts get equal results.
+rejected; so is every text if nothing was labelled. Equal texts get equal results. An input column
+named like the added one is replaced.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -106,9 +107,13 @@ def _cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` distinct texts of each language; all if there are fewer."""
+    """About ``per_language`` distinct texts of each language; all if there are fewer.
+
+    The rate follows the number of distinct texts, so copies don't crowd out the others.
+    """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    rates = rows.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("rate"))
+    texts = F.approx_count_distinct(F.xxhash64("text"))
+    rates = rows.groupBy("lang").agg(F.least(F.lit(1.0), per_language / texts).alias("rate"))
     place = (F.xxhash64("text").cast("double") / float(1 << 63) + 1) / 2
     return rows.join(F.broadcast(rates), "lang").where(place <= F.col("rate")).select("lang", "text").distinct()
 
@@ -153,9 +158,9 @@ def learn_languages(
     )
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
-    """Add ``into``, a struct of ``lang``, ``score`` (0 to 1) and ``rejected``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
+    """The language of a text as a struct of ``lang``, ``score`` (0 to 1) and ``rejected``."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
     def classify(texts: pa.Array) -> pa.Array:
@@ -166,7 +171,17 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into
             ["lang", "score", "rejected"],
         )
 
-    return docs.withColumn(into, classify(F.col(text_col)))
+    return classify(text)
+
+
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "language") -> DataFrame:
+    """Add ``into``, the struct of :func:`language_of`."""
+    return docs.withColumn(into, language_of(docs.sparkSession, F.col(text_col), model))
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that the model rejects."""
+    return docs.where(~language_of(docs.sparkSession, F.col(text_col), model)["rejected"])
 
 
 def held_out(id_col: Column) -> Column:

@@ -19,8 +19,7 @@ from cinetally.session import scratch_path
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that their labels teach; the rest go."""
-    model = language.learn_languages(docs)
-    return language.identify(docs, model, into="_language").where("not _language.rejected").select(*docs.columns)
+    return language.in_known_language(docs, language.learn_languages(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

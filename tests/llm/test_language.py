@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cinetally.llm.language import identify, learn_languages
+from cinetally.llm.language import _sample, identify, learn_languages
 
 #: Made-up languages: each builds words from its own syllables.
 SYLLABLES = {"xa": ["ka", "tor", "mi", "sel"], "xb": ["ün", "schra", "gel", "wo"], "xc": ["ción", "lla", "que", "ro"]}
@@ -43,3 +43,11 @@ def test_nothing_labelled(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     assert identify(docs, learn_languages(docs)).first().language.lang == "und"
     assert identify(docs.limit(0), learn_languages(docs.limit(0))).count() == 0
+
+
+def test_copies_dont_crowd_out_other_texts(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, "xa", 12) for _ in range(50)]
+    rows = [(t, "xa") for t in texts] + [("ka tor mi", "xa")] * 5000
+    taken = _sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect()
+    assert {r.text for r in taken} == {*texts, "ka tor mi"}
