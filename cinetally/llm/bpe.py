@@ -14,7 +14,8 @@ document doesn't hold up a task:
 Chunks overlap until a word has ended, however long it is, so the boundaries always meet.
 
 Defined results for odd rows: a null text counts as empty and gives an empty list of ids; rows
-that repeat each give a row; columns beside the text pass through, whatever their names are.
+that repeat each give a row; columns beside the text pass through, but for one named like the added
+one, which is replaced.
 """
 
 from __future__ import annotations
@@ -127,6 +128,7 @@ class Tokenizer:
         chunk_chars: int = CHUNK_CHARS,
     ) -> DataFrame:
         """Add ``ids_col``, the token ids of the whole text, as ``array<int>``."""
+        docs = docs.drop(ids_col)
         text = F.coalesce(F.col(text_col), F.lit(""))
         is_long = F.char_length(text) > chunk_chars
         short = docs.where(~is_long).withColumn(ids_col, self._encode_short(text))

@@ -10,7 +10,7 @@ takes away more than ``max_lost`` of its characters. The rules for a line:
 
 Everything is built from Spark's own functions. Defined results for odd rows: a null text counts
 as empty; a text without words keeps nothing and is rejected; lines without words are neither
-judged nor counted; equal texts get equal results.
+judged nor counted; equal texts get equal results; input columns named like added ones are replaced.
 """
 
 from __future__ import annotations
@@ -42,6 +42,14 @@ def _without(text: Column, pattern: str) -> Column:
     return F.char_length(F.regexp_replace(text, pattern, ""))
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, after as many underscores as set it apart from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
@@ -102,17 +110,18 @@ def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_L
     """Add ``cleaned``, the text without failing lines, ``lost``, the share of characters that
     went with them, and ``accepted``."""
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    judged = docs.withColumn("_lines", lines).withColumn("_kept", F.filter("_lines", line_passes))
+    whole, kept = _unused(docs, "_lines"), _unused(docs, "_kept")
+    judged = docs.withColumn(whole, lines).withColumn(kept, F.filter(whole, line_passes))
 
     def size(column: str) -> Column:
         return F.char_length(F.array_join(column, ""))
 
-    lost = F.when(F.size("_lines") == 0, 1.0).otherwise(1 - size("_kept") / F.greatest(size("_lines"), F.lit(1)))
+    lost = F.when(F.size(whole) == 0, 1.0).otherwise(1 - size(kept) / F.greatest(size(whole), F.lit(1)))
     return (
-        judged.withColumn("cleaned", F.array_join("_kept", "\n"))
+        judged.withColumn("cleaned", F.array_join(kept, "\n"))
         .withColumn("lost", lost)
         .withColumn("accepted", F.col("lost") <= max_lost)
-        .drop("_lines", "_kept")
+        .drop(whole, kept)
     )
 
 
@@ -120,13 +129,14 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``n_words, word_chars, n_symbols, n_dup_lines`` and ``n_repeat_words``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    listed, lines = _unused(docs, "_words"), _unused(docs, "_worded")
     return (
-        docs.withColumn("_words", words(text))
-        .withColumn("_worded", worded)
-        .withColumn("n_words", F.size("_words").cast("long"))
+        docs.withColumn(listed, words(text))
+        .withColumn(lines, worded)
+        .withColumn("n_words", F.size(listed).cast("long"))
         .withColumn("word_chars", _without(text, WORD_BREAK).cast("long"))
         .withColumn("n_symbols", (F.char_length(text) - _without(text, SYMBOLS)).cast("long"))
-        .withColumn("n_dup_lines", (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"))
-        .withColumn("n_repeat_words", repeated_window_words("_words").cast("long"))
-        .drop("_words", "_worded")
+        .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
+        .withColumn("n_repeat_words", repeated_window_words(listed).cast("long"))
+        .drop(listed, lines)
     )

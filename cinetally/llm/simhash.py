@@ -159,5 +159,5 @@ def without_near_duplicates(
     be told apart by it and stay.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy"))
+    return docs.join(copies, docs[id_col] == copies["copy"], "left_anti")

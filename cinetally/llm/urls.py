@@ -6,7 +6,7 @@ is at hand, :func:`labels_from_rules` makes one from urls that the rules decide.
 
 Defined results for odd rows: a null url, or one without ``://``, has an empty host and path,
 fits no rule and is judged by the model's base rate; without labelled urls everything is allowed;
-repeated urls are judged alike.
+repeated urls are judged alike; input columns named like added ones are replaced.
 """
 
 from __future__ import annotations
@@ -96,7 +96,9 @@ def judge(
     pages: DataFrame, rules: Mapping[str, str], labelled: DataFrame | None = None, url_col: str = "url"
 ) -> DataFrame:
     """Add ``host, path, rule`` and ``verdict`` to pages."""
-    parsed = pages.withColumn("host", host_of(F.col(url_col))).withColumn("path", path_of(F.col(url_col)))
+    page = F.struct("*").alias("page")
+    parsed = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
+    parsed = parsed.drop("rule", "verdict").select(page, "host", "path")
     model = train(labels_from_rules(parsed, rules) if labelled is None else labelled)
     ruled = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     if model is None:
@@ -106,4 +108,4 @@ def judge(
         scored = model.transform(_features(ruled))
         learned = F.when(F.col("_blocked") == 1, BLOCK).otherwise(ALLOW)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, verdict) for r, verdict in rules.items()], F.lit(None).cast("string"))
-    return scored.withColumn("verdict", F.coalesce(by_rule, learned)).drop("_features", "_blocked")
+    return scored.select("page.*", "rule", F.coalesce(by_rule, learned).alias("verdict"))
