@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm import decontaminate, language, licenses, pii, quality, sharding, simhash, urls
 from cinetally.llm.bpe import Tokenizer
+from cinetally.llm.labelled_urls import labelled_urls
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
@@ -94,7 +95,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, by a site rule or the learned model."""
-    judged = urls.judge(_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES)
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    judged = urls.judge(pages, SITE_RULES, labelled_urls(spark))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

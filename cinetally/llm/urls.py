@@ -1,8 +1,9 @@
 """URL filtering by a linear model over the characters of host and path.
 
 Editors' rules decide the urls they fit. For all others, a logistic regression on hashed
-character n-grams decides. It is trained on a small table of labelled urls; where no such table
-is at hand, :func:`labels_from_rules` makes one from urls that the rules decide.
+character n-grams decides. It is trained on a small table of labelled urls, such as that of
+:mod:`cinetally.llm.labelled_urls`. Where none is given, :func:`labels_from_rules` makes one from urls
+that the rules decide; such a model knows only what tells the rules' sites apart.
 
 Defined results for odd rows: a null url, or one without ``://``, has an empty host and path,
 fits no rule and is judged by the model's base rate; without labelled urls everything is allowed;

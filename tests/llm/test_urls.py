@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from cinetally.llm.queries import page_verdicts
 from cinetally.llm.urls import judge
 
 RULES = {"net/": "block", "site.net/en/": "allow", "org/fr/": "allow"}
@@ -36,3 +37,17 @@ def test_the_model_learns_from_a_small_table(spark):
 def test_without_labels_everything_is_allowed(spark):
     assert judged(spark, ["http://a.com/", None]) == [("a.com", "/", None, "allow"), ("", "", None, "allow")]
     assert judged(spark, []) == []
+
+
+def test_names_decide_where_no_site_rule_does(spark, workdir):
+    # Made-up sites; none of their names is in the table of labelled urls.
+    ordinary, spam = ["riverside-garden", "thornton", "mothers-kitchen"], ["casino-lounge", "pills-outlet", "bets-arena"]
+    places = ["http://{}.example.com/en/1", "https://www.{}.example.org/de/22.html", "http://m.{}.com/es/333/"]
+    rows = [(place.format(name), name in spam) for name in ordinary + spam for place in places]
+    # Urls that a site rule decides must not sway the others.
+    rows += [(f"http://site{i}.example.com/de/{i}", None) for i in range(50)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(rows)], "page_id long, url string")
+    pages.write.parquet(f"{workdir}/pages.parquet")
+    found = {r.page_id: r.verdict for r in page_verdicts(spark, workdir).collect()}
+    wrong = [url for i, (url, bad) in enumerate(rows) if bad is not None and (found[i] == "block") != bad]
+    assert not wrong
