@@ -4,7 +4,9 @@ A text is a bag of character pairs and triples over its letters, hashed into a f
 buckets, damped, weighted by inverse document frequency and scaled to length one. Each language
 is described by a few centroids, found by clustering the vectors of labelled texts. A text gets
 the language of the centroid with the greatest cosine. It is rejected if it lies much farther
-from that language than any text the language was learned from.
+from that language than nearly all labelled texts of its length. As short texts lie farther from
+their language than long ones, the limit is learned for each length, from whole texts and from
+their beginnings.
 
 The model is learned from a bounded sample: about ``per_language`` distinct texts of each
 language, chosen by a hash of the text. Prediction reads whole texts.
@@ -29,8 +31,12 @@ BUCKET_BITS = 15
 PER_LANGUAGE = 400
 CLUSTERS = 4
 ROUNDS = 8
-#: A text is rejected below this share of the lowest similarity among its language's examples.
+#: A text is rejected below this share of the similarity that all but ``OUTLIERS`` of its language's
+#: examples of like length reach.
 REJECT_SHARE = 0.5
+OUTLIERS = 0.05
+#: Characters in the beginnings of labelled texts that serve as examples of short texts.
+BEGINNINGS = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 256, 512, 1024)
 #: Characters that are hashed at once, to bound memory for very long texts.
 BLOCK = 1 << 20
 
@@ -66,13 +72,16 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids as rows, each with its language's place in ``languages``."""
+    """Centroids as columns, each with its language's place in ``languages``.
+
+    ``usual`` has a row for each language, with the similarity that its examples reach by length.
+    """
 
     languages: list[str]
     idf: np.ndarray
     centroids: np.ndarray
     owners: np.ndarray
-    least: np.ndarray
+    usual: np.ndarray
 
     def weigh(self, buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = np.log1p(counts) * self.idf[buckets]
@@ -87,11 +96,26 @@ class LanguageModel:
         best = int(near.argmax())
         owner = int(self.owners[best])
         score = min(1.0, max(0.0, float(near[best])))
-        return self.languages[owner], score, score < REJECT_SHARE * float(self.least[owner])
+        return self.languages[owner], score, score < REJECT_SHARE * float(self.usual[owner, _band(buckets)])
+
+
+def _band(buckets: np.ndarray) -> int:
+    """The length of a text, as the power of two in its number of distinct n-grams."""
+    return len(buckets).bit_length() - 1
+
+
+def _usual_similarity(bands: list[int], similarities: list[float]) -> np.ndarray:
+    """For each band, what all but ``OUTLIERS`` of its similarities reach; where it has none, as in the band below."""
+    bands_of, values = np.array(bands), np.array(similarities)
+    usual = np.zeros(BUCKET_BITS + 1)
+    for band in range(len(usual)):
+        own = values[bands_of == band]
+        usual[band] = np.quantile(own, OUTLIERS) if len(own) else usual[max(band - 1, 0)]
+    return usual
 
 
-def _cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
-    """Unit centroids of unit vectors, and the lowest cosine of a vector with its nearest."""
+def _cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
+    """Unit centroids of unit vectors."""
 
     def unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
@@ -103,7 +127,7 @@ def _cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
         nearest = (vectors @ centroids.T).argmax(axis=1)
         used = [g for g in range(len(centroids)) if (nearest == g).any()]
         centroids = unit(np.stack([vectors[nearest == g].mean(axis=0) for g in used]))
-    return centroids, float((vectors @ centroids.T).max(axis=1).min())
+    return centroids
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -134,27 +158,33 @@ def learn_languages(
             [pa.array([r[i].astype(np.int32) for r in rows], kind) for i in (0, 1)], ["buckets", "counts"]
         )
 
-    found = _sample(labelled, per_language).select("lang", F.xxhash64("text").alias("place"), count("text").alias("n"))
-    rows = sorted((r.lang, r.place, np.array(r.n.buckets, np.int64), np.array(r.n.counts)) for r in found.collect() if r.n.buckets)
+    lengths = F.filter(F.array(*map(F.lit, BEGINNINGS)), lambda n: n < F.char_length("text"))
+    pieces = F.concat(F.array("text"), F.transform(lengths, lambda n: F.substring("text", F.lit(1), n)))
+    sample = _sample(labelled, per_language).select("lang", F.xxhash64("text").alias("place"), F.posexplode(pieces))
+    found = sample.select("lang", "place", "pos", count("col").alias("n")).collect()
+    rows = sorted((r.lang, r.pos, r.place, np.array(r.n.buckets, np.int64), np.array(r.n.counts)) for r in found if r.n.buckets)
+    whole = [r for r in rows if r[1] == 0]
     size = 1 << BUCKET_BITS
     seen = np.zeros(size)
-    for _, _, buckets, _ in rows:
+    for *_, buckets, _ in whole:
         seen[buckets] += 1
-    idf = np.log((1 + len(rows)) / (1 + seen)) + 1
-    languages = sorted({r[0] for r in rows})
-    model = LanguageModel(languages, idf, np.zeros((size, 0), np.float32), np.zeros(0, int), np.zeros(0))
-    centroids, owners, least = [np.zeros((0, size), np.float32)], [], []
+    idf = np.log((1 + len(whole)) / (1 + seen)) + 1
+    languages = sorted({r[0] for r in whole})
+    model = LanguageModel(languages, idf, np.zeros((size, 0), np.float32), np.zeros(0, int), np.zeros((0, 0)))
+    centroids, owners, usual = [np.zeros((0, size), np.float32)], [], []
     for k, language in enumerate(languages):
-        own = [r for r in rows if r[0] == language]
+        own = [r for r in whole if r[0] == language]
         vectors = np.zeros((len(own), size), np.float32)
-        for i, (_, _, buckets, counts) in enumerate(own):
+        for i, (*_, buckets, counts) in enumerate(own):
             vectors[i, buckets] = model.weigh(buckets, counts)
-        found_centroids, lowest = _cluster(vectors, clusters)
+        found_centroids = _cluster(vectors, clusters)
         centroids.append(found_centroids)
         owners += [k] * len(found_centroids)
-        least.append(lowest)
+        examples = [r[3:] for r in rows if r[0] == language]
+        near = [float((found_centroids[:, b] @ model.weigh(b, c)).max()) for b, c in examples]
+        usual.append(_usual_similarity([_band(b) for b, _ in examples], near))
     return LanguageModel(
-        languages, idf, np.ascontiguousarray(np.concatenate(centroids).T, np.float32), np.array(owners), np.array(least)
+        languages, idf, np.ascontiguousarray(np.concatenate(centroids).T, np.float32), np.array(owners), np.array(usual)
     )
 
 

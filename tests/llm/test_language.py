@@ -51,3 +51,16 @@ def test_copies_dont_crowd_out_other_texts(spark):
     rows = [(t, "xa") for t in texts] + [("ka tor mi", "xa")] * 5000
     taken = _sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect()
     assert {r.text for r in taken} == {*texts, "ka tor mi"}
+
+
+def test_one_short_text_doesnt_let_long_foreign_ones_pass(spark):
+    rng = random.Random(4)
+    rows = [(sentence(rng, lang, rng.randint(20, 60)), lang) for lang in SYLLABLES for _ in range(80)]
+    rows += [("Brö.", "xb"), ("Vy.", "xa"), ("Wu.", "xc")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    # A made-up language that shares one syllable with each of the others.
+    foreign = ["ka", "gel", "que", "pim", "dof", "hux", "zeb", "nij", "vap"]
+    long = [" ".join("".join(rng.choices(foreign, k=2)) for _ in range(40)) for _ in range(20)]
+    short = [sentence(rng, lang, words) for lang in SYLLABLES for words in (1, 2, 3, 5) for _ in range(5)]
+    assert all(model.classify(text)[2] for text in long)
+    assert not any(model.classify(text)[2] for text in short)
