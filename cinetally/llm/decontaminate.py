@@ -7,7 +7,9 @@ after a number become typed placeholders, and a run of one type becomes a single
 Matches of a document and an item that lie on one diagonal (equal distance between both
 positions) belong to one passage. Its slots must be consistent: the same value in the item always
 stands for the same value in the document. Diagonals a few words apart are one passage with words
-added or dropped. An item counts as leaked if ``min_share`` of its template is covered.
+added or dropped. An item counts as leaked if ``min_share`` of its template is covered. Windows that
+hold the item's own values are copied word for word; if they cover that much by themselves, the
+item is leaked whatever the other slots hold.
 
 Before the join, the documents' windows go through a bitmap of the benchmark's hashes. Its size is
 fixed, so it can be sent to all tasks however large the benchmark is; it lets false matches pass,
@@ -25,7 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -165,6 +167,17 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _covered(places: str) -> Column:
+    """How many words the windows at these sorted places cover."""
+    return F.aggregate(
+        places,
+        F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("words")),
+        lambda seen, at: F.struct(
+            at.alias("last"), (seen["words"] + F.least(F.lit(WINDOW), at - seen["last"])).alias("words")
+        ),
+    )["words"]
+
+
 def leaked_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -175,8 +188,8 @@ def leaked_items(
 ) -> DataFrame:
     """``<id_col>, text_hash, <item_col>, share, verbatim`` for each document and item leaked into it.
 
-    ``share`` is the part of the item's template that the passage covers; ``verbatim`` tells
-    whether its numbers, names and units are the item's own. ``text_hash`` is the ``xxhash64`` of
+    ``share`` is the part of the item's template that the passage covers, without slots that are
+    inconsistent; ``verbatim`` tells whether its numbers, names and units are the item's own. ``text_hash`` is the ``xxhash64`` of
     the document's text.
     """
     items = (
@@ -199,30 +212,28 @@ def leaked_items(
         .groupBy(*pair, "diagonal")
         .agg(
             F.collect_set("item_at").alias("places"),
+            F.collect_set(F.when(F.col("item_slots") == F.col("doc_slots"), F.col("item_at"))).alias("copied"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "doc_slots")))).alias("values"),
         )
-        .where(F.size("values") == F.size(F.array_distinct("values.item_slots")))
+        .withColumn("consistent", F.size("values") == F.size(F.array_distinct("values.item_slots")))
+        .where(F.col("consistent") | (F.size("copied") > 0))
     )
     along = Window.partitionBy(*pair).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT, F.lit(True))
+    merged = lambda places: F.sort_array(F.array_distinct(F.flatten(F.collect_list(places))))
     passages = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("passage", F.sum("apart").over(along))
         .groupBy(*pair, "passage")
         .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
-            F.every(F.forall("values", lambda v: v["item_slots"] == v["doc_slots"])).alias("verbatim"),
+            merged("places").alias("places"),
+            merged(F.when(F.col("consistent"), F.col("places"))).alias("consistent"),
+            merged("copied").alias("copied"),
         )
+        .withColumn("verbatim", _covered("copied") == _covered("places"))
     )
-    covered = F.aggregate(
-        "places",
-        F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("words")),
-        lambda seen, at: F.struct(
-            at.alias("last"), (seen["words"] + F.least(F.lit(WINDOW), at - seen["last"])).alias("words")
-        ),
-    )["words"]
     return (
-        passages.withColumn("share", covered / F.col("length"))
+        passages.withColumn("share", F.greatest(_covered("consistent"), _covered("copied")) / F.col("length"))
         .where(F.col("share") >= min_share)
         .groupBy("doc", "text_hash", "item")
         .agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))

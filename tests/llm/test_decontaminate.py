@@ -49,6 +49,13 @@ def test_one_value_for_two_slots_must_stay_one(spark):
     assert leaked_items(docs, items).count() == 0
 
 
+def test_a_copy_with_one_of_two_equal_values_edited(spark):
+    edited = [QUESTION.replace("120 minutes", "80 minutes"), QUESTION.replace("120 people", "75 people").replace("meets", "slowly meets")]
+    docs = spark.createDataFrame([(i, filler(i) + text + " " + filler(9)) for i, text in enumerate(edited)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    assert sorted((r.doc_id, r.verbatim) for r in leaked_items(docs, items).collect()) == [(0, False), (1, False)]
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark)
     assert leaked_items(docs.limit(0), items).count() == 0
