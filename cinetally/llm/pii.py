@@ -1,7 +1,7 @@
 """Personal data in texts, found by expanding anchors.
 
 One Aho-Corasick pass finds anchors: at-signs, plus signs, digits, ``://`` and words that
-announce an account or a secret. A small parser for each kind reads outwards from its anchor to
+announce an account or a secret, in upper or lower case. A small parser for each kind reads outwards from its anchor to
 where the value begins and ends, and validates it:
 
 * ``email``: the local part before the at-sign and the domain after it;
@@ -38,8 +38,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}$")
 WEB_ADDRESS = re.compile(r"://[^\s<>\"']+")
 ACCOUNT_CUES = ("account", "acct", "api key", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token")
-ACCOUNT = re.compile(r"(?: (?:no|nr|number|id)\b\.?)?\s{0,3}[:=#]?\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,127})(?![A-Za-z0-9_])")
+ACCOUNT = re.compile(r"(?: (?i:no|nr|number|id)\b\.?)?\s{0,3}[:=#]?\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
 IBAN = re.compile(r"\s{0,3}[:=#]?\s{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+DIGIT = re.compile("[0-9]")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 Span = tuple[str, int, int]
 
@@ -50,12 +51,16 @@ def _anchors() -> ahocorasick.Automaton:
     for anchor in ("@", "+", "://", *"0123456789"):
         found.add_word(anchor, ("digit" if anchor.isdigit() else anchor, len(anchor)))
     for cue in ACCOUNT_CUES:
-        for spelling in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(spelling, (cue, len(cue)))
+        found.add_word(cue, (cue, len(cue)))
     found.make_automaton()
     return found
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case, with every character in its place."""
+    return text.replace("İ", "i").lower()  # the only character whose lower case is longer
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = (int(d) * 2 for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
@@ -70,13 +75,14 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
-def _account(text: str, cue: str, at: int, end: int) -> tuple[int, int] | None:
+def _account(text: str, cue: str, at: int, end: int) -> tuple[int, int, bool] | None:
+    """Where the value after a cue begins and ends, and whether it is valid."""
     if at and (text[at - 1].isalnum() or text[at - 1] == "_"):
         return None
     if cue == "iban" and (m := IBAN.match(text, end)) and _passes_iban(m[1]):
-        return m.span(1)
+        return *m.span(1), True
     m = ACCOUNT.match(text, end)
-    return m.span(1) if m and _digits(m[1]) else None
+    return (*m.span(1), DIGIT.search(m[1]) is not None) if m else None
 
 
 def find_spans(text: str) -> list[Span]:
@@ -91,7 +97,8 @@ def find_spans(text: str) -> list[Span]:
             spans.append((kind, start, end))
 
     last_at_sign = 0
-    for last, (anchor, length) in _anchors().iter(text):
+    no_digit_before = 0  # the end of the last account value without a digit; cues inside it have none either
+    for last, (anchor, length) in _anchors().iter(_lower(text)):
         at = last + 1 - length
         if anchor == "digit":
             in_run, run_end = at == run_end and at > 0, at + 1
@@ -115,8 +122,11 @@ def find_spans(text: str) -> list[Span]:
             scheme = SCHEME.search(text, max(free["address"], at - 16), at)
             if scheme and (m := WEB_ADDRESS.match(text, at)):
                 take("address", scheme.start(), m.end(), "@" in m[0])
-        elif at >= free["account"] and (found := _account(text, anchor, at, last + 1)):
-            take("account", *found, True)
+        elif at >= free["account"] and last + 1 >= no_digit_before and (found := _account(text, anchor, at, last + 1)):
+            if found[2]:
+                take("account", *found)
+            else:
+                no_digit_before = found[1]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

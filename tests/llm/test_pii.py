@@ -58,6 +58,16 @@ def test_further_kinds_and_redaction(spark):
     assert find_personal_data(docs.limit(0)).count() == redact(docs.limit(0)).count() == 0
 
 
+def test_account_values_of_any_length_after_cues_in_any_case():
+    # All values are made up for the test.
+    for cue in ("API key: ", "API Key=", "apiKey = ", "İİ Token ", "Account No. ", "toKEN: "):
+        for value in ("ab12cd34", "0f" * 100, "k9_-" * 5000 + "z"):
+            text = f"{cue}{value}."
+            found = [(text[start:end]) for kind, start, end in find_spans(text) if kind == "account"]
+            assert found == [value], cue
+    assert find_spans("API keys and account numbers are fine") == []
+
+
 def test_long_runs_take_time_in_proportion():
-    for text in ("1" * 300_000, "a" * 300_000 + "@" * 1000, "1.1." * 50_000, "+1 " * 50_000, "@a" * 100_000):
+    for text in ("1" * 300_000, "a" * 300_000 + "@" * 1000, "1.1." * 50_000, "+1 " * 50_000, "@a" * 100_000, "token=" + "x-token-" * 50_000):
         find_spans(text)
