@@ -2,7 +2,8 @@
 
 Texts are brought to a template: numbers, names (capitalised words inside a sentence) and units
 after a number become typed placeholders, and a run of one type becomes a single one. Windows of
-``WINDOW`` template words are then joined with those of the benchmark by their hash.
+``WINDOW`` template words are then joined with those of the benchmark by their hash. In scripts
+without spaces between words, such as Chinese, Japanese and Thai, each letter counts as a word.
 
 Matches of a document and an item that lie on one diagonal (equal distance between both
 positions) belong to one passage. Its slots must be consistent: the same value in the item always
@@ -22,6 +23,7 @@ one result; results for documents without an id have a null id.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -59,6 +61,14 @@ def _spacing() -> bytes:
 
 
 SPACING = _spacing()
+#: In UTF-8, the letters of Thai and Lao, Burmese, Khmer, and Chinese and Japanese with their marks.
+UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1(?:[\x80-\x81]|\x82(?=[\x80-\x9f])|[\x9e-\x9f])[\x80-\xbf]"
+    rb"|\xe3[\x80-\x83\x90-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab][\x80-\xbf]"
+    rb"|\xef\xbc[\x81-\x8f\x9a-\xa0]|\xef\xbd[\xa1-\xbf]|\xef\xbe[\x80-\x9f]|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+)
+#: Bytes that begin none of these letters.
+NEVER_UNSPACED = bytes({*range(256)} - {0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0})
 
 
 class _Words(dict):
@@ -91,6 +101,8 @@ def _words() -> _Words:
 
 def template_windows(text: bytes, bitmap: np.ndarray | None = None) -> tuple[int, list[tuple[int, int, list[str]]]]:
     """Template length, and ``hash, position, slot values`` of the windows that the bitmap knows."""
+    if text.translate(None, NEVER_UNSPACED):  # much faster than a search
+        text = UNSPACED.sub(rb" \g<0> ", text)
     words = (text.translate(SPACING) + b" ").replace(b". ", b" . ").split()
     codes = np.fromiter(map(_words().__getitem__, words), np.int64, len(words))
     kinds = codes & KIND_MASK

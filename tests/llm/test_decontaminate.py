@@ -56,6 +56,19 @@ def test_a_copy_with_one_of_two_equal_values_edited(spark):
     assert sorted((r.doc_id, r.verbatim) for r in leaked_items(docs, items).collect()) == [(0, False), (1, False)]
 
 
+def test_scripts_without_spaces(spark):
+    questions = [
+        "一列火车载着120名乘客离开巴黎，每小时行驶80公里。它什么时候到达里昂？",
+        "りんごが12個あります。三人で同じ数ずつ分けると、一人は何個もらえますか。",
+        "แม่ซื้อส้มมา 12 ผลแล้วแบ่งให้ลูกสามคนเท่ากันลูกจะได้คนละกี่ผล",
+    ]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = [(i, f"今天天气很好{q}我们去公园วันนี้") for i, q in enumerate(questions)]
+    docs += [(3, docs[0][1].replace("120", "75")), (4, "今天天气很好，我们坐火车去公园，每小时都有一班。")]
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(0, 0, True), (1, 1, True), (2, 2, True), (3, 0, False)]
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark)
     assert leaked_items(docs.limit(0), items).count() == 0
