@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm import decontaminate, language, licenses, pii, quality, sharding, simhash, urls
+from cinetally.llm import decontaminate, language, licenses, pii, quality, resampling, sharding, simhash, superminhash, urls
 from cinetally.llm.bpe import Tokenizer
 from cinetally.llm.labelled_urls import labelled_urls
 
@@ -138,3 +138,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(_listing(common), 256).alias("base_sha256"), _listing(F.col("spans")).alias("spans")
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the tenth that is drawn by it."""
+    ranked = resampling.rank_by_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents that share most of their word pairs, and whether a document stands for its group."""
+    groups = superminhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
