@@ -12,12 +12,14 @@ The model is learned from a bounded sample: about ``per_language`` distinct text
 language, chosen by a hash of the text. Prediction reads whole texts.
 
 Defined results for odd rows: a null text or one without a letter is ``und``, with score 0, and
-rejected; so is every text if nothing was labelled. Equal texts get equal results. An input column
-named like the added one is replaced.
+rejected; so is every text if nothing was labelled. A single letter is enough for a language. Of equally
+near languages the first by name wins. Equal texts get equal results. An input column named like the
+added one is replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.session import materialize
+
 UNKNOWN = "und"
 BUCKET_BITS = 15
 PER_LANGUAGE = 400
@@ -47,24 +51,33 @@ def _letters() -> np.ndarray:
 
 
 def _codes(text: str) -> np.ndarray:
-    """Code points of the letters, each run of other characters as one zero."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = _letters()[codes]
-    codes = np.where(letters, codes, np.uint32(0))
-    kept = letters.copy()
-    kept[1:] |= letters[:-1]
-    return codes[kept]
+    """Code points of the letters, with one zero at the start and after each run of letters."""
+    parts, last = [np.zeros(1, np.uint32)], False
+    for at in range(0, len(text) + 1, BLOCK):
+        block = text[at : at + BLOCK].lower() + ("" if at + BLOCK <= len(text) else " ")
+        codes = np.frombuffer(block.encode("utf-32-le", "surrogatepass"), np.uint32)
+        letters = _letters()[codes]
+        kept = letters.copy()
+        kept[1:] |= letters[:-1]
+        kept[0] |= last
+        last = letters[-1]
+        parts.append(np.where(letters, codes, np.uint32(0))[kept])
+    return np.concatenate(parts)
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that a text's letter pairs and triples fall into, and how often."""
+    """The buckets that a text's letter pairs and triples fall into, and how often.
+
+    The start and the end of a text bound its words as white space does, so one letter is enough.
+    """
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     shift = np.uint32(32 - BUCKET_BITS)
-    for at in range(0, len(text), BLOCK):
-        c = _codes(" " + text[at : at + BLOCK])
+    codes = _codes(text)
+    for at in range(0, len(codes) - 1, BLOCK):
+        c = codes[at : at + BLOCK + 2]  # the next block's first pair and triple begin where it does
         pairs = c[:-1] * np.uint32(2654435761) + c[1:] * np.uint32(2246822519)
         triples = pairs[:-1] * np.uint32(3266489917) + c[2:] * np.uint32(668265263)
-        for hashes in (pairs, triples):
+        for hashes in (pairs[:BLOCK], triples[:BLOCK]):
             counts += np.bincount(hashes >> shift, minlength=len(counts))
     buckets = np.flatnonzero(counts)
     return buckets, counts[buckets]
@@ -142,49 +155,76 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return rows.join(F.broadcast(rates), "lang").where(place <= F.col("rate")).select("lang", "text").distinct()
 
 
+def _document_frequency(sample: DataFrame) -> tuple[int, np.ndarray]:
+    """How many texts have an n-gram, and how many of them each bucket."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((1 << BUCKET_BITS) + 1, np.int64)  # the last one counts the texts
+        for batch in batches:
+            for text in batch["text"]:
+                buckets, _ = ngram_counts(text.as_py())
+                if len(buckets):
+                    seen[buckets] += 1
+                    seen[-1] += 1
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["bucket", "n"])
+
+    counted = sample.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
+    seen[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    return int(seen[-1]), seen[:-1]
+
+
+def _describe(texts: list[str], idf: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The centroids of one language's texts, one in each row, and the similarity that its texts reach by length."""
+    size = len(idf)
+    model = LanguageModel([], idf, np.zeros((size, 0), np.float32), np.zeros(0, int), np.zeros((0, 0)))
+    whole = [c for c in map(ngram_counts, texts) if len(c[0])]
+    if not whole:
+        return None
+    used = np.unique(np.concatenate([b for b, _ in whole]))
+    vectors = np.zeros((len(whole), len(used)), np.float32)
+    for i, (buckets, counts) in enumerate(whole):
+        vectors[i, np.searchsorted(used, buckets)] = model.weigh(buckets, counts)
+    found = _cluster(vectors, clusters)
+    centroids = np.zeros((len(found), size), np.float32)
+    centroids[:, used] = found
+    bands, near = [], []
+    for text in texts:
+        for piece in (text, *(text[:n] for n in BEGINNINGS if n < len(text))):
+            buckets, counts = ngram_counts(piece)
+            if len(buckets):
+                bands.append(_band(buckets))
+                near.append(float((centroids[:, buckets] @ model.weigh(buckets, counts)).max()))
+    return centroids, _usual_similarity(bands, near)
+
+
 def learn_languages(
     labelled: DataFrame, per_language: int = PER_LANGUAGE, clusters: int = CLUSTERS
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled rows.
 
-    The texts are turned into counts on the executors; the driver gets only those of the sample.
+    Each language is learned in a task of its own, from its part of the sample. The driver gets only
+    the centroids: ``clusters`` vectors for each language.
     """
-
-    @F.arrow_udf("struct<buckets:array<int>,counts:array<int>>")
-    def count(texts: pa.Array) -> pa.Array:
-        rows = [ngram_counts(t.as_py()) for t in texts]
-        kind = pa.list_(pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.array([r[i].astype(np.int32) for r in rows], kind) for i in (0, 1)], ["buckets", "counts"]
-        )
-
-    lengths = F.filter(F.array(*map(F.lit, BEGINNINGS)), lambda n: n < F.char_length("text"))
-    pieces = F.concat(F.array("text"), F.transform(lengths, lambda n: F.substring("text", F.lit(1), n)))
-    sample = _sample(labelled, per_language).select("lang", F.xxhash64("text").alias("place"), F.posexplode(pieces))
-    found = sample.select("lang", "place", "pos", count("col").alias("n")).collect()
-    rows = sorted((r.lang, r.pos, r.place, np.array(r.n.buckets, np.int64), np.array(r.n.counts)) for r in found if r.n.buckets)
-    whole = [r for r in rows if r[1] == 0]
-    size = 1 << BUCKET_BITS
-    seen = np.zeros(size)
-    for *_, buckets, _ in whole:
-        seen[buckets] += 1
-    idf = np.log((1 + len(whole)) / (1 + seen)) + 1
-    languages = sorted({r[0] for r in whole})
-    model = LanguageModel(languages, idf, np.zeros((size, 0), np.float32), np.zeros(0, int), np.zeros((0, 0)))
-    centroids, owners, usual = [np.zeros((0, size), np.float32)], [], []
-    for k, language in enumerate(languages):
-        own = [r for r in whole if r[0] == language]
-        vectors = np.zeros((len(own), size), np.float32)
-        for i, (*_, buckets, counts) in enumerate(own):
-            vectors[i, buckets] = model.weigh(buckets, counts)
-        found_centroids = _cluster(vectors, clusters)
-        centroids.append(found_centroids)
-        owners += [k] * len(found_centroids)
-        examples = [r[3:] for r in rows if r[0] == language]
-        near = [float((found_centroids[:, b] @ model.weigh(b, c)).max()) for b, c in examples]
-        usual.append(_usual_similarity([_band(b) for b, _ in examples], near))
+    sample = materialize(_sample(labelled, per_language))
+    texts, seen = _document_frequency(sample)
+    idf = np.log((1 + texts) / (1 + seen)) + 1
+
+    def learn(rows: pa.Table) -> pa.Table:
+        found = _describe(sorted(rows["text"].to_pylist()), idf, clusters)
+        parts = [[rows["lang"][0].as_py()], *([x.tobytes()] for x in found)] if found else [[], [], []]
+        return pa.table(dict(zip(("lang", "centroids", "usual"), map(pa.array, parts, (pa.string(), pa.binary(), pa.binary())))))
+
+    learned = sample.groupBy("lang").applyInArrow(learn, "lang string, centroids binary, usual binary").toArrow()
+    rows = sorted(learned.to_pylist(), key=lambda r: r["lang"])
+    centroids = [np.frombuffer(r["centroids"], np.float32).reshape(-1, len(idf)) for r in rows]
     return LanguageModel(
-        languages, idf, np.ascontiguousarray(np.concatenate(centroids).T, np.float32), np.array(owners), np.array(usual)
+        [r["lang"] for r in rows],
+        idf,
+        np.ascontiguousarray(np.concatenate([*centroids, np.zeros((0, len(idf)), np.float32)]).T),
+        np.repeat(np.arange(len(rows)), [len(c) for c in centroids]),
+        np.array([np.frombuffer(r["usual"]) for r in rows]),
     )
 
 

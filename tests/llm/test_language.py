@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import pytest
 
+from cinetally.llm import language
 from cinetally.llm.language import _sample, identify, learn_languages
 
 #: Made-up languages: each builds words from its own syllables.
@@ -39,6 +42,33 @@ def test_odd_texts(spark, model):
     assert found[4].lang == "xa" and not found[4].rejected
 
 
+def test_one_letter_is_enough(spark, model):
+    rows = [(t,) for t in ("a", "5a", "é", "中", " x ", "ß.", "5", "", "-", None)]
+    found = [r.language.lang for r in identify(spark.createDataFrame(rows, "text string"), model).collect()]
+    assert [lang != "und" for lang in found] == [True] * 6 + [False] * 4
+
+
+def test_counts_dont_depend_on_blocks(monkeypatch):
+    text = "Ab, c1de  fg!é " * 5
+    whole = [x.tolist() for x in language.ngram_counts(text)]
+    letters = " " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+    assert sum(whole[1]) == 2 * len(letters) - 3  # every pair and triple once
+    for block in (1, 2, 3, 7):
+        monkeypatch.setattr(language, "BLOCK", block)
+        assert [x.tolist() for x in language.ngram_counts(text)] == whole
+
+
+def test_nearest_centroid_by_a_plain_loop(model):
+    rng = random.Random(6)
+    for text in [sentence(rng, lang, n) for lang in SYLLABLES for n in (1, 4, 30)]:
+        weights = {b: math.log1p(n) * model.idf[b] for b, n in zip(*map(list, language.ngram_counts(text)), strict=True)}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        near = [sum(w * float(model.centroids[b, k]) for b, w in weights.items()) / norm for k in range(len(model.owners))]
+        best = max(range(len(near)), key=near.__getitem__)
+        lang, score, _ = model.classify(text)
+        assert lang == model.languages[model.owners[best]] and score == pytest.approx(near[best], abs=1e-5)
+
+
 def test_nothing_labelled(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     assert identify(docs, learn_languages(docs)).first().language.lang == "und"
