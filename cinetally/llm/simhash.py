@@ -121,6 +121,29 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``id, text_hash, fingerprint, component_id, keeper`` for every row.
+
+    ``keeper`` is the least ``id, text_hash`` of the row's group. It tells groups apart even if ids repeat.
+    """
+    prints = materialize(
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.xxhash64(text_col).alias("text_hash"),
+            fingerprint(F.col(text_col), shingle_words).alias("fingerprint"),
+        )
+    )
+    document = F.when(F.col("id").isNotNull(), F.struct("id", "text_hash"))
+    distinct = prints.groupBy("fingerprint").agg(F.min(document).alias("least"))
+    components = connected_components(linked_fingerprints(distinct, max_bits))
+    placed = distinct.join(
+        components.select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left"
+    ).withColumn("component", F.coalesce("component", "fingerprint"))
+    named = placed.groupBy("component").agg(F.min("least").alias("keeper"))
+    by_print = placed.join(named, "component").select("fingerprint", "keeper", F.col("keeper.id").alias("component_id"))
+    return prints.join(by_print, "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -133,17 +156,8 @@ def near_duplicate_groups(
     ``component_id`` is the least id among the documents that can be reached over links between
     fingerprints that differ in at most ``max_bits`` bits.
     """
-    prints = materialize(
-        docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
-    )
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
-    components = connected_components(linked_fingerprints(distinct, max_bits))
-    placed = distinct.join(
-        components.select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left"
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    named = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_print = placed.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    return groups.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def without_near_duplicates(
@@ -155,9 +169,12 @@ def without_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group, the one with the least id.
 
-    Rows that repeat an id are one document and stay or go together; rows without an id can't
-    be told apart by it and stay.
+    A document is an id with its text: rows that repeat both stay or go together, and rows that
+    share an id but not their text are judged each by its own group. Rows without an id can't be
+    told apart by it and stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy"))
-    return docs.join(copies, docs[id_col] == copies["copy"], "left_anti")
+    groups = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    goes = (F.col("id") != F.col("keeper.id")) | (F.col("text_hash") != F.col("keeper.text_hash"))
+    copies = groups.where(goes).select(F.col("id").alias("copy"), F.col("text_hash").alias("copied_text"))
+    same = (docs[id_col] == copies["copy"]) & (F.xxhash64(docs[text_col]) == copies["copied_text"])
+    return docs.join(copies, same, "left_anti")

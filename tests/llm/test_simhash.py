@@ -83,3 +83,22 @@ def test_groups_with_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 1, 1, 2, 3, 8]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_no_text_is_lost_where_ids_repeat(spark):
+    one, other = "the quick brown fox jumps over it", "entirely different words stand here instead"
+    rows = [(5, one), (7, one), (3, other), (5, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in without_near_duplicates(docs).collect()) == [(3, other), (5, one)]
+    # Two spellings of one text under one id: the group still keeps a single document.
+    spellings = spark.createDataFrame([(1, one), (1, one.upper()), (2, one + " ")], "doc_id long, text string")
+    assert without_near_duplicates(spellings).count() == 1
+
+
+def test_one_row_of_every_group_stays(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randint(0, 999)}" for _ in range(12)) for _ in range(20)]
+    rows = list({(rng.randint(0, 15), rng.choice(texts)) for _ in range(150)})
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
+    assert all(r.doc_id == min(i for i, t in rows if t == r.text) for r in kept)
