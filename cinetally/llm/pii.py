@@ -9,8 +9,10 @@ where the value begins and ends, and validates it:
 * ``card``: 14 to 19 digits, in groups or not, with a right Luhn check digit;
 * ``phone``: a plus sign and 10 to 15 digits;
 * ``address``: a web address that carries a user's name or handle;
-* ``account``: the value after a word such as ``account``, ``iban`` or ``token``; it must hold a
-  digit, and an IBAN its check digits.
+* ``account``: the value after a word such as ``account``, ``iban`` or ``token``. An account number
+  must hold a digit and not be a date, and an IBAN must have its check digits. A secret that follows a
+  colon or an equals sign goes on to the next white space or closing quote, whatever it is made of;
+  without such a sign it is judged like an account number.
 
 Values of one kind never overlap; a value that fails validation is passed over as a whole.
 Positions count code points. Each text is read once, so time grows with its length.
@@ -37,8 +39,12 @@ DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}$")
 WEB_ADDRESS = re.compile(r"://[^\s<>\"']+")
-ACCOUNT_CUES = ("account", "acct", "api key", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token")
+ACCOUNT_CUES = ("account", "acct", "iban", "passport", "ssn")
+SECRET_CUES = ("api key", "api_key", "apikey", "passwd", "password", "secret", "token")
 ACCOUNT = re.compile(r"(?: (?i:no|nr|number|id)\b\.?)?\s{0,3}[:=#]?\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
+SET_SECRET = re.compile(r"(?i:[ _-]?(?:key|id|value))?[\"']?[ \t]{0,3}[:=][ \t]{0,3}(?:\"([^\"\r\n]+)|'([^'\r\n]+)|([^\s\"']+))")
+SAID_SECRET = re.compile(r"\s{1,3}(?:is\s{1,3})?[\"']?([^\s\"']{6,})")
+DATE = re.compile(r"(?:\d{4}[-/.]\d\d?[-/.]\d\d?(?:T.*)?|\d\d?[-/.]\d\d?[-/.]\d{2,4})\W*")
 IBAN = re.compile(r"\s{0,3}[:=#]?\s{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 DIGIT = re.compile("[0-9]")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -50,7 +56,7 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for anchor in ("@", "+", "://", *"0123456789"):
         found.add_word(anchor, ("digit" if anchor.isdigit() else anchor, len(anchor)))
-    for cue in ACCOUNT_CUES:
+    for cue in ACCOUNT_CUES + SECRET_CUES:
         found.add_word(cue, (cue, len(cue)))
     found.make_automaton()
     return found
@@ -75,14 +81,32 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _secret(text: str, end: int) -> tuple[int, int, bool] | None:
+    """Where the secret after a cue begins and ends, and whether it is valid."""
+    if m := SET_SECRET.match(text, end):
+        start, stop = m.span(m.lastindex)
+        if m.lastindex == 3:  # no quote tells where it ends
+            stop = start + len(m[3].rstrip(".,;"))
+        return start, stop, stop - start >= (8 if text[start:stop].isalpha() else 4)
+    if m := SAID_SECRET.match(text, end):
+        value = m[1].rstrip(".,;:!?)")
+        return m.start(1), m.start(1) + len(value), len(value) >= 6 and bool(DIGIT.search(value)) and not DATE.fullmatch(value)
+    return None
+
+
 def _account(text: str, cue: str, at: int, end: int) -> tuple[int, int, bool] | None:
     """Where the value after a cue begins and ends, and whether it is valid."""
-    if at and (text[at - 1].isalnum() or text[at - 1] == "_"):
+    before, after = text[at - 1 : at], text[end : end + 1]
+    if before.isalnum() or after.isalpha():
+        return None  # the cue is part of a longer word
+    if cue in SECRET_CUES:
+        return _secret(text, end)
+    if before == "_" or after == "_":
         return None
     if cue == "iban" and (m := IBAN.match(text, end)) and _passes_iban(m[1]):
         return *m.span(1), True
     m = ACCOUNT.match(text, end)
-    return (*m.span(1), DIGIT.search(m[1]) is not None) if m else None
+    return (*m.span(1), DIGIT.search(m[1]) is not None and not DATE.fullmatch(m[1])) if m else None
 
 
 def find_spans(text: str) -> list[Span]:
@@ -97,7 +121,7 @@ def find_spans(text: str) -> list[Span]:
             spans.append((kind, start, end))
 
     last_at_sign = 0
-    no_digit_before = 0  # the end of the last account value without a digit; cues inside it have none either
+    passed = 0  # the end of the last value that was no account number; cues inside it have none either
     for last, (anchor, length) in _anchors().iter(_lower(text)):
         at = last + 1 - length
         if anchor == "digit":
@@ -122,11 +146,11 @@ def find_spans(text: str) -> list[Span]:
             scheme = SCHEME.search(text, max(free["address"], at - 16), at)
             if scheme and (m := WEB_ADDRESS.match(text, at)):
                 take("address", scheme.start(), m.end(), "@" in m[0])
-        elif at >= free["account"] and last + 1 >= no_digit_before and (found := _account(text, anchor, at, last + 1)):
+        elif at >= free["account"] and last + 1 >= passed and (found := _account(text, anchor, at, last + 1)):
             if found[2]:
                 take("account", *found)
-            else:
-                no_digit_before = found[1]
+            elif anchor in ACCOUNT_CUES:
+                passed = found[1]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

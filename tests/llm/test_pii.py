@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from cinetally.llm.pii import KINDS, find_personal_data, find_spans, passes_luhn, redact
+from cinetally.llm.pii import KINDS, find_personal_data, find_spans, passes_luhn, redact, redact_text
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,3 +71,26 @@ def test_account_values_of_any_length_after_cues_in_any_case():
 def test_long_runs_take_time_in_proportion():
     for text in ("1" * 300_000, "a" * 300_000 + "@" * 1000, "1.1." * 50_000, "+1 " * 50_000, "@a" * 100_000, "token=" + "x-token-" * 50_000):
         find_spans(text)
+
+
+def test_whole_secrets_and_no_ordinary_words():
+    # All values are made up for the test.
+    jwt, encoded = "eyJhbGciOi.eyJzdWIiOi.abcd3", "aGVsbG8gd29+bGQgd29ybGQ/d29=="
+    secrets = {
+        "password: P@ssw0rd!": "P@ssw0rd!",
+        "password=hunterhunter": "hunterhunter",
+        f"token: {jwt}": jwt,
+        f"secret = {encoded} and more": encoded,
+        '{"client_secret": "two words", "id": 7}': "two words",
+        "the password is hunter22, he said": "hunter22",
+        "DB_PASSWORD='x y;z.'": "x y;z.",
+        "api_key=9f8e7d.": "9f8e7d",
+        "secret key: k#4%": "k#4%",
+        "my password is secret=hunterhunter": "hunterhunter",
+    }
+    for text, value in secrets.items():
+        assert [text[a:b] for kind, a, b in find_spans(text) if kind == "account"] == [value], text
+        assert redact_text(text, find_spans(text)).count("[ACCOUNT]") == 1
+    ordinary = ["tokenizer-2024", "token 2024-01-02 released", "a token of 123 words", "accountant2024xy", "account 2024-01-02", "secret: no",
+                "the secret garden", "password", "token:", "tokens: 123456", "account 03-04-2021 was closed"]
+    assert [find_spans(text) for text in ordinary] == [[]] * len(ordinary)
