@@ -4,7 +4,9 @@ One Aho-Corasick pass over a text's words finds every notice phrase and every
 ``SPDX-License-Identifier`` tag. The expression after a tag is put in order by a shunting-yard
 parser and evaluated: which licences it names, and whether a user who accepts ``permitted``
 licences may use the text. ``A or B`` needs one side, ``A and B`` both; ``A with exception`` is as
-free as ``A``. Notices without a tag count as joined by *and*.
+free as ``A``. Notices without a tag count as joined by *and*. A licence is labelled by its family, but
+permitted by its full name: who accepts ``cc-by`` doesn't accept ``cc-by-nc``, and a notice that goes on
+with "NC" or "NonCommercial" means the latter.
 
 Defined results for odd rows: a null text counts as empty and has no words, places or labels, a
 null ``permitted`` and the score 0; an expression that can't be parsed names nothing; equal texts
@@ -44,6 +46,11 @@ TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 PERMITTED = frozenset({"apache", "bsd", "cc-by", "mit"})
 #: Identifiers of one family share its label.
 FAMILIES = re.compile(r"(agpl|lgpl|gpl|apache|mit|cc-by|bsd|mpl)(?![a-z])")
+#: What a Creative Commons notice may add, as it stands in texts and in identifiers.
+CC_TERMS = {"nc": "non ?commercial|nc", "nd": "no ?derivatives|no ?derivs|nd", "sa": "share ?alike|sa"}
+CC_TERM = re.compile("|".join(f"(?P<{term}>{words})" for term, words in CC_TERMS.items()))
+CC_ADDED = re.compile(rf"(?: (?:{'|'.join(CC_TERMS.values())})(?= ))+")
+VERSION = re.compile(r"-[0-9].*")
 BINDING = {"or": 1, "and": 2, "with": 3}
 #: ASCII characters that part words.
 NOT_WORDS = {*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)}
@@ -79,6 +86,19 @@ def label_of(identifier: str) -> str:
     return family[1] if family else identifier.lower()
 
 
+def full_name(identifier: str) -> str:
+    """What must be permitted to use a licence: its label, for Creative Commons with all terms."""
+    label = label_of(identifier)
+    return VERSION.sub("", identifier.lower()) if label == "cc-by" else label
+
+
+def _notice_name(label: str, following: re.Match | None) -> str:
+    """The full name of a notice's licence, given the terms that follow it."""
+    if label != "cc-by" or not following:
+        return label
+    return "-".join([label, *(m.lastgroup for m in CC_TERM.finditer(following[0]))])
+
+
 def _postfix(expression: str) -> Iterator[str]:
     """A licence expression with each operator after its operands (shunting yard)."""
     waiting: list[str] = []
@@ -113,7 +133,7 @@ def evaluate(expression: str, permitted: Collection[str] = PERMITTED) -> tuple[s
     for token in _postfix(expression):
         if token not in BINDING:
             label = label_of(token)
-            values.append(({label}, label in permitted))
+            values.append(({label}, full_name(token) in permitted))
         elif len(values) < 2:
             return set(), None
         else:
@@ -129,14 +149,16 @@ def scan_text(text: bytes, permitted: Collection[str]) -> tuple:
     """The fields of ``SCHEMA`` for one UTF-8 text."""
     words = text.lower().translate(SPACED).split()
     spaced = b" ".join([b"", *words, b""]).decode("latin-1")
-    places, tagged, word, seen = [], False, 0, 0
+    places, names, tagged, word, seen = [], set(), False, 0, 0
     for at, phrase in sorted((last - len(p) - 1, p) for last, p in _phrases().iter(spaced)):
         word += spaced.count(" ", seen, at)
         seen = at
         if phrase == TAG:
             tagged = True
         else:
-            places.append((phrase, NAMES.get(phrase) or NOTICES[phrase], word))
+            label = NAMES.get(phrase) or NOTICES[phrase]
+            places.append((phrase, label, word))
+            names.add(_notice_name(label, CC_ADDED.match(spaced, at + 1 + len(phrase))))
     labels, allowed = {label for _, label, _ in places}, []
     expressions = TAG_LINE.findall(text.decode()) if tagged else []
     for expression in expressions:
@@ -144,7 +166,7 @@ def scan_text(text: bytes, permitted: Collection[str]) -> tuple:
         labels |= named
         allowed += [] if ok is None else [ok]
     if not allowed:
-        allowed = [label in permitted for label in labels]
+        allowed = [name in permitted for name in names]
         score = 1 - 0.5 ** len(places)
     else:
         score = 1.0
