@@ -42,13 +42,14 @@ HEADERS = "array<struct<name:string,value:string>>"
 
 def canonical_url(url: Column) -> Column:
     """An address without scheme, ``www.``, default port and fragment, its host in lower case, its
-    query parameters in order, and no slash at the end."""
-    parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[Ww]{3}\.)?([^/?#]*?)(?::(?:80|443))?([/?][^#]*)?(?:#.*)?$"
+    query parameters in order, and no slash at the end. Null if it doesn't read as an address."""
+    parts = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[Ww]{3}\.)?([^/?#]*?)(?::(?:80|443))?([/?][^#]*)?(?:#.*)?$"
     host, rest = F.lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
     path = F.regexp_replace(F.substring_index(rest, "?", 1), "/+$", "")
     query = F.regexp_extract(rest, r"\?(.*)$", 1)
     ordered = F.array_join(F.sort_array(F.split(query, "&")), "&")
-    return F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), ordered)).otherwise(""))
+    canonical = F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), ordered)).otherwise(""))
+    return F.when(canonical != "", canonical)
 
 
 def _header(headers: str, name: str) -> Column:

@@ -59,10 +59,22 @@ def test_matches_a_row_by_row_search_with_a_hot_address(spark):
 
 
 def test_canonical_urls(spark):
-    urls = ["HTTP://WWW.Ab.org:80/P/?b=2&a=1#x", "https://ab.org/P?a=1&b=2", "http://ab.org", "http://ab.org/", "", None]
+    urls = ["HTTP://WWW.Ab.org:80/P/?b=2&a=1#x", "https://ab.org/P?a=1&b=2", "http://ab.org", "http://ab.org/", "", None, "http://ab.org/p#a\nb", "http://ab.org/p\nq", "#x"]
     found = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()
-    assert [r[0] for r in found] == ["ab.org/P?a=1&b=2"] * 2 + ["ab.org"] * 2 + ["", None]
+    assert [r[0] for r in found] == ["ab.org/P?a=1&b=2"] * 2 + ["ab.org"] * 2 + [None, None, "ab.org/p", "ab.org/p\nq", None]
 
 
 def test_no_records(spark):
     assert resolve(spark, [])[0] == {}
+
+
+def test_addresses_that_dont_parse_are_not_one_page(spark):
+    rows = [
+        record(1, "http://a.org/x#1\n2", 0, "response", ETag='"1"'),
+        record(2, "http://b.org/y#1\n2", 1, "revisit", 304, ETag='"1"'),
+        record(3, "", 0, "response", ETag='"1"'),
+        record(4, "#top", 1, "revisit", 304, ETag='"1"'),
+        record(5, "http://a.org/x", 2, "revisit", 304, ETag='"1"'),
+    ]
+    outcomes, _ = resolve(spark, rows)
+    assert outcomes == {2: ("no response", None), 4: ("no response", None), 5: ("resolved", 1)}
