@@ -4,7 +4,8 @@ Each line is judged on its own, and lines that fail are removed. A document is r
 takes away more than ``max_lost`` of its characters. The rules for a line:
 
 * punctuation: it holds the end of a sentence, is not littered with symbols, and doesn't shout
-  with doubled marks;
+  with doubled marks. A long line that just goes on in the next one is part of a wrapped paragraph,
+  where one end of a sentence is enough. Thai and Lao have no such mark and need none;
 * navigation: it isn't a row of short entries between bars, bullets or arrows;
 * boilerplate: it has none of the phrases that sites put on every page.
 
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*(\s|$)"
+#: Western marks count before white space only, as in "3.5"; those of other scripts always do.
+SENTENCE_END = r"[.!?…][\"'”’»)\]]*(\s|$)|[。！？।॥؟۔።։။។།]"
+UNMARKED_SCRIPTS = r"[\x{0E01}-\x{0EFF}]{3}"
+#: A line break that ends a paragraph or an entry, unlike one after 40 characters of running text that goes on.
+PARAGRAPH_BREAK = (
+    r"\n(?!(?<=[^\n|•·›»#*$%&<>]{40}\n)(?<![.!?…。！？।॥؟۔።։။។།][\"'”’»)\]]{0,2}\n)[\p{L}\p{N}\"'“‘«(])"
+)
+NOT_BLANK = r"[^\x20\x09-\x0D]"
 DOUBLED_MARKS = r"[!?]{2}"
 SEPARATORS = r"[|•·›»]"
 #: Phrases that mark a line as page furniture.
@@ -89,8 +97,8 @@ def repeated_window_words(words_col: str, window: int = 3) -> Column:
     return covered["words"]
 
 
-def line_passes(line: Column) -> Column:
-    """Whether one line of text is kept."""
+def line_passes(line: Column, sentence_ends: Column) -> Column:
+    """Whether one line of text is kept, given whether its paragraph holds the end of a sentence."""
     length = F.char_length(line)
     symbols = length - _without(line, SYMBOLS)
     entries = length - _without(line, SEPARATORS)
@@ -98,7 +106,7 @@ def line_passes(line: Column) -> Column:
     lowered = F.lower(line)
     furniture = lowered.rlike("|".join(BOILERPLATE))
     return (
-        line.rlike(SENTENCE_END)
+        (sentence_ends | line.rlike(UNMARKED_SCRIPTS))
         & (symbols * 10 <= length)
         & (doubled * 20 <= length)
         & ((entries < 2) | (entries * 40 <= length))
@@ -109,9 +117,20 @@ def line_passes(line: Column) -> Column:
 def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
     """Add ``cleaned``, the text without failing lines, ``lost``, the share of characters that
     went with them, and ``accepted``."""
-    lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    whole, kept = _unused(docs, "_lines"), _unused(docs, "_kept")
-    judged = docs.withColumn(whole, lines).withColumn(kept, F.filter(whole, line_passes))
+    def lines_of(paragraph: Column) -> Column:
+        lines = F.filter(F.split(paragraph, "\n"), lambda line: line.rlike(NOT_BLANK))
+        return F.struct(lines.alias("lines"), paragraph.rlike(SENTENCE_END).alias("ends"))
+
+    def passing(paragraph: Column) -> Column:
+        return F.filter(paragraph["lines"], lambda line: line_passes(line, paragraph["ends"]))
+
+    paragraphs = F.split(F.coalesce(F.col(text_col), F.lit("")), PARAGRAPH_BREAK)
+    parts, whole, kept = (_unused(docs, name) for name in ("_paragraphs", "_lines", "_kept"))
+    judged = (
+        docs.withColumn(parts, F.transform(paragraphs, lines_of))
+        .withColumn(whole, F.flatten(F.col(parts)["lines"]))
+        .withColumn(kept, F.flatten(F.transform(parts, passing)))
+    )
 
     def size(column: str) -> Column:
         return F.char_length(F.array_join(column, ""))
@@ -121,14 +140,14 @@ def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_L
         judged.withColumn("cleaned", F.array_join(kept, "\n"))
         .withColumn("lost", lost)
         .withColumn("accepted", F.col("lost") <= max_lost)
-        .drop(whole, kept)
+        .drop(parts, whole, kept)
     )
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``n_words, word_chars, n_symbols, n_dup_lines`` and ``n_repeat_words``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_BLANK))
     listed, lines = _unused(docs, "_words"), _unused(docs, "_worded")
     return (
         docs.withColumn(listed, words(text))

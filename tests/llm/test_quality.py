@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from cinetally.llm.quality import clean_lines, text_statistics
@@ -46,3 +47,50 @@ def test_no_python_on_the_executors_and_no_rows(spark):
     judged = text_statistics(clean_lines(docs))
     assert judged.count() == 0
     assert "EvalPython" not in judged._jdf.queryExecution().toString()
+
+
+def test_wrapped_paragraphs_and_other_scripts_stay(spark):
+    words = "The old boats left the harbour early, while the fishermen of Varna talked about the long winter that lay behind them"
+    wrapped = "\n".join(textwrap.wrap(f"{words} and about the price of nets. {words}, which nobody missed.", 60))
+    texts = {
+        wrapped: True,
+        f"{wrapped}\n\nHome | News | Sport": True,
+        "नमस्ते दुनिया। यह एक अच्छा दिन है।\nहम सब बाहर जाते हैं।": True,
+        "ہم گھر جا رہے ہیں۔": True,
+        "今天天气很好。我们去公园": True,
+        "วันนี้อากาศดีมาก เราไปสวนกัน": True,
+        "\n".join(["a short entry", "another entry", "the next entry"]): False,
+        "\n".join(["a longer entry in a list that never ends with any mark"] * 3): False,
+    }
+    rows = clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.text: r.accepted for r in rows} == texts
+    assert rows[0].cleaned == rows[1].cleaned == wrapped
+
+
+def plain_lines(text):
+    """The lines that stay, by the rules as they read."""
+    lines, paragraph, kept = text.split("\n"), [], []
+    for i, line in enumerate(lines):
+        paragraph.append(line)
+        following = lines[i + 1] if i + 1 < len(lines) else ""
+        runs_on = len(line) >= 40 and not set("|#") & set(line[-40:]) and line[-1] not in ".!?"
+        if runs_on and following[:1].isalnum():
+            continue
+        ends = re.search(r"[.!?](\s|$)", "\n".join(paragraph))
+        for part in paragraph:
+            n = len(part)
+            fine = ends and part.strip() and part.count("#") * 10 + part.count("|") * 10 <= n and part.count("!!") * 2 * 20 <= n
+            bars = part.count("|")
+            if fine and (bars < 2 or bars * 40 <= n) and "privacy policy" not in part.lower():
+                kept.append(part)
+        paragraph = []
+    return "\n".join(kept)
+
+
+def test_line_verdicts_match_a_plain_loop(spark):
+    rng = random.Random(9)
+    parts = ["word ", "a much longer stretch of running text here ", "end. ", "Stop!! ", "| ", "# ", "\n", "\n", "Privacy Policy ", "x.", "7"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)]
+    rows = clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        assert row.cleaned == plain_lines(row.text), row.text
