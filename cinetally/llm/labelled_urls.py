@@ -1,58 +1,65 @@
-"""A small table of urls labelled by what their names say.
+"""A small table of urls labelled by what their sites are about.
 
-``BLOCKED`` names are those of gambling, pill, adult, loan and link-farm sites, ``ORDINARY`` ones
-those of common sites and sections. Every name stands once in each of ``PLACES``, as a host or in a
-path. Domain suffixes, subdomains and language folders are therefore equally common under both
-labels, and a model can only learn from the names. All urls are made up.
+``BLOCKED`` lists words by which gambling, drug, adult, loan, counterfeit, get-rich and piracy sites
+name themselves, ``ORDINARY`` words of everyday sites. Every word stands in each of ``FRAMES``, so
+suffixes, subdomains and words such as "online" are equally common under both labels, and a model can
+only learn from the words. All urls are made up. Sites named in other words are allowed unless their
+letters resemble a listed word; leave words out with ``without`` to measure how many are missed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCKED = """
-adult-chat adult-video best-casino best-odds bet-now bets-online bingo-bonus buy-followers buy-pills
-cash-loans casino-bonus casino-royal cheap-meds cheap-viagra cheap-watches click-tracker crypto-doubler
-diet-pills escort-girls fake-watches fast-loans free-casino free-porn free-spins hot-singles jackpot-slots
-ad-tracker ads-network ads-popup link-farm live-bets lottery-winner lucky-win nude-cams online-casino
-online-pharmacy payday-loans pills-store poker-win popup-ads porn-tube replica-bags sex-dates sex-video
-slots-win spam-links spam-mailer sports-betting spy-track viagra-shop win-money win-prizes xxx-movies adult-photos
+baccarat bet betting bingo blackjack bookie casino gamble gambling jackpot lotto lottery poker roulette slot slots
+wager cialis diazepam meds opioid oxycodone pharmacy pill pills steroid tramadol valium viagra xanax adult anal babes
+bdsm blowjob cams camgirl erotic escort escorts fetish hentai hookup horny milf naked nude nudes porn porno sex sexy
+sluts strip swinger tits xxx cashadvance fastcash loan loans payday quickloan badcredit debtrelief counterfeit fakeid
+knockoff replica replicas rolexcopy clickbank doubler earnmoney getrich giveaway makemoney moneyfast ponzi prizes
+profits pumpsignal winner crack cracked keygen nulled pirated torrent torrents warez
 """.split()
+#: The last lines hold ordinary words that contain blocked ones, or most of their letters.
 ORDINARY = """
-academy airport animals anthology archive artists astronomy athletics author bakery baseball bicycle biology
-birds books brothers building camera castle cathedral chemistry children cinema city-council climate clothing
-college community computer concert cooking country culture dentist design education engineering english events
-family farmers fashion fathers festival films fishing flowers football forest furniture gallery garden geography
-government grammar health heritage history hospital hotels insurance island journal kitchen knitting language
-leather library literature local-news lighthouse magazine maths medicine mountain museum music nations nature
-newspaper northern nursery observer oceans opera orchestra painting parents parliament philosophy photos physics
-pictures planning poetry police pottery printing projects radio railway readers recipes research restaurant
-running sailing schools science sculpture software southern stations stories students studio swimming teachers
-television tennis theatre theory things-to-do together traditions training transport travel university vegetables
-village visitors weather weaving wedding western wildlife winter woodland workshop writers writing
+academy airport archive art astronomy athletics author bakery bank baseball bicycle biology bird book bookshop bridge
+builder camera camping car cathedral charity chemistry church cinema city climate clothes coffee college computer
+concert cook council country cricket culture cycling dance dentist design doctor education energy engineer events
+family farmer fashion festival film fishing flower food football forest furniture gallery garden geography government
+grammar guide hardware health heritage history holiday hospital hotel house insurance island journal kitchen language
+law library linux literature magazine maps market maths medicine mountain museum music nature news observatory office
+opera orchestra outdoor paint parents parish parliament pets philosophy photo physics pizza planet poetry police
+politics pottery printing project radio railway recipe research restaurant review river robot running sailing school
+science sculpture society software sport stories student studio summer swimming teacher technology television tennis
+theatre tools town toys traffic train travel university vegetable village walking water weather wedding wildlife wine
+winter wood workshop world writer yoga youth
+acorn alphabet analysis assassin basement better canal caterpillar class cornwall drugstore elizabeth essex hornet
+middlesex nudge pillar pillow popcorn scunthorpe sextant sussex therapist thorn unicorn
 """.split()
-PLACES = (
-    ("{}.com", "/en/1204"),
-    ("www.{}.org", "/de/87.html"),
-    ("blog.{}.net", "/fr/5310/"),
-    ("m.{}.example.com", "/es/466"),
-    ("{}.example.org", "/en/3922.html"),
-    ("www.{}.example.net", "/de/7051"),
-    ("blog.{}.example.com", "/fr/618"),
-    ("m.{}.example.org", "/en/2475/"),
-    ("{}24.example.net", "/"),
-    ("www.example.com", "/{}/930"),
-    ("example.org", "/en/{}.html"),
-    ("blog.example.net", "/de/18/{}/"),
+FRAMES = (
+    ("{}.com", "/"),
+    ("www.{}.co.uk", "/index.html"),
+    ("{}-online.net", "/about"),
+    ("my{}.info", ""),
+    ("the-{}-club.org", "/page/2"),
+    ("{}24.de", "/start.php"),
+    ("shop.{}hub.com", "/item/77"),
+    ("best-{}.eu", "/list"),
+    ("top{}.io", "/a/b/c"),
+    ("host.org", "/{}/index.htm"),
+    ("sites.net", "/user/{}-page"),
+    ("blog.org", "/2019/05/{}.html"),
 )
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``host, path, label`` (1: block) of every name in every place."""
+def labelled_urls(spark: SparkSession, without: Collection[str] = ()) -> DataFrame:
+    """``host, path, label`` (1: block) of every word in every frame."""
     rows = [
-        (host.format(name), path.format(name), label)
-        for names, label in ((BLOCKED, 1.0), (ORDINARY, 0.0))
-        for name in names
-        for host, path in PLACES
+        (host.format(word), path.format(word), label)
+        for words, label in ((BLOCKED, 1.0), (ORDINARY, 0.0))
+        for word in words
+        if word not in without
+        for host, path in FRAMES
     ]
     return spark.createDataFrame(rows, "host string, path string, label double")

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 AUTHORITY = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-NGRAM_SIZES = (3, 4)
+NGRAM_SIZES = (3, 4, 5)
+#: Only a url that is spam with at least this probability is blocked: a lost page costs more than a bad one.
+MIN_PROBABILITY = 0.7
 BUCKETS = 1 << 14
 #: The most labelled urls that the model is trained on.
 MAX_LABELLED = 4000
@@ -88,7 +90,7 @@ def train(labelled: DataFrame) -> LogisticRegressionModel | None:
     try:
         if rows.isEmpty():
             return None
-        return LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.001, maxIter=30).fit(rows)
+        return LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.003, maxIter=30).fit(rows)
     finally:
         rows.unpersist()
 
@@ -105,7 +107,7 @@ def judge(
     if model is None:
         learned, scored = F.lit(ALLOW), ruled
     else:
-        model.setPredictionCol("_blocked").setProbabilityCol("").setRawPredictionCol("")
+        model.setThreshold(MIN_PROBABILITY).setPredictionCol("_blocked").setProbabilityCol("").setRawPredictionCol("")
         scored = model.transform(_features(ruled))
         learned = F.when(F.col("_blocked") == 1, BLOCK).otherwise(ALLOW)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, verdict) for r, verdict in rules.items()], F.lit(None).cast("string"))

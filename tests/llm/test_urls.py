@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from cinetally.llm.labelled_urls import BLOCKED, ORDINARY, labelled_urls
 from cinetally.llm.queries import page_verdicts
 from cinetally.llm.urls import judge
 
@@ -40,8 +41,8 @@ def test_without_labels_everything_is_allowed(spark):
 
 
 def test_names_decide_where_no_site_rule_does(spark, workdir):
-    # Made-up sites; none of their names is in the table of labelled urls.
-    ordinary, spam = ["riverside-garden", "thornton", "mothers-kitchen"], ["casino-lounge", "pills-outlet", "bets-arena"]
+    # Made-up sites, named in other combinations than the labelled ones.
+    ordinary, spam = ["riverside-garden", "thornton", "mothers-kitchen"], ["casino-lounge", "pharmacy-outlet", "poker-arena"]
     places = ["http://{}.example.com/en/1", "https://www.{}.example.org/de/22.html", "http://m.{}.com/es/333/"]
     rows = [(place.format(name), name in spam) for name in ordinary + spam for place in places]
     # Urls that a site rule decides must not sway the others.
@@ -51,3 +52,14 @@ def test_names_decide_where_no_site_rule_does(spark, workdir):
     found = {r.page_id: r.verdict for r in page_verdicts(spark, workdir).collect()}
     wrong = [url for i, (url, bad) in enumerate(rows) if bad is not None and (found[i] == "block") != bad]
     assert not wrong
+
+
+def test_words_that_the_table_lacks(spark):
+    """Ordinary sites must get through; of spam in unknown words, some is found by its letters."""
+    missing = {w for i, w in enumerate(BLOCKED + ORDINARY) if i % 5 == 2}
+    rows = [(f"http://{a}{w}{b}/x/1", w in BLOCKED) for w in missing for a, b in (("", ".com"), ("www.", ".org"), ("go-", ".net"))]
+    pages = spark.createDataFrame(rows, "url string, bad boolean")
+    found = judge(pages, {}, labelled_urls(spark, missing)).collect()
+    blocked = {bad: [r.verdict == "block" for r in found if r.bad is bad] for bad in (True, False)}
+    share = {bad: sum(b) / len(b) for bad, b in blocked.items()}
+    assert share[False] < 0.2 and share[True] > 1.5 * share[False]
