@@ -2,15 +2,20 @@
 
 Texts are brought to a template: numbers, names (capitalised words inside a sentence) and units
 after a number become typed placeholders, and a run of one type becomes a single one. Windows of
-``WINDOW`` template words are then joined with those of the benchmark by their hash. In scripts
-without spaces between words, such as Chinese, Japanese and Thai, each letter counts as a word.
+``WINDOW`` template words are then joined with those of the benchmark by their hash. A capitalised
+word that opens a sentence may be a name or not, so windows that hold one are hashed under both
+readings. In scripts without spaces between words, such as Chinese, Japanese and Thai, each letter
+counts as a word.
 
-Matches of a document and an item that lie on one diagonal (equal distance between both
+Items that differ only in such values, and agree in which of them are equal, have one template. They
+are joined once, as one group, however many they are.
+
+Matches of a document and a template that lie on one diagonal (equal distance between both
 positions) belong to one passage. Its slots must be consistent: the same value in the item always
 stands for the same value in the document. Diagonals a few words apart are one passage with words
-added or dropped. An item counts as leaked if ``min_share`` of its template is covered. Windows that
-hold the item's own values are copied word for word; if they cover that much by themselves, the
-item is leaked whatever the other slots hold.
+added or dropped. A template counts as leaked if ``min_share`` of it is covered. Windows that
+hold an item's own values are copied word for word; if they cover that much by themselves, the
+template is leaked whatever the other slots hold.
 
 Before the join, the documents' windows go through a bitmap of the benchmark's hashes. Its size is
 fixed, so it can be sent to all tasks however large the benchmark is; it lets false matches pass,
@@ -33,11 +38,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cinetally.llm.bitmaps import hash_bitmap, in_bitmap
+from cinetally.session import materialize
+
 WINDOW = 5
 MIN_SHARE = 0.8
 #: Diagonals at most so many words apart belong to one passage.
 MAX_SHIFT = 3
-BITMAP_BITS = 24
 #: Words that are units when they follow a number.
 UNITS = frozenset(
     "cents cm days dollars euros feet g grams hours inches kg kilograms kilometers km l liters m meters"
@@ -48,7 +55,7 @@ KIND_MASK = 7
 PLACEHOLDERS = {CAPITALISED: 8, NUMBER: 16, UNIT: 24}
 #: Distinct words that a task remembers before it starts afresh.
 MAX_KNOWN = 1 << 17
-SCHEMA = "struct<length:int,windows:array<struct<hash:bigint,at:int,slots:array<string>>>>"
+SCHEMA = "struct<length:int,windows:array<struct<hash:bigint,at:int,named:boolean,slots:array<string>>>>"
 
 
 def _spacing() -> bytes:
@@ -99,8 +106,19 @@ def _words() -> _Words:
     return _Words()
 
 
-def template_windows(text: bytes, bitmap: np.ndarray | None = None) -> tuple[int, list[tuple[int, int, list[str]]]]:
-    """Template length, and ``hash, position, slot values`` of the windows that the bitmap knows."""
+def _window_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(WINDOW):
+        hashes = (hashes ^ codes[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def template_windows(text: bytes, bitmap: np.ndarray | None = None) -> tuple[int, list[tuple[int, int, bool, list[str]]]]:
+    """Template length, and ``hash, position, named, slot values`` of the windows that the bitmap knows.
+
+    ``named`` windows read the capitalised words that open their sentences as names.
+    """
     if text.translate(None, NEVER_UNSPACED):  # much faster than a search
         text = UNSPACED.sub(rb" \g<0> ", text)
     words = (text.translate(SPACING) + b" ").replace(b". ", b" . ").split()
@@ -114,48 +132,54 @@ def template_windows(text: bytes, bitmap: np.ndarray | None = None) -> tuple[int
     after_number = np.zeros(len(places), bool)
     after_number[1:] = kinds[:-1] == NUMBER
     slots = (kinds == NUMBER) | (kinds == CAPITALISED) & ~opens | (kinds == UNIT) & after_number
+    names = (kinds == CAPITALISED) & opens
     kinds = np.where(slots, kinds, WORD)
     for kind, code in PLACEHOLDERS.items():
         codes[kinds == kind] = code
     repeats = np.zeros(len(places), bool)
     repeats[1:] = slots[1:] & (kinds[1:] == kinds[:-1]) & ~opens[1:]
     heads = np.flatnonzero(~repeats)
-    codes, slots = codes[heads].view(np.uint64), slots[heads]
+    codes, slots, names = codes[heads].view(np.uint64), slots[heads], names[heads]
     length = len(heads)
     if length < WINDOW:
         return length, []
-    count = length - WINDOW + 1
-    hashes, filled = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-    for k in range(WINDOW):
-        hashes = (hashes ^ codes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        filled += slots[k : k + count]
-    chosen = filled < WINDOW  # placeholders alone say nothing
-    if bitmap is not None:
-        bits = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-        chosen &= (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-    found = []
     limits = np.append(places[heads], len(words))
-    for i in np.flatnonzero(chosen).tolist():
-        values = [
-            b" ".join(w for w in words[limits[j] : limits[j + 1]] if w != b".").decode("utf-8", "replace").strip(".'-")
-            for j in range(i, i + WINDOW)
-            if slots[j]
-        ]
-        found.append((int(hashes[i].view(np.int64)), i, values))
+    starts = np.arange(length - WINDOW + 1)
+    found = []
+    for named in (False, True):
+        if named:  # only windows that read differently
+            if not names.any():
+                break
+            upto = np.concatenate([[0], np.cumsum(names)])
+            starts = np.flatnonzero(upto[WINDOW:] > upto[:-WINDOW])
+            slots = slots | names
+            codes = np.where(names, np.uint64(PLACEHOLDERS[CAPITALISED]), codes)
+        hashes = _window_hashes(codes, starts)
+        upto = np.concatenate([[0], np.cumsum(slots)])
+        chosen = upto[starts + WINDOW] - upto[starts] < WINDOW  # placeholders alone say nothing
+        if bitmap is not None:
+            chosen &= in_bitmap(bitmap, hashes)
+        for i in np.flatnonzero(chosen).tolist():
+            at = int(starts[i])
+            values = [
+                b" ".join(w for w in words[limits[j] : limits[j + 1]] if w != b".").decode("utf-8", "replace").strip(".'-")
+                for j in range(at, at + WINDOW)
+                if slots[j]
+            ]
+            found.append((int(hashes[i].view(np.int64)), at, named, values))
     return length, found
 
 
 def _with_windows(rows: DataFrame, text_col: str, bitmap: np.ndarray | None) -> DataFrame:
     """``rows`` with ``_template``, the struct of ``SCHEMA``."""
     shared = None if bitmap is None else rows.sparkSession.sparkContext.broadcast(bitmap)
-    window = pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))])
+    window = pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("named", pa.bool_()), ("slots", pa.list_(pa.string()))])
 
     @F.arrow_udf(SCHEMA)
     def cut(texts: pa.Array) -> pa.Array:
         known = None if shared is None else shared.value
         found = [template_windows(t.as_py(), known) for t in texts.cast(pa.binary())]
-        windows = [[{"hash": h, "at": i, "slots": s} for h, i, s in w] for _, w in found]
+        windows = [[{"hash": h, "at": i, "named": n, "slots": s} for h, i, n, s in w] for _, w in found]
         return pa.StructArray.from_arrays(
             [pa.array([n for n, _ in found], pa.int32()), pa.array(windows, pa.list_(window))], ["length", "windows"]
         )
@@ -163,22 +187,6 @@ def _with_windows(rows: DataFrame, text_col: str, bitmap: np.ndarray | None) ->
     return rows.withColumn("_template", cut(F.coalesce(F.col(text_col), F.lit(""))))
 
 
-def _bitmap(items: DataFrame) -> np.ndarray:
-    """A bit for each value that the first bits of the items' hashes take."""
-    bit = F.shiftrightunsigned("hash", 64 - BITMAP_BITS) + 1
-    rows = (
-        items.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()  # at most 2 ** BITMAP_BITS bits in all
-    )
-    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    for row in rows:
-        part = np.frombuffer(bytes(row.bits), np.uint8)
-        at = (row.bucket - 1) * len(part)
-        bitmap[at : at + len(part)] = part
-    return bitmap
-
-
 def _covered(places: str) -> Column:
     """How many words the windows at these sorted places cover."""
     return F.aggregate(
@@ -190,6 +198,31 @@ def _covered(places: str) -> Column:
     )["words"]
 
 
+def _templates(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """``item, template, key`` of every item with a window; items with one key have one template."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
+    windows = F.col("_template.windows")
+    named = F.filter(windows, lambda w: w["named"])
+    same_in_both = F.filter(windows, lambda w: ~w["named"] & ~F.array_contains(named["at"], w["at"]))
+    values = F.flatten(F.concat(same_in_both, named)["slots"])
+    pattern = F.transform(values, lambda v: F.array_position(values, v))  # which slots hold equal values
+    key = F.xxhash64("_template.length", same_in_both["hash"], named["hash"], pattern)
+    return (
+        _with_windows(items, "text", None)
+        .where(F.size("_template.windows") > 0)
+        .select("item", F.col("_template").alias("template"), key.alias("key"))
+    )
+
+
+def template_members(
+    benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text"
+) -> DataFrame:
+    """``<item_col>, template_id`` of every item that can be found; ``template_id`` is the least item of its template."""
+    items = _templates(benchmark, item_col, text_col)
+    least = items.groupBy("key").agg(F.min("item").alias("template_id"))
+    return items.join(least, "key").select(F.col("item").alias(item_col), "template_id").distinct()
+
+
 def leaked_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -198,37 +231,60 @@ def leaked_items(
     text_col: str = "text",
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """``<id_col>, text_hash, <item_col>, share, verbatim`` for each document and item leaked into it.
+    """``<id_col>, text_hash, <item_col>, share, verbatim`` for each document and template leaked into it.
 
-    ``share`` is the part of the item's template that the passage covers, without slots that are
-    inconsistent; ``verbatim`` tells whether its numbers, names and units are the item's own. ``text_hash`` is the ``xxhash64`` of
-    the document's text.
+    ``<item_col>`` is the least item of the template; :func:`template_members` lists all. ``share`` is the
+    part of the template that the passage covers, without slots that are inconsistent; ``verbatim`` tells
+    whether its numbers, names and units are an item's own. ``text_hash`` is the ``xxhash64`` of the
+    document's text.
     """
-    items = (
-        _with_windows(benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")), "text", None)
-        .select("item", F.col("_template.length").alias("length"), F.explode("_template.windows").alias("w"))
-        .select("item", "length", "w.hash", F.col("w.at").alias("item_at"), F.col("w.slots").alias("item_slots"))
+    items = materialize(_templates(benchmark, item_col, text_col))
+    windows = F.explode("template.windows").alias("w")
+    templates = (
+        items.groupBy("key").agg(F.min("item").alias("item"), F.any_value("template").alias("template"))
+        .select("key", "item", F.col("template.length").alias("length"), windows)
+        .select("key", "item", "length", "w.hash", "w.named", F.col("w.at").alias("item_at"), F.col("w.slots").alias("item_slots"))
+    )
+    own = (
+        items.select("key", windows)
+        .select("key", F.col("w.named").alias("named"), F.col("w.at").alias("item_at"), F.col("w.slots").alias("doc_slots"))
         .distinct()
+        .withColumn("is_copy", F.lit(True))
     )
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     found = (
-        _with_windows(texts, "text", _bitmap(items))
+        _with_windows(texts, "text", hash_bitmap(templates))
         .where(F.size("_template.windows") > 0)
         .select("doc", F.xxhash64("text").alias("text_hash"), F.explode("_template.windows").alias("w"))
-        .select("doc", "text_hash", "w.hash", F.col("w.at").alias("doc_at"), F.col("w.slots").alias("doc_slots"))
+        .select("doc", "text_hash", "w.hash", "w.named", F.col("w.at").alias("doc_at"), F.col("w.slots").alias("doc_slots"))
     )
-    pair = ["doc", "text_hash", "item", "length"]
+    pair = ["doc", "text_hash", "key", "item", "length"]
+
+    def consistent(values: str) -> Column:
+        return F.size(values) == F.size(F.array_distinct(F.col(values)["item_slots"]))
+
+    def values(rows: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(rows)))
+
+    both = F.arrays_zip("item_slots", "doc_slots")
     diagonals = (
-        found.join(items, "hash")
+        found.join(templates, ["hash", "named"])
+        .join(own, ["key", "named", "item_at", "doc_slots"], "left")
         .withColumn("diagonal", F.col("doc_at") - F.col("item_at"))
         .groupBy(*pair, "diagonal")
         .agg(
             F.collect_set("item_at").alias("places"),
-            F.collect_set(F.when(F.col("item_slots") == F.col("doc_slots"), F.col("item_at"))).alias("copied"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "doc_slots")))).alias("values"),
+            F.collect_set(F.when(~F.col("named"), F.col("item_at"))).alias("plain_places"),
+            F.collect_set(F.when(F.col("is_copy"), F.col("item_at"))).alias("copied"),
+            values(both).alias("values"),
+            values(F.when(~F.col("named"), both)).alias("plain_values"),
         )
-        .withColumn("consistent", F.size("values") == F.size(F.array_distinct("values.item_slots")))
-        .where(F.col("consistent") | (F.size("copied") > 0))
+        # Words that open a sentence and are no names must not spoil the rest.
+        .withColumn(
+            "consistent",
+            F.when(consistent("values"), F.col("places")).when(consistent("plain_values"), F.col("plain_places")).otherwise(F.slice("places", 1, 0)),
+        )
+        .where((F.size("consistent") > 0) | (F.size("copied") > 0))
     )
     along = Window.partitionBy(*pair).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT, F.lit(True))
@@ -237,17 +293,13 @@ def leaked_items(
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("passage", F.sum("apart").over(along))
         .groupBy(*pair, "passage")
-        .agg(
-            merged("places").alias("places"),
-            merged(F.when(F.col("consistent"), F.col("places"))).alias("consistent"),
-            merged("copied").alias("copied"),
-        )
+        .agg(*[merged(c).alias(c) for c in ("places", "consistent", "copied")])
         .withColumn("verbatim", _covered("copied") == _covered("places"))
     )
     return (
         passages.withColumn("share", F.greatest(_covered("consistent"), _covered("copied")) / F.col("length"))
         .where(F.col("share") >= min_share)
-        .groupBy("doc", "text_hash", "item")
+        .groupBy("doc", "text_hash", "key", "item")
         .agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
         .select(F.col("doc").alias(id_col), "text_hash", F.col("item").alias(item_col), "share", "verbatim")
     )

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from cinetally.llm.decontaminate import leaked_items, without_leaks
+from cinetally.llm.decontaminate import leaked_items, template_members, without_leaks
 
 QUESTION = "A train leaves Paris with 120 people and at 14 km per hour it meets Anna who waits for 120 minutes near the old bridge."
 OTHER = QUESTION.replace("Paris", "New York").replace("120", "75").replace("14", "1,900").replace("Anna", "Bob")
@@ -74,3 +74,58 @@ def test_empty_tables(spark):
     assert leaked_items(docs.limit(0), items).count() == 0
     assert leaked_items(docs, items.limit(0)).count() == 0
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
+
+
+def test_names_that_open_sentences(spark):
+    question = "Tom has 12 apples. Tom gives 3 to Ann. Tom eats 2. How many apples does Tom have left in the end?"
+    docs = [
+        (1, question.replace("Tom", "Sam").replace("12", "15")),
+        (2, question.replace("Tom has", "Sam has")),  # no longer the same person everywhere
+        (3, question.replace("How many apples", "So how many apples")),
+        (4, "Tom has 12 friends. The boats leave at noon. Ann is not among them. How many days are there in March?"),
+    ]
+    rows = [(i, filler(i) + text + " " + filler(50 + i)) for i, text in docs]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.verbatim) for r in found) == [(1, False), (2, False), (3, True)]
+
+
+def test_many_items_of_one_template(spark):
+    template = "{} buys {} pears and {} plums at the market, then sells {} of them. How many pieces of fruit are left?"
+    names = ["Anna", "Bert", "Carla", "Dirk", "Eva"]
+    values = [(names[i % 5], i + 10, i + 1000, i + 5000) for i in range(300)]
+    items = [(i, template.format(*v)) for i, v in enumerate(values)] + [(900, template.format("Fred", 7, 7, 9999))]
+    docs = [(i, filler(i) + template.format(*values[i]) + filler(99 - i)) for i in range(50)]
+    docs += [(60, template.format("Gina", 3, 4, 5)), (61, template.format("Gina", 8, 8, 5)), (62, filler(62))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    # Two templates: in one of them two numbers are equal. Equal numbers may stand for different slots, not the reverse.
+    assert {(r.doc_id, r.item_id) for r in found if r.item_id == 0} == {(i, 0) for i in [*range(50), 60, 61]}
+    assert {r.doc_id for r in found if r.item_id == 900} <= {61}
+    assert all(r.verbatim == (r.doc_id < 50) for r in found if r.item_id == 0)
+    members = {r.item_id: r.template_id for r in template_members(benchmark).collect()}
+    assert members == {**{i: 0 for i in range(300)}, 900: 900}
+
+
+def plain_cover(text, item):
+    """The share of an item's words in windows of five that a text also has, with words as they are."""
+    words, wanted = text.lower().split(), item.lower().split()
+    known = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    covered = {p for i in range(len(wanted) - 4) if tuple(wanted[i : i + 5]) in known for p in range(i, i + 5)}
+    return len(covered) / len(wanted)
+
+
+def test_plain_copies_by_brute_force(spark):
+    rng = random.Random(12)
+    items = [(i, filler(500 + i, 25).replace(". ", "")) for i in range(20)]
+    docs = []
+    for i in range(120):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            words[rng.randrange(25)] = "zz"
+        cut = rng.choice([25, 25, 22, 18])
+        docs.append((i, f"{filler(i, 30)} {' '.join(words[:cut])} {filler(900 + i, 30)}"))
+    expected = {(d, i) for d, text in docs for i, item in items if plain_cover(text, item) >= 0.8}
+    frames = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert 20 < len(expected) < 120
+    assert {(r.doc_id, r.item_id) for r in leaked_items(*frames).collect()} == expected
