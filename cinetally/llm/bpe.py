@@ -6,12 +6,14 @@ document doesn't hold up a task:
 
 * Each chunk is split into pre-tokens from its own start, which may lie inside a word.
 * In the overlap, the pre-tokens of a chunk and of the next one start to agree soon after the
-  next one's start. The chunk ends at the first common boundary that lies between a word and
-  white space; no pre-token reaches across such a boundary, whatever stands around it.
+  next one's start. The chunk ends at the first common boundary where letters or digits end; no
+  pre-token reaches across such a boundary, whatever stands around it.
 * The chunk also tells how many tokens the next one makes before that boundary. They are
   dropped when a document's tokens are put together.
 
-Chunks overlap until a word has ended, however long it is, so the boundaries always meet.
+Chunks overlap until a run of letters or digits has ended, so the boundaries always meet. The next chunk
+starts at most half a chunk before that, so long runs, as in scripts without spaces, are not read again
+and again.
 
 Defined results for odd rows: a null text counts as empty and gives an empty list of ids; rows
 that repeat each give a row; columns beside the text pass through, but for one named like the added
@@ -37,7 +39,7 @@ SPLIT_PATTERN = (
 )
 CHUNK_CHARS = 50_000
 #: Pre-tokens always part here, wherever the splitting began.
-WORD_END = regex.compile(r"[\p{L}\p{N}](?=[ \n])")
+WORD_END = regex.compile(r"\p{L}(?=[^\p{L}\s]|[ \n])|\p{N}(?=[^\p{N}\s]|[ \n])")
 #: A pre-token is only certain if this many characters after it are known ("'" or "'ll").
 LOOKAHEAD = 3
 CHUNKS = "array<struct<body:string,next_start:int>>"
@@ -59,12 +61,13 @@ def cut_chunks(text: str, chunk_chars: int) -> Iterator[tuple[str, int | None]]:
         if following >= len(text) or word_end is None:
             yield text[start:], None
             return
-        yield text[start : word_end.end() + LOOKAHEAD], chunk_chars
+        following = max(following, word_end.end() - max(chunk_chars // 2, 1))
+        yield text[start : word_end.end() + LOOKAHEAD], following - start
         start = following
 
 
 def meeting_point(body: str, next_start: int, pattern: regex.Pattern) -> int:
-    """Where the pre-tokens of a chunk and of the next one first agree, before white space."""
+    """Where the pre-tokens of a chunk and of the next one first agree, after letters or digits."""
     following = {m.end() for m in pattern.finditer(body, next_start)}
     for m in pattern.finditer(body):
         end = m.end()
