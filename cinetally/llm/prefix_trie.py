@@ -20,7 +20,8 @@ holds its last.
 
 Defined results for odd rows: null roles and texts count as empty; turns with equal places stand in
 the order of their role, length and text; turns without a conversation id belong to none and are left
-out; conversations that repeat an id merge their turns; without conversations there is no node. Turn ids are 64-bit hashes: two different turns after the same
+out; conversations that repeat an id merge their turns; without conversations there is no node. Turn
+ids are 64-bit hashes: two different turns after the same
 beginning are mistaken for each other with a probability of 2^-64.
 """
 
