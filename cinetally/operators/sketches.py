@@ -35,23 +35,33 @@ def _buckets(key: Column, depth: int, width: int) -> Column:
     )
 
 
+def _cells_and_keys(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
+    """The sketch's cells as ``row, bucket, n``, and each distinct key once, as row -1, from one pass over ``df``."""
+    buckets = F.transform(
+        _buckets(F.col(key), depth, width), lambda b, row: F.struct(row.alias("row"), b.alias("bucket"), F.lit(None).cast("string").alias("key"))
+    )
+    itself = F.struct(F.lit(-1).alias("row"), F.lit(0).alias("bucket"), F.col(key).cast("string").alias("key"))
+    return (
+        df.select(F.inline(F.concat(buckets, F.array(itself))))
+        .groupBy("row", "bucket", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def count_min_sketch(
     df: DataFrame, key: str, depth: int = DEFAULT_DEPTH, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
     """The sketch of ``key`` over ``df`` as ``row, bucket, n`` (only non-empty cells)."""
-    return (
-        df.select(F.posexplode(_buckets(F.col(key), depth, width)).alias("row", "bucket"))
-        .groupBy("row", "bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return _cells_and_keys(df, key, depth, width).where("row >= 0").select("row", "bucket", "n")
 
 
 def estimate_counts(
     df: DataFrame, key: str, depth: int = DEFAULT_DEPTH, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
-    """One row per distinct ``key`` of ``df`` with ``estimate``, its count-min estimate."""
-    cells = materialize(count_min_sketch(df, key, depth, width))
-    keys = df.select(key).distinct()
+    """One row per distinct ``key`` (a string) of ``df`` with ``estimate``, its count-min estimate."""
+    counted = materialize(_cells_and_keys(df, key, depth, width))
+    cells = counted.where("row >= 0").select("row", "bucket", "n")
+    keys = counted.where("row = -1").select(F.col("key").alias(key))
     return (
         keys.select(key, F.posexplode(_buckets(F.col(key), depth, width)).alias("row", "bucket"))
         .join(F.broadcast(cells), ["row", "bucket"])
