@@ -7,16 +7,23 @@ slot keeps the least rank it gets. As a shingle never visits a slot twice, the e
 than with independent hashes. Once every slot holds a rank below those still to come, the rest
 of the visits is skipped, which for long texts is nearly all of them.
 
-Slots are grouped into bands, and texts that agree in a whole band are candidates:
+Slots are grouped into bands, and texts that agree in a whole band share a bucket and are candidates.
+Texts with equal sets form one class, and only classes take part. They are compared in three steps, each
+of which leaves fewer pairs to the next:
 
-* Texts with equal sets form one class, and only classes take part from here on.
-* In every bucket of a band, the least class is compared with all others. Those comparisons grow
-  with the rows, not with the square of a bucket, and link nearly all copies.
-* What is left are pairs of a bucket that the links so far don't connect. They are compared too.
-* Comparing means intersecting the whole sets, so no false candidate is linked.
+* Each class is compared with one other, the least that it shares a bucket with. This takes one pair for
+  each class and links nearly all copies.
+* Where a bucket still holds several groups, its least class is compared with all others in it.
+* What is left are classes that share a bucket with such a least class, but not its group. They are
+  compared with all other classes that do. This is a product of two lists of sets, and it is computed in
+  blocks: a task takes a part of either list and returns only which groups belong together.
 
-Linked classes are then grouped by a distributed union-find. With the usual 40 bands of 5 slots, a
-pair at the limit of 0.8 is missed with a probability of one in ten million, closer ones still less.
+Comparing means intersecting the whole sets, so no false candidate is linked, and no link between candidates
+is lost. Linked classes are grouped by a distributed union-find. With 70 bands of 8 slots, a pair at the
+limit of 0.8 is missed with a probability of three in a million, closer ones still less.
+
+The last step is the only one whose work can grow faster than the rows: with the number of classes that share
+buckets without being similar enough, times the size of their surroundings.
 
 Defined results for odd rows: a null text and one without words have no shingle and are linked with
 nothing, not even each other; fewer words than a shingle has count as one shingle; rows that repeat
@@ -25,22 +32,29 @@ are one group; a null id never names a group unless it has no other.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.llm.bitmaps import hash_bitmap, in_bitmap
 from cinetally.llm.components import connected_components
 from cinetally.session import materialize
 
-BANDS = 40
-BAND_SLOTS = 5
+BANDS = 70
+BAND_SLOTS = 8
 SLOTS = BANDS * BAND_SLOTS
 #: Shingles that are ranked at once, to bound memory.
 BLOCK = 1 << 14
 #: Partners of one class that are compared in one piece; more are dealt over several tasks.
 PARTNERS = 1000
+#: Sets in each part of a list that is compared with another, and counts that a task makes at once.
+SETS = 4000
+CELLS = 1 << 22
 NEVER = np.uint64((1 << 64) - 1)
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -127,25 +141,41 @@ def _sketch(text: Column, shingle_words: int) -> Column:
     return compute(F.coalesce(text, F.lit("")))
 
 
-def _whole_set(text: Column, shingle_words: int) -> Column:
+def _sets_of(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """``class, shingles`` of ``classes`` (``class, digest, id``), from the texts they stand for.
+
+    A bitmap of fixed size tells most other documents apart before anything is shuffled.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_bitmap(classes.select(F.xxhash64("id").alias("hash"))))
+
     @F.arrow_udf("struct<digest:binary,shingles:array<bigint>>")
-    def compute(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py(), shingle_words) for t in texts.cast(pa.binary())]
-        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+    def compute(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        known = in_bitmap(wanted.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)).tolist()
+        sets = [shingles(t.as_py(), shingle_words) if k else None for t, k in zip(texts.cast(pa.binary()), known, strict=True)]
         return pa.StructArray.from_arrays(
             [
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                pa.array([None if s is None else xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([None if s is None else s.view(np.int64) for s in sets], pa.list_(pa.int64())),
             ],
             ["digest", "shingles"],
         )
 
-    return compute(F.coalesce(text, F.lit("")))
+    found = docs.select(compute(F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(id_col)).alias("s")).select("s.*")
+    return (
+        found.where("digest is not null").join(classes.select("class", "digest"), "digest").dropDuplicates(["class"]).select("class", "shingles")
+    )
+
+
+def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that several groups of ``links`` share."""
+    groups = connected_components(links).select(F.col("node").alias("class"), "component")
+    group = F.coalesce("component", "class")
+    mixed = members.join(groups, "class", "left").groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low != high")
+    return members.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose whole sets are similar enough.
+def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct ``pairs`` (``a, b``) whose whole sets are similar enough.
 
     The set of a class with many partners is sent to several tasks, each with a part of them.
     """
@@ -154,33 +184,77 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
         pieces.join(sets, pieces["a"] == sets["class"])
         .select("a", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.col("shingles").alias("of_a"))
     )
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     both = (
         pairs.join(pieces, "a")
         .withColumn("piece", F.pmod(F.xxhash64("b"), F.col("pieces")))
-        .join(right, "b")
+        .join(sets.toDF("b", "of_b"), "b")
         .join(left, ["a", "piece"])
     )
-    a, b = F.size("of_a"), F.size("of_b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    near_in_size = 100 * F.least(a, b) >= min_percent * F.greatest(a, b)
-    return both.where(near_in_size & (100 * shared >= min_percent * (a + b - shared))).select("a", "b")
+    return both.where(100 * shared >= min_percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket, but neither a group of ``links`` nor the bucket's first class."""
-    groups = connected_components(links)
-    rest = (
-        members.where("class != a")
-        .join(groups.select(F.col("node").alias("class"), "component"), "class", "left")
-        .select("bucket", "class", F.coalesce("component", "class").alias("group"))
+def _links_between(min_percent: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each class on the left, one similar class on the right of each other group."""
+    mine, theirs = (
+        (
+            t["class"].to_numpy(),
+            t["group"].to_numpy(),
+            pc.list_value_length(t["shingles"]).to_numpy(),
+            pc.list_flatten(t["shingles"]).to_numpy(),
+        )
+        for t in (left, right)
+    )
+    width = max(len(theirs[0]), 1)
+    by_value = np.argsort(theirs[3], kind="stable")
+    values, owners = theirs[3][by_value], np.repeat(np.arange(len(theirs[0])), theirs[2])[by_value]
+    first, last = np.searchsorted(values, mine[3], "left"), np.searchsorted(values, mine[3], "right")
+    row = np.repeat(np.arange(len(mine[0])), mine[2])
+    upto = np.cumsum(np.bincount(row, weights=last - first, minlength=len(mine[0]))).astype(np.int64)
+    found, done = [np.zeros((2, 0), np.int64)], 0
+    while done < len(mine[0]):
+        seen = upto[done - 1] if done else 0
+        after = max(done + 1, min(done + CELLS // width, int(np.searchsorted(upto, seen + CELLS, "right"))))
+        part = slice(*np.searchsorted(row, [done, after]))
+        n = (last - first)[part]
+        entry = np.repeat(first[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        rows = min(after, len(mine[0])) - done
+        shared = np.bincount(np.repeat(row[part] - done, n) * width + owners[entry], minlength=rows * width).reshape(rows, width)
+        own = slice(done, done + rows)
+        either = mine[2][own, None] + theirs[2][None, :] - shared if len(theirs[0]) else shared + 1
+        near = 100 * shared >= min_percent * either
+        if len(theirs[0]):
+            near &= mine[1][own, None] != theirs[1][None, :]
+        a, b = np.nonzero(near)
+        _, once = np.unique(np.stack([a, theirs[1][b]]), axis=1, return_index=True)
+        found.append(np.stack([mine[0][own][a[once]], theirs[0][b[once]]]))
+        done = after
+    links = np.concatenate(found, axis=1)
+    return pa.table({"a": links[0], "b": links[1]})
+
+
+def _remaining_links(around: DataFrame, links: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between different groups of the classes ``around`` one least class (``a, class``)."""
+    groups = connected_components(links).select(F.col("node").alias("class"), "component")
+    grouped = around.join(groups, "class", "left").select("a", "class", F.coalesce("component", "class").alias("group"))
+    counts = grouped.groupBy("a", "group").agg(F.count("*").alias("n"))
+    main = counts.groupBy("a").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    pieces = main.where("most < all").select(
+        "a", "main", F.ceil((F.col("all") - F.col("most")) / SETS).alias("lefts"), F.ceil(F.col("all") / SETS).alias("rights")
     )
-    mixed = rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = materialize(rest.join(mixed.select("bucket"), "bucket", "left_semi"))
-    listed = rest.select("bucket", "group").distinct()
-    apart = listed.toDF("bucket", "g").join(listed.toDF("bucket", "h"), "bucket").where("g < h")
-    pairs = apart.join(rest.toDF("bucket", "a", "g"), ["bucket", "g"]).join(rest.toDF("bucket", "b", "h"), ["bucket", "h"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rows = materialize(grouped.join(pieces, "a").join(sets, "class"))
+
+    def part(n: str) -> Column:
+        return F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
+
+    def all_of(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+
+    columns = ["a", "class", "group", "shingles"]
+    outside = rows.where("group != main").select(*columns, part("lefts").alias("left"), all_of("rights").alias("right"))
+    inside = rows.select(*columns, all_of("lefts").alias("left"), part("rights").alias("right"))
+    keys = ["a", "left", "right"]
+    return outside.groupBy(keys).cogroup(inside.groupBy(keys)).applyInArrow(partial(_links_between, min_percent), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -199,24 +273,22 @@ def near_duplicate_groups(
         docs.select(F.col(id_col).alias("id"), _sketch(F.col(text_col), shingle_words).alias("s")).select("id", "s.*")
     )
     classes = materialize(
-        sketched.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("buckets").alias("buckets"))
+        sketched.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
     ).withColumn("class", F.monotonically_increasing_id())  # fixed, as the rows are stored
-    placed = classes.select("class", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = materialize(placed.join(shared, "bucket"))
-
-    wanted = classes.join(members.select("class").distinct(), "class", "left_semi").select("class", "digest", "id")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    texts = texts.join(wanted.select("id"), F.col("doc").eqNullSafe(F.col("id")), "left_semi")
-    sets = materialize(
-        texts.select(_whole_set(F.col("text"), shingle_words).alias("s"))
-        .select("s.*")
-        .join(wanted.select("class", "digest"), "digest")
-        .dropDuplicates(["class"])
-        .select("class", "shingles")
-    )
-    first = materialize(_confirmed(members.where("class != a").select("a", F.col("class").alias("b")).distinct(), sets, min_percent))
-    links = first.union(_confirmed(_unconnected(members, first), sets, min_percent))
+    stand_ins = sketched.select(F.col("digest").alias("of"), F.col("id").alias("doc"), "buckets")
+    placed = stand_ins.join(
+        classes, (F.col("of") == F.col("digest")) & F.col("doc").eqNullSafe(F.col("id"))
+    ).select("class", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last").drop("last")
+    members = materialize(placed.join(shared, "bucket").distinct())
+
+    candidates = classes.join(members.select("class").distinct(), "class", "left_semi")
+    sets = materialize(_sets_of(docs, candidates, id_col, text_col, shingle_words))
+    others = members.where("class != a").withColumnRenamed("class", "b")
+    links = materialize(_similar(others.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, min_percent))
+    around = materialize(_in_mixed_buckets(members, links).where("class != a").select("a", "class").distinct())
+    links = materialize(links.union(_similar(around.toDF("a", "b"), sets, min_percent)))
+    links = links.union(_remaining_links(around, links, sets, min_percent))
 
     components = connected_components(links)
     grouped = classes.join(components.select(F.col("node").alias("class"), "component"), "class", "left").select(
