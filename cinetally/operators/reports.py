@@ -48,19 +48,21 @@ def movie_rating_report(catalogue: DataFrame, latest: DataFrame, favourites: Dat
     )
 
 
+def genres_of(movie_name: Column) -> Column:
+    """The distinct genres after a name's last comma, parted by ``|``; none without a comma."""
+    listed = F.filter(F.array_distinct(F.split(F.substring_index(movie_name, ",", -1), r"\|")), lambda g: g != "")
+    return F.when(movie_name.contains(","), listed).otherwise(F.array().cast("array<string>"))
+
+
 def favourite_genres(named_favourites: DataFrame) -> DataFrame:
     """Users with a favourite of each genre, and the genre's most favoured movie.
 
-    Genres follow the last comma of a movie's name, parted by ``|``. Users are counted per movie
-    first, so only one row for each movie and genre is shuffled.
+    Users are counted per movie first, so only one row for each movie and genre is shuffled.
     """
-    genres = F.array_distinct(F.split(F.substring_index("movie_name", ",", -1), r"\|"))
     per_movie = named_favourites.groupBy("movie_id", "movie_name").agg(F.count("*").alias("n"))
     top = F.min(F.struct((-F.col("n")).alias("less"), "movie_id", "movie_name")).alias("top")
     return (
-        per_movie.where(F.col("movie_name").contains(","))
-        .select("*", F.explode(genres).alias("genre"))
-        .where("genre != ''")
+        per_movie.select("*", F.explode(genres_of(F.col("movie_name"))).alias("genre"))
         .groupBy("genre")
         .agg(F.sum("n").alias("users"), top)
         .select(
@@ -72,10 +74,14 @@ def favourite_genres(named_favourites: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(time: Column) -> Column:
+    """A timestamp's day in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def utc_month(time: Column) -> Column:
-    """First day of a timestamp's month in UTC, whatever the session's time zone is."""
-    day = F.floor(F.unix_seconds(time) / 86400).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "month")
+    """First day of a timestamp's month in UTC."""
+    return F.trunc(utc_day(time), "month")
 
 
 def monthly_chart(likes: DataFrame, k: int) -> DataFrame:

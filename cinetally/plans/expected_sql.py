@@ -519,6 +519,43 @@ SELECT r.month, r.rank, r.title, r.like_count, p.rank AS previous_rank
 FROM ranked r LEFT JOIN ranked p ON p.title = r.title AND p.month + INTERVAL 1 MONTH = r.month
 WHERE r.rank <= 10
 """
+RATING_SESSIONS_SQL = """
+WITH events AS (SELECT DISTINCT event_id, user_id, movie_id, rated_at FROM rating_log WHERE rated_at IS NOT NULL),
+gaps AS (SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at, event_id) AS gap FROM events),
+placed AS (
+  SELECT *, sum(CASE WHEN gap <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+    OVER (PARTITION BY user_id ORDER BY rated_at, event_id) AS sitting FROM gaps)
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS ratings,
+  count(DISTINCT movie_id) AS movies
+FROM placed GROUP BY user_id, sitting
+"""
+RATING_FEATURES_SQL = """
+WITH rated AS (
+  SELECT DISTINCT event_id, user_id, movie_id, rating, arrived_at, least(rated_at, arrived_at) AS moment
+  FROM rating_log WHERE movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5.0)
+SELECT event_id, user_id, movie_id, rating,
+  (SELECT count(*) FROM rated k WHERE k.user_id = r.user_id AND k.arrived_at < r.moment) AS user_ratings,
+  (SELECT avg(rating) FROM rated k WHERE k.user_id = r.user_id AND k.arrived_at < r.moment) AS user_mean,
+  (SELECT count(*) FROM rated k WHERE k.movie_id = r.movie_id AND k.arrived_at < r.moment) AS movie_ratings,
+  (SELECT avg(rating) FROM rated k WHERE k.movie_id = r.movie_id AND k.arrived_at < r.moment) AS movie_mean
+FROM rated r
+"""
+LIKES_CUBE_SQL = f"""
+WITH best AS (
+  SELECT user_id, movie_id, source, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM rating_log WHERE {_ELIGIBLE}
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id, arrived_at, event_id) = 1),
+likes AS (SELECT user_id, month, source, movie_name FROM best JOIN ({DEDUPE_MOVIES_SQL}) USING (movie_id)),
+tagged AS (
+  SELECT user_id, month, source, unnest(list_distinct(string_split(string_split(movie_name, ',')[-1], '|'))) AS genre
+  FROM likes WHERE contains(movie_name, ','))
+SELECT genre, month, source, false AS all_genres, grouping(month) = 1 AS all_months, grouping(source) = 1 AS all_sources,
+  count(DISTINCT user_id) AS users
+FROM tagged WHERE genre <> '' GROUP BY GROUPING SETS ((genre, month, source), (genre, month), (genre, source), (genre))
+UNION ALL
+SELECT NULL, month, source, true, grouping(month) = 1, grouping(source) = 1, count(DISTINCT user_id)
+FROM likes GROUP BY CUBE (month, source)
+"""
 
 
 def all_expected_sql() -> dict[str, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.plans.tables import catalogue_rows
 from cinetally.session import scratch_path
 from cinetally.sources.lines import LINE_COLUMNS
-from cinetally.streaming import line_stream, log_stream
+from cinetally.streaming import daily, line_stream, log_stream
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,24 @@ def streaming_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return table.current(spark)
+
+
+def daily_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per day, in time and late, kept current by a stream over the rating log."""
+    query, tables = daily.run_daily_counts(
+        _stream_table(spark, data_dir, "rating_log"),
+        scratch_path(spark, "stream-daily"),
+        scratch_path(spark, "stream-daily-checkpoint"),
+    )
+    query.awaitTermination()
+    return tables.daily(spark)
+
+
+DAILY_RATINGS_SQL = """
+WITH events AS (
+  SELECT DISTINCT event_id, CAST(coalesce(rated_at, arrived_at) AT TIME ZONE 'UTC' AS DATE) AS day,
+    CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrived_on
+  FROM rating_log)
+SELECT day, count(*) FILTER (arrived_on < day + 8) AS ratings, count(*) FILTER (arrived_on >= day + 8) AS late_ratings
+FROM events GROUP BY day
+"""

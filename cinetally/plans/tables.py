@@ -16,7 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import title_of
-from cinetally.operators import catalogue, favourites, popularity, quality, recommend, reports, sketches
+from cinetally.operators import (
+    catalogue,
+    favourites,
+    histories,
+    likes,
+    popularity,
+    quality,
+    recommend,
+    reports,
+    sketches,
+    summaries,
+    titles,
+)
 from cinetally.plans import jobs, quarantine
 from cinetally.session import materialize, scratch_path
 from cinetally.sources import ingest
@@ -284,6 +296,38 @@ def monthly_title_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_chart(materialize(likes), TOP_K)
 
 
+def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sittings in the log, with their length and number of ratings."""
+    return histories.rating_sessions(rating_log(spark, data_dir))
+
+
+def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating with what was known about its user and movie at the time."""
+    return histories.rating_features(rating_log(spark, data_dir))
+
+
+def likes_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes by genre, month and source with all subtotals."""
+    return likes.likes_cube(likes.likes_with_origin(rating_log(spark, data_dir), dedupe_movies(spark, data_dir)))
+
+
+def liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of movies that one in a hundred users have together among their top-rated ones."""
+    return likes.liked_together(rating_log(spark, data_dir))
+
+
+def rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of each movie's ratings by month and year, from stored monthly summaries."""
+    path = scratch_path(spark, "monthly-ratings")
+    summaries.monthly_rating_summaries(rating_log(spark, data_dir)).write.parquet(path)
+    return summaries.rating_quantiles(spark.read.parquet(path))
+
+
+def genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users that every two genres share."""
+    return summaries.genre_audience_overlap(rating_log(spark, data_dir), dedupe_movies(spark, data_dir))
+
+
 def _titled_log_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     named = favourite_names_from_log(spark, data_dir)
     return named.withColumn("title", title_of("movie_name")).where(F.col("title").isNotNull())
@@ -361,6 +405,14 @@ def merge_catalogue_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films of the catalogue and a partner's list whose titles are spelled differently but alike."""
+    partner = ingest.accepted(ingest.ingest_movies(_lines(spark, data_dir, "partner_lines")))
+    lists = {"own": dedupe_movies(spark, data_dir), "partner": catalogue.dedupe_movies(partner)}
+    own, other = (films.select(F.lit(name).alias("catalogue"), "movie_id", "movie_name") for name, films in lists.items())
+    return titles.similar_titles(own.union(other))
+
+
 def catalogue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows with the title cut from each name."""
     return catalogue.catalogue_titles(catalogue_rows(spark, data_dir))
