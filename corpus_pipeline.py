@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. All but the
 columns of ``documents``; the last adds the token ids. :func:`run` writes the result of each stage
 as Parquet to the shared checkpoint folder and reads it again for the next, so a lost executor
 never costs more than the stage at hand.
+
+What becomes of odd rows: documents without a letter have no language and go in the first stage, null and
+empty texts among them. Repeated rows stay or go together. Rows that share an id are told apart by their text,
+and rows without an id are all kept by the second stage. Texts of any length are read as a whole. An empty
+table gives an empty result, and columns that ``documents`` doesn't have pass through.
 """
 
 from __future__ import annotations
