@@ -519,6 +519,14 @@ SELECT r.month, r.rank, r.title, r.like_count, p.rank AS previous_rank
 FROM ranked r LEFT JOIN ranked p ON p.title = r.title AND p.month + INTERVAL 1 MONTH = r.month
 WHERE r.rank <= 10
 """
+RATINGS_TABLE_SQL = f"""
+WITH cut AS (SELECT line_no, {_trim('line')} AS t, {_split(_trim('line'), "','", ',')} AS f FROM rating_lines),
+kept AS (SELECT f, {_trim('f[3]')} AS r FROM cut WHERE NOT (line_no = 0 AND contains(lower(t), 'userid')) AND len(f) >= 3)
+SELECT {_trim('f[1]')} AS user_id, {_trim('f[2]')} AS movie_id, {_value('r')} AS rating,
+  CASE WHEN regexp_full_match({_trim('f[4]')}, '[0-9]{{1,11}}') THEN to_timestamp(CAST({_trim('f[4]')} AS BIGINT)) END AS rated_at,
+  count(*) AS copies
+FROM kept WHERE {_is_literal('r')} GROUP BY ALL
+"""
 RATING_SESSIONS_SQL = """
 WITH events AS (SELECT DISTINCT event_id, user_id, movie_id, rated_at FROM rating_log WHERE rated_at IS NOT NULL),
 gaps AS (SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at, event_id) AS gap FROM events),

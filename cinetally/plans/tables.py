@@ -29,7 +29,7 @@ from cinetally.operators import (
     summaries,
     titles,
 )
-from cinetally.plans import jobs, quarantine
+from cinetally.plans import jobs, quarantine, ratings
 from cinetally.session import materialize, scratch_path
 from cinetally.sources import ingest
 from cinetally.sources.lines import (
@@ -126,6 +126,11 @@ def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.rejected.select("file_name", "line_no", "reason", "line")
 
 
+def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rating exports as one typed table, written by month."""
+    return ratings.store_ratings(_lines(spark, data_dir, "rating_lines"), scratch_path(spark, "ratings-table"))
+
+
 def catalogue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue lines that cannot be read, with the reason; written beside the accepted rows."""
     ingested = ingest.ingest_movies(_lines(spark, data_dir, "movie_lines"))

@@ -72,19 +72,19 @@ def _parse_once(lines: DataFrame, prepared: dict[str, Column], parsed: dict[str,
     return staged.select(*lines.columns, F.inline(F.array(packed)))
 
 
-def ingest_ratings_lenient(lines: DataFrame) -> DataFrame:
+def ingest_ratings_lenient(lines: DataFrame, min_fields: int = 4) -> DataFrame:
     """Classify rating export lines, skipping and reporting bad ones instead of failing.
 
     The line is trimmed; line 0 is a header when its lower-cased text contains
     ``userid``. Other lines are split at commas (trailing empty fields dropped) and need
-    four fields; field 3, trimmed, must be a rating literal. ``user_id``, ``movie_id``
+    ``min_fields``; field 3, trimmed, must be a rating literal. ``user_id``, ``movie_id``
     and ``rating`` are filled on ``ok`` rows only.
     """
     text, fields = F.col("_text"), F.col("_fields")
     rating_text = java_trim(field(fields, 3))
     status = _status(
         (_first_line(lines) & F.lower(text).contains(RATING_HEADER_TOKEN), HEADER),
-        (F.size(fields) < 4, SHORT),
+        (F.size(fields) < min_fields, SHORT),
         (~is_rating_literal(rating_text), BAD_RATING),
         default=OK,
     )
