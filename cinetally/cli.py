@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from cinetally.plans import jobs
 from cinetally.session import recommended_session
-from cinetally.sources.lines import scan_lines
+from cinetally.sources.lines import read_lines
 
 Runner = Callable[[SparkSession, argparse.Namespace], jobs.JobResult]
 
@@ -27,20 +27,20 @@ Runner = Callable[[SparkSession, argparse.Namespace], jobs.JobResult]
 def _favourite_names_end_to_end(spark: SparkSession, a: argparse.Namespace) -> jobs.JobResult:
     jobs.require_paths([a.ratings_in, a.movies_in], [a.out])
     return jobs.run_favourite_names_end_to_end(
-        scan_lines(spark, a.ratings_in), scan_lines(spark, a.movies_in), a.out
+        read_lines(spark, a.ratings_in), read_lines(spark, a.movies_in), a.out
     )
 
 
 def _like_groups_from_favourites(spark: SparkSession, a: argparse.Namespace) -> jobs.JobResult:
     jobs.require_paths([a.favourites_in, a.movies_in], [a.counts_out, a.groups_out])
     return jobs.run_like_groups_from_favourites(
-        scan_lines(spark, a.favourites_in), scan_lines(spark, a.movies_in), a.counts_out, a.groups_out
+        read_lines(spark, a.favourites_in), read_lines(spark, a.movies_in), a.counts_out, a.groups_out
     )
 
 
 def _like_groups_from_counts(spark: SparkSession, a: argparse.Namespace) -> jobs.JobResult:
     jobs.require_paths([a.counts_in], [a.out])
-    return jobs.run_like_groups_from_counts(scan_lines(spark, a.counts_in), a.out)
+    return jobs.run_like_groups_from_counts(read_lines(spark, a.counts_in), a.out)
 
 
 COMMANDS: dict[str, tuple[list[str], Runner, str]] = {

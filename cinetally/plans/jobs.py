@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cinetally.operators import catalogue, favourites, popularity, quality
 from cinetally.session import materialize
 from cinetally.sources import ingest, sinks
-from cinetally.sources.lines import scan_lines
+from cinetally.sources.lines import read_lines
 
 log = logging.getLogger("cinetally")
 
@@ -385,12 +385,12 @@ def run_like_groups_from_favourites(
 
 def highest_rated_strict(spark: SparkSession, ratings_in: str, out: str) -> JobResult:
     require_paths([ratings_in], [out])
-    return run_highest_rated_strict(scan_lines(spark, ratings_in), out)
+    return run_highest_rated_strict(read_lines(spark, ratings_in), out)
 
 
 def highest_rated_lenient(spark: SparkSession, ratings_in: str, out: str) -> JobResult:
     require_paths([ratings_in], [out])
-    return run_highest_rated_lenient(scan_lines(spark, ratings_in), out)
+    return run_highest_rated_lenient(read_lines(spark, ratings_in), out)
 
 
 def highest_rated_names(
@@ -398,7 +398,7 @@ def highest_rated_names(
 ) -> JobResult:
     require_paths([favourites_in, movies_in], [out])
     return run_highest_rated_names(
-        scan_lines(spark, favourites_in), scan_lines(spark, movies_in), out
+        read_lines(spark, favourites_in), read_lines(spark, movies_in), out
     )
 
 
@@ -406,7 +406,7 @@ def like_count_groups(
     spark: SparkSession, named_in: str, counts_out: str, groups_out: str
 ) -> JobResult:
     require_paths([named_in], [counts_out, groups_out])
-    return run_like_count_groups(scan_lines(spark, named_in), counts_out, groups_out)
+    return run_like_count_groups(read_lines(spark, named_in), counts_out, groups_out)
 
 
 def favourites_end_to_end(
@@ -414,5 +414,5 @@ def favourites_end_to_end(
 ) -> JobResult:
     require_paths([ratings_in, movies_in], [counts_out, groups_out])
     return run_favourites_end_to_end(
-        scan_lines(spark, ratings_in), scan_lines(spark, movies_in), counts_out, groups_out
+        read_lines(spark, ratings_in), read_lines(spark, movies_in), counts_out, groups_out
     )

@@ -28,7 +28,7 @@ from cinetally.functions.text import (
     java_trim,
     parse_int32,
 )
-from cinetally.sources.lines import scan_lines
+from cinetally.sources.lines import read_lines
 
 OK = "ok"
 HEADER = "header"
@@ -283,5 +283,5 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     Files are read as UTF-8. Old exports in another encoding load all the same: each invalid byte
     sequence becomes U+FFFD and its line is marked as damaged, never dropped.
     """
-    movies = ingest_movies(scan_lines(spark, folder, damaged="damaged"))
+    movies = ingest_movies(read_lines(spark, folder, damaged="damaged"))
     return accepted(movies).select("file_name", "movie_id", "movie_name", "damaged")

@@ -15,11 +15,15 @@ chunk's running offset plus its rank inside the chunk. Only the per-chunk summar
 between tasks; the lines themselves are never shuffled for numbering. The summary has a few
 numbers for each input split, fewer bytes than the driver's own list of files and splits, so
 it is always broadcast.
+
+Counting takes a pass over all lines of its own. Most jobs only need to know which lines come first in
+their files; :func:`read_lines` tells them in a single pass.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,16 +83,10 @@ def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
     )
     by_offset = Window.partitionBy("_file").orderBy("_block")
     chunks = chunks.withColumn("_offset", F.sum("_rows").over(by_offset) - F.col("_rows"))
-    prefix = _folder_path(folder)
-    path = _decoded_path(F.col("_path"))
-    start = F.locate(prefix, path)
-    relative = F.when(
-        start > 0, F.substring(path, start + F.lit(len(prefix)), F.lit(1 << 30))
-    ).otherwise(path)
     return (
         tagged.join(F.broadcast(chunks.drop("_rows")), ["_file", "_block"])
         .select(
-            relative.alias("file_name"),
+            _relative(F.col("_path"), folder).alias("file_name"),
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
             *content,
         )
@@ -96,6 +94,64 @@ def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _relative(path: F.Column, folder: str) -> F.Column:
+    """A file's path below ``folder``."""
+    prefix = _folder_path(folder)
+    decoded = _decoded_path(path)
+    start = F.locate(prefix, decoded)
+    return F.when(start > 0, F.substring(decoded, start + F.lit(len(prefix)), F.lit(1 << 30))).otherwise(decoded)
+
+
+def _text_files(spark: SparkSession, folder: str, recursive: bool, line_end: str | None) -> DataFrame:
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if line_end:
+        reader = reader.option("lineSep", line_end)
+    return reader.text(folder)
+
+
+@lru_cache(maxsize=1)
+def _second_session(spark: SparkSession) -> SparkSession:
+    return spark.newSession()
+
+
+def _split_per_task(spark: SparkSession) -> SparkSession:
+    """A session set up as ``spark`` is, but that never puts several splits of files into one task.
+
+    Spark fills a task with files until their sizes, and a fixed cost for each, reach a limit. With a cost
+    as high as the limit, one file fills it.
+    """
+    own = _second_session(spark)
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.files.openCostInBytes", own.conf.get("spark.sql.files.maxPartitionBytes"))
+    own.conf.unset("spark.sql.files.maxPartitionNum")
+    return own
+
+
+def read_lines(
+    spark: SparkSession,
+    folder: str,
+    recursive: bool = True,
+    line_end: str | None = None,
+    damaged: str | None = None,
+) -> DataFrame:
+    """Read every text file under ``folder`` once, as ``file_name, line, is_first_line``.
+
+    Lines and files are taken as in :func:`scan_lines`. Every task reads one split, so its first row is a
+    file's first line just when the split begins at offset 0.
+    """
+    tagged = tag_scan(_text_files(_split_per_task(spark), folder, recursive, line_end), damaged)
+    first_of_task = F.col("_row").bitwiseAND((1 << 33) - 1) == 0
+    return tagged.select(
+        _relative(F.col("_path"), folder).alias("file_name"),
+        *[c for c in tagged.columns if not c.startswith("_")],
+        ((F.col("_block") == 0) & first_of_task).alias("is_first_line"),
+    )
+
+
 def scan_lines(
     spark: SparkSession,
     folder: str,
@@ -110,12 +166,7 @@ def scan_lines(
     folders whose names start with ``_`` or ``.`` are skipped, as Spark's file listing does for all
     sources. The column ``damaged``, if named, marks lines that held invalid UTF-8.
     """
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if line_end:
-        reader = reader.option("lineSep", line_end)
-    return number_lines(tag_scan(reader.text(folder), damaged), folder)
+    return number_lines(tag_scan(_text_files(spark, folder, recursive, line_end), damaged), folder)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from line_files import write_files
 
-from cinetally.sources.lines import numbered_output, scan_lines
+from cinetally.sources.lines import numbered_output, read_lines, scan_lines
 
 
 def _rows(spark, folder):
@@ -65,3 +66,27 @@ def test_invalid_bytes_become_replacement_characters(spark, workdir):
     with open(os.path.join(workdir, "old.csv"), "wb") as handle:
         handle.write("1,Été\n".encode("latin-1") + "2,Été\n".encode())
     assert [r.line for r in scan_lines(spark, workdir).orderBy("line_no").collect()] == ["1,�t�", "2,Été"]
+
+
+def test_first_lines_in_one_pass(spark, workdir):
+    """Small files, empty ones and a file of many splits, with settings that would pack them together."""
+    files = {f"d{i % 3}/f{i}.csv": "".join(f"{i},{k}\n" for k in range(i % 4)) for i in range(60)}
+    files["large.csv"] = "head\n" + "some longer line of text\r\n" * 20_000
+    write_files(workdir, files)
+    names = {"spark.sql.files.maxPartitionBytes": "100000b", "spark.sql.files.maxPartitionNum": "2", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        lines = read_lines(spark, workdir)
+        assert lines.columns == ["file_name", "line", "is_first_line"]
+        assert lines.rdd.getNumPartitions() > 45
+        plan = lines._jdf.queryExecution().toString()
+        assert plan.split("== Physical Plan ==")[1].count("Scan text") == 1
+        numbered = scan_lines(spark, workdir).select(*lines.columns)
+        assert Counter(map(tuple, lines.collect())) == Counter(map(tuple, numbered.collect()))
+        assert lines.where("is_first_line").count() == 46
+        joined = lines.join(spark.createDataFrame([("large.csv",)], "file_name string"), "file_name")
+        assert joined.where("is_first_line").first().line == "head"
+    finally:
+        for name in names:
+            spark.conf.unset(name)
