@@ -19,6 +19,7 @@ from cinetally.functions.text import title_of
 from cinetally.operators import (
     catalogue,
     favourites,
+    flow,
     histories,
     likes,
     popularity,
@@ -316,6 +317,11 @@ def likes_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return likes.likes_cube(likes.likes_with_origin(rating_log(spark, data_dir), dedupe_movies(spark, data_dir)))
 
 
+def favourite_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies ranked by how strongly users' favourites move towards them."""
+    return flow.favourite_flow_rank(rating_log(spark, data_dir))
+
+
 def liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of movies that one in a hundred users have together among their top-rated ones."""
     return likes.liked_together(rating_log(spark, data_dir))
