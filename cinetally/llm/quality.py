@@ -24,9 +24,9 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Western marks count before white space only, as in "3.5"; those of other scripts always do.
 SENTENCE_END = r"[.!?…][\"'”’»)\]]*(\s|$)|[。！？।॥؟۔።։။។།]"
 UNMARKED_SCRIPTS = r"[\x{0E01}-\x{0EFF}]{3}"
-#: A line break that ends a paragraph or an entry, unlike one after 40 characters of running text that goes on.
-PARAGRAPH_BREAK = (
-    r"\n(?!(?<=[^\n|•·›»#*$%&<>]{40}\n)(?<![.!?…。！？।॥؟۔።։။។།][\"'”’»)\]]{0,2}\n)[\p{L}\p{N}\"'“‘«(])"
+#: After a line break: 40 characters of running text without an end came before it, and text follows.
+RUNNING_ON = (
+    r"(?<=[^\n|•·›»#*$%&<>]{40}\n)(?<![.!?…。！？।॥؟۔።։။។།][\"'”’»)\]]{0,2}\n)[\p{L}\p{N}\"'“‘«(]"
 )
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 DOUBLED_MARKS = r"[!?]{2}"
@@ -124,7 +124,10 @@ def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_L
     def passing(paragraph: Column) -> Column:
         return F.filter(paragraph["lines"], lambda line: line_passes(line, paragraph["ends"]))
 
-    paragraphs = F.split(F.coalesce(F.col(text_col), F.lit("")), PARAGRAPH_BREAK)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # Splitting at a plain line break is much faster, and enough for texts that aren't wrapped.
+    wrapped = text.rlike(rf"\n{RUNNING_ON}")
+    paragraphs = F.when(wrapped, F.split(text, rf"\n(?!{RUNNING_ON})")).otherwise(F.split(text, "\n"))
     parts, whole, kept = (_unused(docs, name) for name in ("_paragraphs", "_lines", "_kept"))
     judged = (
         docs.withColumn(parts, F.transform(paragraphs, lines_of))
