@@ -25,7 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NGRAM_SIZES = (3, 4, 5)
 #: Only a url that is spam with at least this probability is blocked: a lost page costs more than a bad one.
 MIN_PROBABILITY = 0.7
-BUCKETS = 1 << 14
+#: Enough that n-grams of unknown words rarely share a bucket with known ones.
+BUCKETS = 1 << 18
 #: The most labelled urls that the model is trained on.
 MAX_LABELLED = 4000
 
