@@ -84,12 +84,19 @@ def run_rating_file_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, RatingIngestTables]:
-    """Classify the lines of rating export files arriving under ``folder``."""
+    """Classify the lines of rating export files arriving under ``folder``.
+
+    A batch has a fixed cost, so many small files are best limited by their size in bytes, not by
+    their number. Only one of the two limits can be set.
+    """
     # Lines end at LF alone, so a rejected line keeps its CR in the quarantine.
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     tagged = tag_files(reader.text(folder))
     tables = RatingIngestTables(spark, root)
     # An empty batch -1 per table, so the tables can be read before any file arrives.
