@@ -1,7 +1,7 @@
 """Table-driven runs of the streaming jobs.
 
-Each function streams one table of the data folder (its Parquet file is picked up by the
-file source like any file landing in a watched folder), runs the stream until all
+Each function streams one table of the data folder (its Parquet files are picked up by the
+file source like any files landing in a watched folder), runs the stream until all
 available input is processed, and returns the kept-current output table. Outputs and
 checkpoints go to fresh folders under the session's shared checkpoint folder.
 """
@@ -17,7 +17,7 @@ from cinetally.streaming import daily, line_stream, log_stream
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return log_stream.read_parquet_stream(spark, data_dir, f"{name}.parquet")
+    return log_stream.read_table_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def streaming_favourite_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

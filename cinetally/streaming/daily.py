@@ -4,8 +4,9 @@ A day stays open for a week after it ends. Ratings that arrive later are counted
 table of their own, so none is lost. Whether a rating is late depends on its own two times alone, not on the
 batch it comes in.
 
-Resent events are dropped by their id. The stream remembers the ids of the last ``RESENT_DAYS`` by arrival,
-which bounds its state; the log must reach it in the order of arrival to within that time.
+Resent events are dropped by their id. The ids of earlier batches are in a table, of which a batch reads those
+that arrived up to ``RESENT_DAYS`` before its own events. They are never held in memory, so a long log can also be
+read at once.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ class DailyTables:
     def __init__(self, root: str):
         self.counts = TotalsLog(f"{root}/counts", ["day", "late"], DAILY_SCHEMA)
         self.late_path = f"{root}/late"
+        self.ids_path = f"{root}/ids"
 
     def daily(self, spark: SparkSession) -> DataFrame:
         """``day, ratings, late_ratings`` of every day with an event."""
@@ -50,6 +52,14 @@ class DailyTables:
         """Every late event in full, each once."""
         return spark.read.parquet(self.late_path).drop(BATCH)
 
+    def new_events(self, sent: DataFrame, batch_id: int) -> DataFrame:
+        """The events of one batch that no batch before it had."""
+        first = sent.agg(F.min(F.unix_micros("arrived_at"))).first()[0] or 0
+        since = F.timestamp_micros(F.lit(first)) - F.expr(f"INTERVAL {RESENT_DAYS} DAYS")
+        ids = sent.sparkSession.read.schema(f"event_id bigint, arrived_at timestamp, {BATCH} bigint").parquet(self.ids_path)
+        earlier = ids.where((F.col(BATCH) < batch_id) & (F.col("arrived_at") >= since))
+        return sent.join(earlier.select("event_id"), "event_id", "left_anti").select(sent.columns)
+
 
 def run_daily_counts(
     log: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
@@ -60,15 +70,17 @@ def run_daily_counts(
     """
     tables = DailyTables(root)
     ensure_folder(log.sparkSession, tables.counts.path)
-    events = log.withWatermark("arrived_at", f"{RESENT_DAYS} days").dropDuplicatesWithinWatermark(["event_id"])
+    ensure_folder(log.sparkSession, tables.ids_path)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
+        sent = materialize(batch.dropDuplicates(["event_id"]))
+        rows = tables.new_events(sent, batch_id)
         counted = rows.groupBy("day", "late").agg(F.count("*").alias("ratings"))
         late = rows.where("late = 1").drop("day", "late")
         late.write.mode("overwrite").parquet(f"{tables.late_path}/{BATCH}={batch_id}")
         tables.counts.write_batch(counted, batch_id)
+        sent.select("event_id", "arrived_at").write.mode("overwrite").parquet(f"{tables.ids_path}/{BATCH}={batch_id}")
 
-    writer = with_day(events).writeStream.outputMode("append").foreachBatch(apply_batch)
+    writer = with_day(log).writeStream.foreachBatch(apply_batch)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     return writer.start(), tables

@@ -48,6 +48,13 @@ def read_parquet_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream one Parquet table, stored as a single file or as a folder of files."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # The file source takes a plain path for a folder, but lists files and folders alike for a pattern.
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{folder}/{{{name}}}")
+
+
 def favourite_updates(log: DataFrame) -> DataFrame:
     """Streaming ``user_id, movie_id`` favourites; in update mode only changed users."""
     key = F.struct((-F.col("rating")).alias("neg_score"), F.col("movie_id").alias("item"))

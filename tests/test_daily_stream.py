@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from compare import differences
 
-from cinetally.plans import streams
+from cinetally.plans import expected_sql, streams
 from cinetally.streaming import daily, log_stream
 
 SCHEMA = "event_id bigint, user_id string, rated_at timestamp, arrived_at timestamp"
@@ -44,3 +44,13 @@ def test_late_ratings_are_kept_apart_across_restarts(spark, workdir):
 def test_whole_log(spark, test_data, folder):
     path = f"{test_data}/{folder}"
     assert differences(streams.daily_ratings_stream(spark, path), path, streams.DAILY_RATINGS_SQL) == ""
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, test_data, workdir):
+    for name in ("rating_log", "movie_lines", "named_favourite_lines"):
+        rows = spark.read.parquet(f"{test_data}/sf0.01/{name}.parquet")
+        rows.repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    for name, sql in {
+        "daily_ratings_stream": streams.DAILY_RATINGS_SQL,
+    }.items():
+        assert differences(getattr(streams, name)(spark, workdir), f"{test_data}/sf0.01", sql) == "", name
