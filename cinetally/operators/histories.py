@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from cinetally.operators.reports import HIGHEST, LOWEST
 from cinetally.operators.running import running_aggregate
 
+#: Rows that a task sorts at once. Long logs get more tasks, not larger ones.
+TASK_ROWS = 1_000_000
+
+
+def _tasks(log: DataFrame, rows_each: int = 1) -> int | None:
+    """Tasks for ``rows_each`` rows per rating of the log; None if the session's usual number is enough."""
+    needed = -(-log.count() * rows_each // TASK_ROWS)
+    return needed if needed > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
 
 def rating_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's sittings: ratings that follow each other within ``gap_minutes``.
@@ -34,7 +43,7 @@ def rating_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def _known_before(rows: DataFrame, key: str, name: str) -> DataFrame:
+def _known_before(rows: DataFrame, key: str, name: str, tasks: int | None) -> DataFrame:
     """``event_id, <name>_ratings, <name>_mean`` over the key's rows that arrived before each row's moment.
 
     Every row enters twice: as a question at its moment, and as an answer from its arrival on. At equal times
@@ -48,10 +57,10 @@ def _known_before(rows: DataFrame, key: str, name: str) -> DataFrame:
     )
     order = ["at", "known", "event_id"]
     timeline = rows.select(key, "event_id", entry.alias("entry")).select(key, "event_id", "entry.*")
-    counted = running_aggregate(timeline, key, order, "known", "sum", before=f"{name}_ratings", after="through")
-    summed = running_aggregate(counted.drop("through"), key, order, "value", "sum", before="total", after="through")
+    counts = [f"{name}_ratings", "total"]
+    placed = running_aggregate(timeline, key, order, ["known", "value"], "sum", tasks, counts, ["known_after", "total_after"])
     n = F.col(f"{name}_ratings")
-    return summed.where("known = 0").select("event_id", n.cast("long").alias(f"{name}_ratings"), F.when(n > 0, F.col("total") / n).alias(f"{name}_mean"))
+    return placed.where("known = 0").select("event_id", n.cast("long").alias(f"{name}_ratings"), F.when(n > 0, F.col("total") / n).alias(f"{name}_mean"))
 
 
 def rating_features(log: DataFrame) -> DataFrame:
@@ -65,7 +74,8 @@ def rating_features(log: DataFrame) -> DataFrame:
         .dropDuplicates(["event_id"])
         .select("event_id", "user_id", "movie_id", "rating", "arrived_at", F.least("rated_at", "arrived_at").alias("moment"))
     )
-    by_user, by_movie = _known_before(rows, "user_id", "user"), _known_before(rows, "movie_id", "movie")
+    tasks = _tasks(log, rows_each=2)
+    by_user, by_movie = _known_before(rows, "user_id", "user", tasks), _known_before(rows, "movie_id", "movie", tasks)
     return (
         rows.select("event_id", "user_id", "movie_id", "rating")
         .join(by_user, "event_id")

@@ -21,6 +21,8 @@ retried, and a lost executor costs a re-read rather than a new range sort.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,43 +47,43 @@ def running_aggregate(
     rows: DataFrame,
     key: str,
     order: list[str],
-    value: str,
+    value: str | list[str],
     how: str,
     partitions: int | None = None,
-    before: str = "before",
-    after: str = "after",
+    before: str | list[str] = "before",
+    after: str | list[str] = "after",
 ) -> DataFrame:
     """Add ``before`` and ``after``: ``how`` of ``value`` over the key's earlier rows, and through this row.
 
     ``how`` is ``"min"`` or ``"max"`` (null before a key's first row) or ``"sum"`` (0 before it).
     ``order`` should tell a key's rows apart; rows equal in ``(key, *order)`` are taken
     in any order. ``partitions`` is the number of range partitions, by default
-    ``spark.sql.shuffle.partitions``.
+    ``spark.sql.shuffle.partitions``. Several values are followed in one pass if ``value``, ``before``
+    and ``after`` are lists.
     """
+    values, befores, afters = ([x] if isinstance(x, str) else x for x in (value, before, after))
     window_function, combine = COMBINERS[how]
     count = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
-    chunked = materialize(
-        rows.repartitionByRange(count, key, *order)
-        .withColumn("_chunk", F.spark_partition_id())
-        .withColumn(
-            "_local_before",
-            window_function(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .withColumn(
-            "_local_after",
-            window_function(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-    )
+    placed = rows.repartitionByRange(count, key, *order).withColumn("_chunk", F.spark_partition_id())
+    if partitions:
+        placed = placed.repartition(partitions, key, "_chunk")
+    earlier_rows = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    rows_so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    local = {}
+    for i, v in enumerate(values):
+        local[f"_local_before_{i}"] = window_function(v).over(earlier_rows)
+        local[f"_local_after_{i}"] = window_function(v).over(rows_so_far)
+    chunked = materialize(placed.withColumns(local))
     spanning = _keys_spanning_chunks(chunked, key)
     crossing = chunked.join(F.broadcast(spanning), chunked[key].eqNullSafe(spanning["_span_key"]))
-    chunks = crossing.groupBy(key, "_chunk").agg(window_function(value).alias("_chunk_total"))
+    chunks = crossing.groupBy(key, "_chunk").agg(*[window_function(v).alias(f"_chunk_total_{i}") for i, v in enumerate(values)])
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunks.select(
         F.col(key).alias("_carried_key"),
         F.col("_chunk").alias("_carried_chunk"),
-        window_function("_chunk_total").over(earlier).alias("_carried"),
-    ).where(F.col("_carried").isNotNull())
+        *[window_function(f"_chunk_total_{i}").over(earlier).alias(f"_carried_{i}") for i in range(len(values))],
+    ).where(reduce(or_, [F.col(f"_carried_{i}").isNotNull() for i in range(len(values))]))
     # At most one key continues into each chunk, so there is at most one carried row per
     # chunk: bounded by the partition count, it is broadcast and the rows stay in place.
     joined = chunked.join(
@@ -90,11 +92,12 @@ def running_aggregate(
         & (chunked["_chunk"] == carried["_carried_chunk"]),
         "left",
     )
-    return (
-        joined.withColumn(before, combine(F.col("_carried"), F.col("_local_before")))
-        .withColumn(after, combine(F.col("_carried"), F.col("_local_after")))
-        .drop("_chunk", "_local_before", "_local_after", "_carried", "_carried_key", "_carried_chunk")
-    )
+    running = {}
+    for i, (name_before, name_after) in enumerate(zip(befores, afters)):
+        running[name_before] = combine(F.col(f"_carried_{i}"), F.col(f"_local_before_{i}"))
+        running[name_after] = combine(F.col(f"_carried_{i}"), F.col(f"_local_after_{i}"))
+    carried_columns = [f"_carried_{i}" for i in range(len(values))]
+    return joined.withColumns(running).drop("_chunk", *local, *carried_columns, "_carried_key", "_carried_chunk")
 
 
 def _keys_spanning_chunks(chunked: DataFrame, key: str) -> DataFrame:

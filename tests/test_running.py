@@ -71,3 +71,13 @@ def test_like_count_history_ends_at_the_like_counts(spark, test_data):
     final = {r.title: r.like_count for r in last.collect() if r.like_count != 0}
     want = {r.title: r.like_count for r in tables.like_counts_from_log(spark, folder).collect()}
     assert final == want
+
+
+def test_several_values_are_followed_in_one_pass(spark):
+    rows = [(key, position, value, 1) for key, position, value in _rows(5)]
+    df = spark.createDataFrame(rows, "key string, position bigint, value bigint, one bigint")
+    both = running_aggregate(df, "key", ["position"], ["value", "one"], "sum", 5, ["total", "n"], ["total_after", "n_after"])
+    found = both.collect()
+    assert {(r.key, r.position): (r.total, r.total_after) for r in found} == _scan([r[:3] for r in rows], lambda a, b: a + b, 0)
+    ones = [(key, position, one) for key, position, _, one in rows]
+    assert {(r.key, r.position): (r.n, r.n_after) for r in found} == _scan(ones, lambda a, b: a + b, 0)
