@@ -29,13 +29,17 @@ def rating_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     A sitting is named by its first rating's time, which is carried along to the others. Resent events
     count once.
     """
-    events = log.where("rated_at is not null").dropDuplicates(["event_id"]).select("user_id", "rated_at", "event_id", "movie_id")
+    tasks = _tasks(log)
+    events = log.where("rated_at is not null").select("user_id", "rated_at", "event_id", "movie_id")
+    events = (events.repartition(tasks, "event_id") if tasks else events).dropDuplicates(["event_id"])
     order = ["rated_at", "event_id"]
-    placed = running_aggregate(events, "user_id", order, "rated_at", "max", before="previous", after="latest")
+    placed = running_aggregate(events, "user_id", order, "rated_at", "max", tasks, before="previous", after="latest")
     pause = F.unix_micros("rated_at") - F.unix_micros("previous")
     opens = F.col("previous").isNull() | (pause > gap_minutes * 60_000_000)
     placed = placed.withColumn("opened_at", F.when(opens, F.col("rated_at"))).drop("previous", "latest")
-    sittings = running_aggregate(placed, "user_id", order, "opened_at", "max", before="earlier", after="started_at")
+    sittings = running_aggregate(placed, "user_id", order, "opened_at", "max", tasks, before="earlier", after="started_at")
+    if tasks:
+        sittings = sittings.repartition(tasks, "user_id", "started_at")
     return (
         sittings.groupBy("user_id", "started_at")
         .agg(F.max("rated_at").alias("ended_at"), F.count("*").alias("ratings"), F.count_distinct("movie_id").alias("movies"))

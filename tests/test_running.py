@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.operators import histories
 from cinetally.operators.running import running_aggregate
 from cinetally.plans import tables
 
@@ -81,3 +82,12 @@ def test_several_values_are_followed_in_one_pass(spark):
     assert {(r.key, r.position): (r.total, r.total_after) for r in found} == _scan([r[:3] for r in rows], lambda a, b: a + b, 0)
     ones = [(key, position, one) for key, position, _, one in rows]
     assert {(r.key, r.position): (r.n, r.n_after) for r in found} == _scan(ones, lambda a, b: a + b, 0)
+
+
+def test_longer_logs_get_more_tasks_for_sittings(spark, test_data, monkeypatch):
+    log = tables.rating_log(spark, os.path.join(test_data, "sf0.001"))
+    usual = sorted(histories.rating_sessions(log).collect())
+    monkeypatch.setattr(histories, "TASK_ROWS", log.count() // 9)
+    more = histories.rating_sessions(log)
+    assert sorted(more.collect()) == usual
+    assert more.rdd.getNumPartitions() >= 9
