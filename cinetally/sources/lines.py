@@ -12,8 +12,8 @@ by several tasks, so positions are recovered per *chunk* (one file's share of on
 split): each row gets ``monotonically_increasing_id()`` on the scan, chunks are counted
 and ordered by their byte offset inside the file, and each line's position is its
 chunk's running offset plus its rank inside the chunk. Only the per-chunk summary moves
-between tasks; the lines themselves are never shuffled for numbering. The summary has a few
-numbers for each input split, fewer bytes than the driver's own list of files and splits, so
+between tasks; the lines themselves are never shuffled for numbering. The summary has a file name and a
+few numbers for each input split, no more than the driver's own list of files and splits, so
 it is always broadcast.
 
 Counting takes a pass over all lines of its own. Most jobs only need to know which lines come first in
@@ -78,15 +78,16 @@ def number_lines(tagged: DataFrame, folder: str) -> DataFrame:
     """Turn a tagged scan into ``file_name, line_no, line, is_first_line``."""
     content = [c for c in tagged.columns if not c.startswith("_")]
     tagged = tagged.withColumn("_file", F.xxhash64("_path"))
-    chunks = tagged.groupBy("_file", "_block").agg(
+    chunks = tagged.groupBy("_file", "_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")
     )
     by_offset = Window.partitionBy("_file").orderBy("_block")
     chunks = chunks.withColumn("_offset", F.sum("_rows").over(by_offset) - F.col("_rows"))
+    chunks = chunks.select("_file", "_block", "_first_row", "_offset", _relative(F.col("_path"), folder).alias("_name"))
     return (
-        tagged.join(F.broadcast(chunks.drop("_rows")), ["_file", "_block"])
+        tagged.join(F.broadcast(chunks), ["_file", "_block"])
         .select(
-            _relative(F.col("_path"), folder).alias("file_name"),
+            F.col("_name").alias("file_name"),
             (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
             *content,
         )

@@ -13,6 +13,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,7 @@ from cinetally.sources import ingest
 from cinetally.sources.lines import number_lines, tag_files, tag_order
 from cinetally.streaming.changelog import ChangeLog, ensure_folder
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LIKE_COUNT_SCHEMA = StructType(
     [StructField("title", StringType()), StructField("like_count", LongType())]
 )
@@ -61,7 +65,7 @@ class RatingIngestTables:
 
     @property
     def ingested(self) -> DataFrame:
-        return self._read("ingested").drop("batch_id")
+        return self._read("ingested").drop("batch_id", "line")
 
     @property
     def quarantine(self) -> DataFrame:
@@ -77,6 +81,20 @@ class RatingIngestTables:
         )
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, streams list the files of a batch in a few tasks for each core, not in one for each file.
+
+    It is a setting of the whole session, and streams look it up at every batch.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def run_rating_file_ingest(
     spark: SparkSession,
     folder: str,
@@ -89,7 +107,7 @@ def run_rating_file_ingest(
     """Classify the lines of rating export files arriving under ``folder``.
 
     A batch has a fixed cost, so many small files are best limited by their size in bytes, not by
-    their number. Only one of the two limits can be set.
+    their number. Only one of the two limits can be set. Run such a stream inside :func:`few_listing_tasks`.
     """
     # Lines end at LF alone, so a rejected line keeps its CR in the quarantine.
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
@@ -102,7 +120,7 @@ def run_rating_file_ingest(
     # An empty batch -1 per table, so the tables can be read before any file arrives.
     for name, schema in {
         "ingested": "file_name string, line_no bigint, status string, user_id string, "
-        "movie_id string, rating double",
+        "movie_id string, rating double, line string",
         "quarantine": "file_name string, line_no bigint, reason string, line string",
         "counters": "counter_name string, value bigint",
     }.items():
@@ -110,22 +128,20 @@ def run_rating_file_ingest(
         empty.write.mode("overwrite").parquet(f"{tables.root}/{name}/batch_id=-1")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = tag_order(batch).persist()
-        try:
-            ingested = ingest.ingest_ratings_lenient(number_lines(batch, folder)).persist()
-            suffix = f"batch_id={batch_id}"
-            ingested.drop("line", "is_first_line").write.mode("overwrite").parquet(
-                f"{tables.root}/ingested/{suffix}"
-            )
-            ingested.where(F.col("status").isin(ingest.SHORT, ingest.BAD_RATING)).select(
-                "file_name", "line_no", F.col("status").alias("reason"), "line"
-            ).write.mode("overwrite").parquet(f"{tables.root}/quarantine/{suffix}")
-            quality.ratings_mapper_counters(ingested).select("counter_name", "value").write.mode(
-                "overwrite"
-            ).parquet(f"{tables.root}/counters/{suffix}")
-            ingested.unpersist()
-        finally:
-            batch.unpersist()
+        suffix = f"batch_id={batch_id}"
+        rejected = F.col("status").isin(ingest.SHORT, ingest.BAD_RATING)
+        # Lines are parsed once: the other two tables are made from the stored rows, which keep the text of rejects.
+        ingested = ingest.ingest_ratings_lenient(number_lines(tag_order(batch), folder)).drop("is_first_line")
+        ingested.withColumn("line", F.when(rejected, F.col("line"))).write.mode("overwrite").parquet(
+            f"{tables.root}/ingested/{suffix}"
+        )
+        stored = batch.sparkSession.read.schema(ingested.schema).parquet(f"{tables.root}/ingested/{suffix}")
+        stored.where(rejected).select(
+            "file_name", "line_no", F.col("status").alias("reason"), "line"
+        ).write.mode("overwrite").parquet(f"{tables.root}/quarantine/{suffix}")
+        quality.ratings_mapper_counters(stored).select("counter_name", "value").write.mode(
+            "overwrite"
+        ).parquet(f"{tables.root}/counters/{suffix}")
 
     writer = (
         tagged.writeStream.foreachBatch(apply_batch)
