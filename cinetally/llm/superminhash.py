@@ -13,10 +13,12 @@ of which leaves fewer pairs to the next:
 
 * Each class is compared with one other, the least that it shares a bucket with. This takes one pair for
   each class and links nearly all copies.
-* Where a bucket still holds several groups, its least class is compared with all others in it.
+* Where a bucket holds classes that aren't all linked with the same one, its least class is compared with all
+  others in it.
 * What is left are classes that share a bucket with such a least class, but not its group. They are
   compared with all other classes that do. This is a product of two lists of sets, and it is computed in
-  blocks: a task takes a part of either list and returns only which groups belong together.
+  blocks: a task takes a part of either list, bounded by its shingles, and returns only which groups belong
+  together.
 
 Comparing means intersecting the whole sets, so no false candidate is linked, and no link between candidates
 is lost. Linked classes are grouped by a distributed union-find. With 70 bands of 8 slots, a pair at the
@@ -32,8 +34,6 @@ are one group; a null id never names a group unless it has no other.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,11 +50,11 @@ BAND_SLOTS = 8
 SLOTS = BANDS * BAND_SLOTS
 #: Shingles that are ranked at once, to bound memory.
 BLOCK = 1 << 14
-#: Partners of one class that are compared in one piece; more are dealt over several tasks.
-PARTNERS = 1000
-#: Sets in each part of a list that is compared with another, and counts that a task makes at once.
-SETS = 4000
-CELLS = 1 << 22
+#: Texts whose signatures are held at once.
+TEXTS = 1000
+#: Shingles in each part of a list of sets that is compared with another, and counts that a task makes at once.
+SHINGLES = 1 << 20
+CELLS = 1 << 19
 NEVER = np.uint64((1 << 64) - 1)
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -122,21 +122,27 @@ def _bands(ranks: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
+def _sketches(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """Size, digest and buckets of the set of each text, a limited number of texts at a time."""
+    found = []
+    for at in range(0, max(len(texts), 1), TEXTS):
+        sets = [shingles(t.as_py(), shingle_words) for t in texts.slice(at, TEXTS)]
+        buckets = np.ascontiguousarray(_bands(signatures(sets))).reshape(-1)
+        parts = [
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(buckets)),
+        ]
+        found.append(pa.StructArray.from_arrays(parts, ["size", "digest", "buckets"]))
+    return pa.concat_arrays(found)
+
+
 def _sketch(text: Column, shingle_words: int) -> Column:
     """Size of the set, a digest that only equal sets share, and the buckets it falls into."""
 
     @F.arrow_udf("struct<size:bigint,digest:binary,buckets:array<bigint>>")
     def compute(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py(), shingle_words) for t in texts.cast(pa.binary())]
-        buckets = np.ascontiguousarray(_bands(signatures(sets))).reshape(-1)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(buckets)),
-            ],
-            ["size", "digest", "buckets"],
-        )
+        return _sketches(texts.cast(pa.binary()), shingle_words)
 
     return compute(F.coalesce(text, F.lit("")))
 
@@ -167,31 +173,22 @@ def _sets_of(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str, sh
 
 
 def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``members`` of buckets that several groups of ``links`` share."""
-    groups = connected_components(links).select(F.col("node").alias("class"), "component")
-    group = F.coalesce("component", "class")
-    mixed = members.join(groups, "class", "left").groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low != high")
-    return members.join(mixed.select("bucket"), "bucket", "left_semi")
+    """The ``members`` of buckets whose classes don't all hang on the same one.
 
+    ``links`` (``a, b``) has one row at most for each ``b``.
+    """
+    label = F.coalesce("label", "class")
+    labels = links.select(F.col("b").alias("class"), F.col("a").alias("label"))
+    mixed = members.join(labels, "class", "left").groupBy("bucket").agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low != high")
+    return members.join(mixed.select("bucket"), "bucket", "left_semi")
 
-def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The distinct ``pairs`` (``a, b``) whose whole sets are similar enough.
 
-    The set of a class with many partners is sent to several tasks, each with a part of them.
-    """
-    pieces = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("pieces"))
-    left = (
-        pieces.join(sets, pieces["a"] == sets["class"])
-        .select("a", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.col("shingles").alias("of_a"))
-    )
-    both = (
-        pairs.join(pieces, "a")
-        .withColumn("piece", F.pmod(F.xxhash64("b"), F.col("pieces")))
-        .join(sets.toDF("b", "of_b"), "b")
-        .join(left, ["a", "piece"])
-    )
+def _compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct ``pairs`` (``a, b``) with the size of b's set, and whether the whole sets are ``near`` enough."""
+    both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * shared >= min_percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    near = 100 * shared >= min_percent * (F.size("of_a") + F.size("of_b") - shared)
+    return both.select("a", "b", F.size("of_b").alias("size"), near.alias("near"))
 
 
 def _links_between(min_percent: int, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -233,28 +230,43 @@ def _links_between(min_percent: int, left: pa.Table, right: pa.Table) -> pa.Tabl
     return pa.table({"a": links[0], "b": links[1]})
 
 
-def _remaining_links(around: DataFrame, links: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links between different groups of the classes ``around`` one least class (``a, class``)."""
-    groups = connected_components(links).select(F.col("node").alias("class"), "component")
-    grouped = around.join(groups, "class", "left").select("a", "class", F.coalesce("component", "class").alias("group"))
-    counts = grouped.groupBy("a", "group").agg(F.count("*").alias("n"))
-    main = counts.groupBy("a").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+def _groups_linked(min_percent: int, block: pa.Table) -> pa.Table:
+    """The groups that belong together by the sets on the left and right of a block."""
+    links = _links_between(min_percent, block.filter(block["outside"]), block.filter(pc.invert(block["outside"])))
+    groups = [block["group"].take(pc.index_in(links[side], block["class"].combine_chunks())) for side in ("a", "b")]
+    return pa.table(groups, ["a", "b"]).group_by(["a", "b"]).aggregate([])
+
+
+def _remaining_links(around: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of ``groups`` that are linked by classes ``around`` one least class (``a, b, size``)."""
+    grouped = around.join(groups, around["b"] == groups["node"], "left").select(
+        "a", F.col("b").alias("class"), "size", F.coalesce("component", "b").alias("group")
+    )
+    sizes = grouped.groupBy("a", "group").agg(F.sum("size").alias("n"))
+    main = sizes.groupBy("a").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
     pieces = main.where("most < all").select(
-        "a", "main", F.ceil((F.col("all") - F.col("most")) / SETS).alias("lefts"), F.ceil(F.col("all") / SETS).alias("rights")
+        "a", "main", F.ceil((F.col("all") - F.col("most")) / SHINGLES).alias("lefts"), F.ceil(F.col("all") / SHINGLES).alias("rights")
     )
-    rows = materialize(grouped.join(pieces, "a").join(sets, "class"))
 
     def part(n: str) -> Column:
-        return F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
+        return F.pmod(F.xxhash64("class"), F.col(n))
+
+    def block(left: Column, right: Column, outside: bool) -> Column:
+        return F.struct(left.alias("left"), right.alias("right"), F.lit(outside).alias("outside"))
 
     def all_of(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    # Every class is on the right; those outside the main group are on the left too.
+    right = F.transform(all_of("lefts"), lambda k: block(k, part("rights"), False))
+    left = F.transform(all_of("rights"), lambda k: block(part("lefts"), k, True))
+    blocks = F.when(F.col("group") == F.col("main"), right).otherwise(F.concat(left, right))
+    rows = grouped.join(pieces, "a").join(sets, "class").select("a", "class", "group", "shingles", F.inline(blocks))
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _groups_linked(min_percent, block)
 
-    columns = ["a", "class", "group", "shingles"]
-    outside = rows.where("group != main").select(*columns, part("lefts").alias("left"), all_of("rights").alias("right"))
-    inside = rows.select(*columns, all_of("lefts").alias("left"), part("rights").alias("right"))
-    keys = ["a", "left", "right"]
-    return outside.groupBy(keys).cogroup(inside.groupBy(keys)).applyInArrow(partial(_links_between, min_percent), "a long, b long")
+    return rows.groupBy("a", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(
@@ -285,14 +297,18 @@ def near_duplicate_groups(
     candidates = classes.join(members.select("class").distinct(), "class", "left_semi")
     sets = materialize(_sets_of(docs, candidates, id_col, text_col, shingle_words))
     others = members.where("class != a").withColumnRenamed("class", "b")
-    links = materialize(_similar(others.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, min_percent))
-    around = materialize(_in_mixed_buckets(members, links).where("class != a").select("a", "class").distinct())
-    links = materialize(links.union(_similar(around.toDF("a", "b"), sets, min_percent)))
-    links = links.union(_remaining_links(around, links, sets, min_percent))
-
-    components = connected_components(links)
-    grouped = classes.join(components.select(F.col("node").alias("class"), "component"), "class", "left").select(
-        "digest", "id", F.coalesce("component", "class").alias("component")
+    nearest = others.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = materialize(_compared(nearest, sets, min_percent).where("near").select("a", "b"))
+    mixed = _in_mixed_buckets(members, links).where("class != a").select("a", F.col("class").alias("b")).distinct()
+    around = materialize(_compared(mixed, sets, min_percent))
+    groups = connected_components(links.union(around.where("near").select("a", "b")))
+    merged = connected_components(_remaining_links(around, groups, sets, min_percent)).toDF("component", "merged")
+
+    grouped = (
+        classes.join(groups.withColumnRenamed("node", "class"), "class", "left")
+        .withColumn("component", F.coalesce("component", "class"))
+        .join(merged, "component", "left")
+        .select("digest", "id", F.coalesce("merged", "component").alias("component"))
     )
     named = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
     by_digest = grouped.join(named, "component").select("digest", "component_id")
